@@ -29,7 +29,12 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     Keeps every input column, with ``side`` and ``order_type`` normalised,
     and adds ``ok`` and ``reason``.
     """
-    o = orders.dropDuplicates(["order_id"])
+    return check_orders(orders.dropDuplicates(["order_id"]))
+
+
+def check_orders(o: DataFrame) -> DataFrame:
+    """Row-level part of :func:`validate_orders` (no de-duplication), usable
+    on a stream."""
     side = F.coalesce(F.lower(strip("side")), F.lit("buy"))
     otype = F.coalesce(F.lower(strip("order_type")), F.lit("market"))
     o = o.withColumns({"side": side, "order_type": otype})

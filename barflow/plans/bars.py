@@ -89,7 +89,8 @@ FILL_GAPS_SQL = "SELECT symbol, date, " + ", ".join(
 RESAMPLE_DAILY_SQL = """
 WITH t AS (
   SELECT * FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY trade_id ORDER BY received_at, ts, price, size) AS k FROM ticks)
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY trade_id ORDER BY received_at, symbol, ts, price NULLS FIRST,
+                                          size NULLS FIRST) AS k FROM ticks)
   WHERE k = 1 AND price IS NOT NULL)
 SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
        ARG_MIN(price, (ts, trade_id)) AS open, MAX(price) AS high, MIN(price) AS low,
