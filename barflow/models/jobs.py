@@ -1,0 +1,227 @@
+"""Per-symbol forecasting jobs: training, storing, scoring and five-step
+forecasts.
+
+Parallelism comes from symbols: each job groups rows by ``symbol`` and runs
+the NumPy network of :mod:`barflow.models.nets` inside the group's task.  A
+group holds one symbol's daily feature rows (bounded by the number of
+trading days), never windows: the 60-row windows are cut inside the task, so
+the shuffle moves each row once instead of sixty times.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from barflow.models import nets
+from barflow.models.local_features import predict_features
+from barflow.operators import datasets as ds
+from barflow.operators.indicators import FEATURES
+
+CLOSE = FEATURES.index("close")
+HORIZON = 5
+BUFFER = 252
+
+HISTORY_TYPE = T.ArrayType(T.StructType([
+    T.StructField("epoch", T.IntegerType()), T.StructField("train_loss", T.DoubleType()),
+    T.StructField("val_loss", T.DoubleType()), T.StructField("lr", T.DoubleType())]))
+
+MODEL_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("preset", T.StringType()),
+    T.StructField("config", T.StringType()),
+    T.StructField("weights", T.MapType(T.StringType(), T.ArrayType(T.FloatType()))),
+    T.StructField("n_samples", T.IntegerType()),
+    T.StructField("best_epoch", T.IntegerType()),
+    T.StructField("best_val_loss", T.DoubleType()),
+    T.StructField("epochs_run", T.IntegerType()),
+    T.StructField("history", HISTORY_TYPE),
+    T.StructField("feat_min", T.ArrayType(T.DoubleType())),
+    T.StructField("feat_max", T.ArrayType(T.DoubleType())),
+])
+
+
+def small_config(kind: str = "attention", **kw) -> nets.NetConfig:
+    """A light configuration for routine runs and checks."""
+    base = dict(kind=kind, input_size=33 if kind == "attention" else 1, hidden=8, layers=1, dropout=0.0,
+                max_epochs=4, patience=4, batch_size=64)
+    base.update(kw)
+    return nets.NetConfig(**base)
+
+
+def windows(rows: np.ndarray, seq_len: int = ds.SEQ_LEN) -> tuple[np.ndarray, np.ndarray]:
+    """Stride-one windows of ``seq_len`` rows and next-row close labels."""
+    n = len(rows) - seq_len
+    if n <= 0:
+        return np.zeros((0, seq_len, rows.shape[1])), np.zeros(0)
+    idx = np.arange(seq_len)[None, :] + np.arange(n)[:, None]
+    return rows[idx], rows[seq_len:, CLOSE]
+
+
+def _scaled_matrix(pdf: pd.DataFrame, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    raw = pdf[FEATURES].to_numpy(dtype="float64")
+    rng = np.where(hi - lo == 0, 1.0, hi - lo)
+    return (raw - lo) / rng
+
+
+def scaler_rows(features: DataFrame) -> DataFrame:
+    """Per-symbol scaler statistics as arrays in feature order."""
+    wide = ds.fit_wide(features)
+    return wide.select("symbol", F.array(*[F.col(f"{c}_min") for c in FEATURES]).alias("feat_min"),
+                       F.array(*[F.col(f"{c}_max") for c in FEATURES]).alias("feat_max"))
+
+
+def train_forecasters(features: DataFrame, cfg: nets.NetConfig, preset: str = "default",
+                      fraction: float = ds.TRAIN_FRACTION, seed: int = 0) -> DataFrame:
+    """Fit one network per symbol on its training features.
+
+    Scalers are fitted on all of a symbol's rows; windows are split
+    chronologically (first ``fraction`` train, rest validation, which also
+    drives early stopping).  One model row per symbol with enough rows for a
+    window; weights, scalers and the per-epoch history are in the row.
+    """
+    stats = scaler_rows(features)
+    rows = features.join(stats, "symbol")
+    cfg_json = cfg.to_json()
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        symbol = pdf["symbol"].iloc[0]
+        lo = np.asarray(pdf["feat_min"].iloc[0], dtype="float64")
+        hi = np.asarray(pdf["feat_max"].iloc[0], dtype="float64")
+        x, y = windows(_scaled_matrix(pdf, lo, hi))
+        if len(x) == 0:
+            return pd.DataFrame(columns=MODEL_SCHEMA.names)
+        if cfg.kind != "attention":
+            x = x[:, :, CLOSE:CLOSE + 1]
+        cut = int(np.floor(fraction * len(x)))
+        run_cfg = nets.NetConfig.from_json(cfg_json)
+        run_cfg.seed = nets.seed_for(symbol, seed, run_cfg.kind)
+        best, hist = nets.fit(run_cfg, x[:cut], y[:cut], x[cut:], y[cut:])
+        vals = [h[2] for h in hist]
+        best_i = int(np.nanargmin(vals)) if np.isfinite(vals).any() else 0
+        return pd.DataFrame([{
+            "symbol": symbol, "kind": run_cfg.kind, "preset": preset, "config": run_cfg.to_json(),
+            "weights": nets.params_to_lists(best), "n_samples": len(x),
+            "best_epoch": int(hist[best_i][0]), "best_val_loss": float(vals[best_i]), "epochs_run": len(hist),
+            "history": [{"epoch": int(e), "train_loss": float(a), "val_loss": float(b), "lr": float(c)}
+                        for e, a, b, c in hist],
+            "feat_min": lo.tolist(), "feat_max": hi.tolist(),
+        }])
+
+    return rows.groupBy("symbol").applyInPandas(fit_group, MODEL_SCHEMA)
+
+
+def training_history(models: DataFrame) -> DataFrame:
+    """Per-epoch losses and learning rate of each trained model."""
+    return models.select("symbol", "kind", F.inline("history"))
+
+
+def model_summary(models: DataFrame) -> DataFrame:
+    """The model table without weights."""
+    size = F.aggregate(F.map_values("weights"), F.lit(0), lambda acc, w: acc + F.size(w))
+    return models.select("symbol", "kind", "preset", "n_samples", "best_epoch", "best_val_loss", "epochs_run",
+                         size.cast("bigint").alias("n_params"))
+
+
+SCORE_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("y", T.DoubleType()), T.StructField("yhat", T.DoubleType())])
+
+
+def score_sequences(features: DataFrame, models: DataFrame) -> DataFrame:
+    """Scaled next-close predictions for every full window of every symbol
+    with a stored model (symbols without one are skipped)."""
+
+    def score(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or model.empty:
+            return pd.DataFrame(columns=SCORE_SCHEMA.names)
+        m = model.iloc[0]
+        cfg = nets.NetConfig.from_json(m["config"])
+        params = nets.params_from_lists(cfg, dict(m["weights"]))
+        rows = rows.sort_values("date")
+        x, y = windows(_scaled_matrix(rows, np.asarray(m["feat_min"]), np.asarray(m["feat_max"])))
+        if len(x) == 0:
+            return pd.DataFrame(columns=SCORE_SCHEMA.names)
+        if cfg.kind != "attention":
+            x = x[:, :, CLOSE:CLOSE + 1]
+        yhat = nets.predict(cfg, params, x)
+        return pd.DataFrame({"symbol": rows["symbol"].iloc[ds.SEQ_LEN:].to_numpy(),
+                             "date": rows["date"].iloc[ds.SEQ_LEN:].to_numpy(), "y": y, "yhat": yhat})
+
+    return features.groupBy("symbol").cogroup(models.groupBy("symbol")).applyInPandas(score, SCORE_SCHEMA)
+
+
+FORECAST_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("as_of", T.DateType()),
+    T.StructField("step", T.IntegerType()), T.StructField("date", T.DateType()),
+    T.StructField("yhat", T.DoubleType())])
+
+
+def business_day(base: dt.date, h: int) -> dt.date:
+    """The ``h``-th weekday after ``base`` (a weekend base counts from Friday)."""
+    wd = base.weekday()
+    if wd >= 5:
+        base -= dt.timedelta(days=wd - 4)
+        wd = 4
+    return base + dt.timedelta(days=h + 2 * ((wd + h) // 5))
+
+
+def forecast(bars: DataFrame, models: DataFrame, mode: str = "recursive", horizon: int = HORIZON,
+             buffer: int = BUFFER) -> DataFrame:
+    """Five-step forecasts from each symbol's last bar in ``bars``.
+
+    ``recursive``: predict, append a stand-in bar (open = close = p, high
+    1.01 p, low 0.99 p, volume the buffer's mean), recompute prediction-mode
+    features on the last ``buffer`` bars, rescale and predict again.  The
+    first window ends at the newest bar.  ``rolled``: copy the last scaled
+    row, write the prediction into its close, slide the window.
+    """
+    if mode not in ("recursive", "rolled"):
+        raise ValueError(mode)
+    cols = ["symbol", "date", "open", "high", "low", "close", "volume"]
+
+    def run(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or model.empty:
+            return pd.DataFrame(columns=FORECAST_SCHEMA.names)
+        m = model.iloc[0]
+        cfg = nets.NetConfig.from_json(m["config"])
+        params = nets.params_from_lists(cfg, dict(m["weights"]))
+        lo, hi = np.asarray(m["feat_min"], dtype="float64"), np.asarray(m["feat_max"], dtype="float64")
+        rng = np.where(hi - lo == 0, 1.0, hi - lo)
+        buf = rows.sort_values("date")[cols].tail(buffer).reset_index(drop=True)
+        as_of = buf["date"].iloc[-1]
+        symbol = buf["symbol"].iloc[0]
+        scaled = (predict_features(buf).to_numpy() - lo) / rng
+        if len(scaled) < ds.SEQ_LEN:
+            return pd.DataFrame(columns=FORECAST_SCHEMA.names)
+        window = scaled[-ds.SEQ_LEN:]
+        out = []
+        for h in range(1, horizon + 1):
+            x = window[None, :, :] if cfg.kind == "attention" else window[None, :, CLOSE:CLOSE + 1]
+            p_scaled = float(nets.predict(cfg, params, x)[0])
+            price = p_scaled * rng[CLOSE] + lo[CLOSE]
+            day = business_day(as_of, h)
+            out.append({"symbol": symbol, "as_of": as_of, "step": h, "date": day, "yhat": price})
+            if mode == "rolled":
+                nxt = window[-1].copy()
+                nxt[CLOSE] = p_scaled
+                window = np.vstack([window[1:], nxt])
+            else:
+                vol = buf["volume"].astype("float64").tail(buffer).mean()
+                bar = {"symbol": symbol, "date": day, "open": price, "high": price * 1.01, "low": price * 0.99,
+                       "close": price, "volume": vol}
+                buf = pd.concat([buf, pd.DataFrame([bar])], ignore_index=True).tail(buffer)
+                window = ((predict_features(buf).to_numpy() - lo) / rng)[-ds.SEQ_LEN:]
+        return pd.DataFrame(out)
+
+    newest = Window.partitionBy("symbol").orderBy(F.col("date").desc())
+    tail = bars.select(*cols).withColumn("_rk", F.row_number().over(newest)).filter(F.col("_rk") <= buffer)
+    return tail.drop("_rk").groupBy("symbol").cogroup(models.groupBy("symbol")).applyInPandas(
+        run, FORECAST_SCHEMA)

@@ -1,0 +1,68 @@
+"""Prediction-mode features of one symbol's short bar buffer, in pandas.
+
+Used inside the recursive forecast, where each step appends a stand-in bar to
+a buffer of at most a few hundred rows and recomputes the features.  The
+definitions are those of :func:`barflow.operators.indicators.feature_set`
+with ``mode='predict'`` (windows shortened to the buffer length, the 52-week
+range over the whole buffer, gaps filled), and a test keeps the two equal.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from barflow.operators.indicators import FEATURES
+
+
+def _finite(s: pd.Series) -> pd.Series:
+    return s.replace([np.inf, -np.inf], np.nan)
+
+
+def _div(a: pd.Series, b: pd.Series) -> pd.Series:
+    return _finite(a / b.where(b != 0))
+
+
+def predict_features(bars: pd.DataFrame) -> pd.DataFrame:
+    """Filled prediction-mode features (:data:`FEATURES` order) of bars given
+    in date order with ``open, high, low, close, volume``."""
+    df = bars[["open", "high", "low", "close", "volume"]].astype("float64").reset_index(drop=True)
+    n = len(df)
+    close, volume = df["close"], df["volume"]
+    out = df.copy()
+    ratio = _div(close, close.shift(1))
+    out["returns"] = ratio - 1
+    out["log_returns"] = np.log(ratio.where(ratio > 0))
+
+    def roll(s, w, fn):
+        m = max(1, min(w, n))
+        r = s.rolling(m, min_periods=m)
+        return getattr(r, fn)(**({"ddof": 1} if fn == "std" else {}))
+
+    for w in (5, 10, 20, 30, 60):
+        out[f"ma{w}"] = roll(close, w, "mean")
+        out[f"ma_ratio_{w}"] = _div(close, out[f"ma{w}"])
+    out["volatility_5"] = roll(out["returns"], 5, "std")
+    out["volatility_20"] = roll(out["returns"], 20, "std")
+    out["momentum_5"] = _div(close, close.shift(5)) - 1
+    out["momentum_10"] = _div(close, close.shift(10)) - 1
+    mid = roll(close, 20, "mean")
+    sd = roll(close, 20, "std")
+    out["bb_middle"], out["bb_upper"], out["bb_lower"] = mid, mid + 2 * sd, mid - 2 * sd
+    out["bb_position"] = _div(close - out["bb_lower"], out["bb_upper"] - out["bb_lower"])
+    delta = close - close.shift(1)
+    gain = delta.where(delta > 0, 0.0).where(delta.notna(), 0.0)
+    loss = (-delta).where(delta < 0, 0.0).where(delta.notna(), 0.0)
+    g, lo = roll(gain, 14, "mean"), roll(loss, 14, "mean")
+    out["rsi"] = 100 * _div(g, g + lo)
+    ema12 = close.ewm(span=12, adjust=True, ignore_na=False).mean()
+    ema26 = close.ewm(span=26, adjust=True, ignore_na=False).mean()
+    out["macd"] = ema12 - ema26
+    out["macd_signal"] = out["macd"].ewm(span=9, adjust=True, ignore_na=False).mean()
+    out["volume_ma"] = roll(volume, 20, "mean")
+    out["volume_ratio"] = _div(volume, out["volume_ma"])
+    hi, lo52 = close.max(), close.min()
+    out["high_52"], out["low_52"] = hi, lo52
+    out["price_position"] = _div(close - lo52, pd.Series(hi - lo52, index=out.index))
+    feats = out[FEATURES].astype("float64")
+    return feats.ffill().bfill().fillna(0.0)

@@ -1,0 +1,336 @@
+"""Recurrent next-close networks as small NumPy kernels.
+
+These run inside Spark tasks (one symbol per group), so they only need NumPy:
+
+* ``attention`` - stacked bidirectional LSTM layers, additive attention over
+  time (``Linear(2H, H) -> tanh -> Linear(H, 1)``, soft-maxed), then a head
+  ``2H -> H -> H/2 -> 1`` with ReLU;
+* ``lstm`` - a univariate stacked LSTM with a linear head on the last step.
+
+Gates follow the usual ``i, f, g, o`` order.  Training is full
+back-propagation through time with mean squared error, Adam (with L2 weight
+decay), gradient-norm clipping, a halve-on-plateau learning rate and early
+stopping that keeps the best weights.  Everything is seeded, so a run is
+reproducible.
+"""
+
+from __future__ import annotations
+
+import json
+import zlib
+from dataclasses import asdict, dataclass, field
+
+import numpy as np
+
+
+@dataclass
+class NetConfig:
+    kind: str = "attention"
+    input_size: int = 33
+    hidden: int = 100
+    layers: int = 3
+    dropout: float = 0.2
+    lr: float = 5e-4
+    weight_decay: float = 1e-4
+    max_epochs: int = 200
+    batch_size: int = 32
+    patience: int = 50
+    lr_patience: int = 10
+    lr_factor: float = 0.5
+    clip: float = 1.0
+    seed: int = 0
+    extra: dict = field(default_factory=dict)
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), sort_keys=True)
+
+    @staticmethod
+    def from_json(text: str) -> "NetConfig":
+        return NetConfig(**json.loads(text))
+
+
+#: Training presets: the default one and the diagnostic one.
+PRESETS = {
+    "default": dict(lr=5e-4, weight_decay=1e-4, patience=50),
+    "diagnostic": dict(lr=1e-3, weight_decay=1e-5, patience=40),
+}
+
+
+def seed_for(*parts) -> int:
+    """A stable 31-bit seed from any values (e.g. a symbol and a run seed)."""
+    return zlib.crc32("|".join(str(p) for p in parts).encode("utf-8")) & 0x7FFFFFFF
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
+
+
+# --- parameters ---------------------------------------------------------------
+
+def init_params(cfg: NetConfig) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(cfg.seed)
+    p: dict[str, np.ndarray] = {}
+    h = cfg.hidden
+
+    def uni(shape, fan):
+        k = 1.0 / np.sqrt(fan)
+        return rng.uniform(-k, k, size=shape)
+
+    dirs = ("f", "b") if cfg.kind == "attention" else ("f",)
+    d_in = cfg.input_size if cfg.kind == "attention" else 1
+    for layer in range(cfg.layers):
+        for d in dirs:
+            p[f"l{layer}{d}_wx"] = uni((d_in, 4 * h), h)
+            p[f"l{layer}{d}_wh"] = uni((h, 4 * h), h)
+            p[f"l{layer}{d}_b"] = uni((4 * h,), h)
+        d_in = h * len(dirs)
+    if cfg.kind == "attention":
+        p["att1_w"], p["att1_b"] = uni((2 * h, h), 2 * h), uni((h,), 2 * h)
+        p["att2_w"], p["att2_b"] = uni((h, 1), h), uni((1,), h)
+        p["fc1_w"], p["fc1_b"] = uni((2 * h, h), 2 * h), uni((h,), 2 * h)
+        p["fc2_w"], p["fc2_b"] = uni((h, h // 2), h), uni((h // 2,), h)
+        p["fc3_w"], p["fc3_b"] = uni((h // 2, 1), h // 2), uni((1,), h // 2)
+    else:
+        p["fc_w"], p["fc_b"] = uni((h, 1), h), uni((1,), h)
+    return p
+
+
+def params_to_lists(p: dict[str, np.ndarray]) -> dict[str, list[float]]:
+    """Flatten weights for storage (shapes follow from the configuration)."""
+    return {k: v.astype(np.float32).ravel().tolist() for k, v in p.items()}
+
+
+def params_from_lists(cfg: NetConfig, flat: dict) -> dict[str, np.ndarray]:
+    shapes = {k: v.shape for k, v in init_params(NetConfig(**{**asdict(cfg), "seed": 0})).items()}
+    return {k: np.asarray(flat[k], dtype=np.float64).reshape(shapes[k]) for k in shapes}
+
+
+# --- LSTM layer -------------------------------------------------------------------
+
+def lstm_forward(x, wx, wh, b):
+    """x: (B, T, D) -> hidden states (B, T, H) and a cache for backward."""
+    bsz, steps, _ = x.shape
+    h_dim = wh.shape[0]
+    h = np.zeros((bsz, h_dim))
+    c = np.zeros((bsz, h_dim))
+    hs = np.empty((bsz, steps, h_dim))
+    cache = []
+    xw = x @ wx + b
+    for t in range(steps):
+        z = xw[:, t] + h @ wh
+        i = _sigmoid(z[:, :h_dim])
+        f = _sigmoid(z[:, h_dim:2 * h_dim])
+        g = np.tanh(z[:, 2 * h_dim:3 * h_dim])
+        o = _sigmoid(z[:, 3 * h_dim:])
+        c_prev, h_prev = c, h
+        c = f * c_prev + i * g
+        tc = np.tanh(c)
+        h = o * tc
+        hs[:, t] = h
+        cache.append((h_prev, c_prev, i, f, g, o, tc))
+    return hs, (x, cache)
+
+
+def lstm_backward(dhs, wx, wh, saved):
+    x, cache = saved
+    bsz, steps, _ = x.shape
+    h_dim = wh.shape[0]
+    dwx = np.zeros_like(wx)
+    dwh = np.zeros_like(wh)
+    db = np.zeros(4 * h_dim)
+    dx = np.empty_like(x)
+    dh_next = np.zeros((bsz, h_dim))
+    dc_next = np.zeros((bsz, h_dim))
+    for t in range(steps - 1, -1, -1):
+        h_prev, c_prev, i, f, g, o, tc = cache[t]
+        dh = dhs[:, t] + dh_next
+        do = dh * tc
+        dc = dc_next + dh * o * (1 - tc * tc)
+        di, dg, df = dc * g, dc * i, dc * c_prev
+        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
+        dwx += x[:, t].T @ dz
+        dwh += h_prev.T @ dz
+        db += dz.sum(axis=0)
+        dx[:, t] = dz @ wx.T
+        dh_next = dz @ wh.T
+        dc_next = dc * f
+    return dx, dwx, dwh, db
+
+
+# --- networks ---------------------------------------------------------------------
+
+def _dropout(x, p, rng):
+    if rng is None or p <= 0:
+        return x, None
+    mask = (rng.random(x.shape) >= p) / (1 - p)
+    return x * mask, mask
+
+
+def forward(cfg: NetConfig, p, x, rng=None):
+    """Predictions (B,) for windows ``x`` (B, T, D); ``rng`` turns on dropout."""
+    caches = {"layers": []}
+    seq = x if cfg.kind == "attention" else x[:, :, 3:4] if x.shape[2] > 1 else x
+    for layer in range(cfg.layers):
+        if cfg.kind == "attention":
+            hf, cf = lstm_forward(seq, p[f"l{layer}f_wx"], p[f"l{layer}f_wh"], p[f"l{layer}f_b"])
+            hb, cb = lstm_forward(seq[:, ::-1], p[f"l{layer}b_wx"], p[f"l{layer}b_wh"], p[f"l{layer}b_b"])
+            out = np.concatenate([hf, hb[:, ::-1]], axis=2)
+            layer_cache = (cf, cb)
+        else:
+            out, cf = lstm_forward(seq, p[f"l{layer}f_wx"], p[f"l{layer}f_wh"], p[f"l{layer}f_b"])
+            layer_cache = (cf,)
+        mask = None
+        if layer < cfg.layers - 1:
+            out, mask = _dropout(out, cfg.dropout, rng)
+        caches["layers"].append((layer_cache, mask))
+        seq = out
+    if cfg.kind == "attention":
+        s1 = np.tanh(seq @ p["att1_w"] + p["att1_b"])
+        e = (s1 @ p["att2_w"])[:, :, 0] + p["att2_b"][0]
+        e = e - e.max(axis=1, keepdims=True)
+        a = np.exp(e)
+        a /= a.sum(axis=1, keepdims=True)
+        ctx = (a[:, :, None] * seq).sum(axis=1)
+        z1 = ctx @ p["fc1_w"] + p["fc1_b"]
+        r1 = np.maximum(z1, 0)
+        r1d, m1 = _dropout(r1, cfg.dropout, rng)
+        z2 = r1d @ p["fc2_w"] + p["fc2_b"]
+        r2 = np.maximum(z2, 0)
+        r2d, m2 = _dropout(r2, cfg.dropout, rng)
+        yhat = (r2d @ p["fc3_w"] + p["fc3_b"])[:, 0]
+        caches["head"] = (seq, s1, a, ctx, z1, r1d, m1, z2, r2d, m2)
+    else:
+        last = seq[:, -1]
+        yhat = (last @ p["fc_w"] + p["fc_b"])[:, 0]
+        caches["head"] = (seq, last)
+    return yhat, caches
+
+
+def backward(cfg: NetConfig, p, caches, dy):
+    """Gradients of all parameters given ``dL/dyhat`` (B,)."""
+    g = {k: np.zeros_like(v) for k, v in p.items()}
+    if cfg.kind == "attention":
+        seq, s1, a, ctx, z1, r1d, m1, z2, r2d, m2 = caches["head"]
+        d3 = dy[:, None]
+        g["fc3_w"] += r2d.T @ d3
+        g["fc3_b"] += d3.sum(axis=0)
+        dr2 = d3 @ p["fc3_w"].T
+        if m2 is not None:
+            dr2 = dr2 * m2
+        dz2 = dr2 * (z2 > 0)
+        g["fc2_w"] += r1d.T @ dz2
+        g["fc2_b"] += dz2.sum(axis=0)
+        dr1 = dz2 @ p["fc2_w"].T
+        if m1 is not None:
+            dr1 = dr1 * m1
+        dz1 = dr1 * (z1 > 0)
+        g["fc1_w"] += ctx.T @ dz1
+        g["fc1_b"] += dz1.sum(axis=0)
+        dctx = dz1 @ p["fc1_w"].T
+        dseq = a[:, :, None] * dctx[:, None, :]
+        da = (seq * dctx[:, None, :]).sum(axis=2)
+        de = a * (da - (a * da).sum(axis=1, keepdims=True))
+        g["att2_b"] += de.sum()
+        g["att2_w"] += np.einsum("bth,bt->h", s1, de)[:, None]
+        ds1 = de[:, :, None] * p["att2_w"][:, 0][None, None, :]
+        dpre = ds1 * (1 - s1 * s1)
+        g["att1_w"] += np.einsum("btk,bth->kh", seq, dpre)
+        g["att1_b"] += dpre.sum(axis=(0, 1))
+        dseq = dseq + dpre @ p["att1_w"].T
+    else:
+        seq, last = caches["head"]
+        d = dy[:, None]
+        g["fc_w"] += last.T @ d
+        g["fc_b"] += d.sum(axis=0)
+        dseq = np.zeros_like(seq)
+        dseq[:, -1] = d @ p["fc_w"].T
+    h = cfg.hidden
+    for layer in range(cfg.layers - 1, -1, -1):
+        layer_cache, mask = caches["layers"][layer]
+        if mask is not None:
+            dseq = dseq * mask
+        if cfg.kind == "attention":
+            cf, cb = layer_cache
+            dxf, gwx, gwh, gb = lstm_backward(dseq[:, :, :h], p[f"l{layer}f_wx"], p[f"l{layer}f_wh"], cf)
+            g[f"l{layer}f_wx"] += gwx
+            g[f"l{layer}f_wh"] += gwh
+            g[f"l{layer}f_b"] += gb
+            dxb, gwx, gwh, gb = lstm_backward(dseq[:, ::-1, h:], p[f"l{layer}b_wx"], p[f"l{layer}b_wh"], cb)
+            g[f"l{layer}b_wx"] += gwx
+            g[f"l{layer}b_wh"] += gwh
+            g[f"l{layer}b_b"] += gb
+            dseq = dxf + dxb[:, ::-1]
+        else:
+            (cf,) = layer_cache
+            dseq, gwx, gwh, gb = lstm_backward(dseq, p[f"l{layer}f_wx"], p[f"l{layer}f_wh"], cf)
+            g[f"l{layer}f_wx"] += gwx
+            g[f"l{layer}f_wh"] += gwh
+            g[f"l{layer}f_b"] += gb
+    return g
+
+
+def predict(cfg: NetConfig, p, x, batch: int = 256) -> np.ndarray:
+    """Inference in batches (no dropout)."""
+    out = [forward(cfg, p, x[i:i + batch])[0] for i in range(0, len(x), batch)]
+    return np.concatenate(out) if out else np.zeros(0)
+
+
+def mse_loss(cfg: NetConfig, p, x, y) -> float:
+    if len(x) == 0:
+        return float("nan")
+    return float(np.mean((predict(cfg, p, x) - y) ** 2))
+
+
+def fit(cfg: NetConfig, x_train, y_train, x_val, y_val, p=None):
+    """Train with Adam, clipping, plateau halving and early stopping.
+
+    Returns the best parameters (lowest validation loss, first one on ties)
+    and the per-epoch history ``[(epoch, train_loss, val_loss, lr), ...]``.
+    """
+    p = p or init_params(cfg)
+    rng = np.random.default_rng(cfg.seed + 1)
+    m = {k: np.zeros_like(v) for k, v in p.items()}
+    v = {k: np.zeros_like(w) for k, w in p.items()}
+    b1, b2, eps = 0.9, 0.999, 1e-8
+    lr = cfg.lr
+    step = 0
+    best_val, best_p, since_best = np.inf, {k: w.copy() for k, w in p.items()}, 0
+    plateau_best, plateau_bad = np.inf, 0
+    history = []
+    for epoch in range(1, cfg.max_epochs + 1):
+        losses = []
+        for s in range(0, len(x_train), cfg.batch_size):
+            xb, yb = x_train[s:s + cfg.batch_size], y_train[s:s + cfg.batch_size]
+            yhat, caches = forward(cfg, p, xb, rng if cfg.dropout > 0 else None)
+            err = yhat - yb
+            losses.append(float(np.mean(err ** 2)))
+            grads = backward(cfg, p, caches, 2 * err / len(yb))
+            for k in grads:
+                grads[k] += cfg.weight_decay * p[k]
+            norm = np.sqrt(sum(float((gr ** 2).sum()) for gr in grads.values()))
+            scale = min(1.0, cfg.clip / (norm + 1e-6)) if cfg.clip else 1.0
+            step += 1
+            for k, gr in grads.items():
+                gr = gr * scale
+                m[k] = b1 * m[k] + (1 - b1) * gr
+                v[k] = b2 * v[k] + (1 - b2) * gr * gr
+                mh = m[k] / (1 - b1 ** step)
+                vh = v[k] / (1 - b2 ** step)
+                p[k] = p[k] - lr * mh / (np.sqrt(vh) + eps)
+        train_loss = float(np.mean(losses)) if losses else float("nan")
+        val_loss = mse_loss(cfg, p, x_val, y_val) if len(x_val) else train_loss
+        history.append((epoch, train_loss, val_loss, lr))
+        if val_loss < best_val:
+            best_val, best_p, since_best = val_loss, {k: w.copy() for k, w in p.items()}, 0
+        else:
+            since_best += 1
+        if val_loss < plateau_best * (1 - 1e-4):
+            plateau_best, plateau_bad = val_loss, 0
+        else:
+            plateau_bad += 1
+            if plateau_bad > cfg.lr_patience:
+                lr *= cfg.lr_factor
+                plateau_bad = 0
+        if since_best >= cfg.patience:
+            break
+    return best_p, history

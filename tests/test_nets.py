@@ -1,0 +1,64 @@
+"""Network kernels: gradients against finite differences, learning a simple
+series, determinism and a save / load round trip."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from barflow.models import nets
+
+
+@pytest.mark.parametrize("kind,layers,dropout", [("attention", 2, 0.0), ("lstm", 2, 0.0)])
+def test_gradients_match_finite_differences(kind, layers, dropout):
+    cfg = nets.NetConfig(kind=kind, input_size=3, hidden=4, layers=layers, dropout=dropout, seed=3)
+    p = nets.init_params(cfg)
+    rng = np.random.default_rng(0)
+    d = 3 if kind == "attention" else 1
+    x = rng.normal(size=(5, 6, d))
+    y = rng.normal(size=5)
+
+    def loss(params):
+        return float(np.mean((nets.forward(cfg, params, x)[0] - y) ** 2))
+
+    yhat, caches = nets.forward(cfg, p, x)
+    grads = nets.backward(cfg, p, caches, 2 * (yhat - y) / len(y))
+    for name, w in p.items():
+        flat = w.ravel()
+        for idx in rng.choice(flat.size, size=min(4, flat.size), replace=False):
+            old = flat[idx]
+            flat[idx] = old + 1e-6
+            up = loss(p)
+            flat[idx] = old - 1e-6
+            down = loss(p)
+            flat[idx] = old
+            num = (up - down) / 2e-6
+            assert abs(num - grads[name].ravel()[idx]) < 1e-6 + 1e-4 * abs(num), (name, idx)
+
+
+def _sine(n=220, steps=12):
+    t = np.arange(n)
+    s = 0.5 + 0.4 * np.sin(t / 6.0)
+    x = np.stack([s[i:i + steps] for i in range(n - steps)])[:, :, None]
+    y = s[steps:]
+    return x, y
+
+
+def test_loss_falls_on_a_sine_wave():
+    x, y = _sine()
+    cfg = nets.NetConfig(kind="lstm", input_size=1, hidden=8, layers=1, dropout=0.0, lr=1e-2,
+                         weight_decay=0.0, max_epochs=30, patience=30, seed=1)
+    best, hist = nets.fit(cfg, x[:160], y[:160], x[160:], y[160:])
+    assert hist[-1][1] < hist[0][1] * 0.5
+    assert nets.mse_loss(cfg, best, x[160:], y[160:]) < np.var(y[160:])
+
+
+def test_seeded_training_is_repeatable_and_round_trips():
+    x, y = _sine(120, 8)
+    x3 = np.repeat(x, 3, axis=2)
+    cfg = nets.NetConfig(kind="attention", input_size=3, hidden=4, layers=1, dropout=0.1, max_epochs=3, seed=5)
+    a, ha = nets.fit(cfg, x3[:80], y[:80], x3[80:], y[80:])
+    b, hb = nets.fit(cfg, x3[:80], y[:80], x3[80:], y[80:])
+    assert ha == hb
+    back = nets.params_from_lists(cfg, nets.params_to_lists(a))
+    assert np.allclose(nets.predict(cfg, back, x3), nets.predict(cfg, a, x3), atol=1e-5)
