@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import (
-    everything, fill_forward_backward, rolling, rolling_adaptive, safe_div, series_window,
+    add_full_flags, add_rolling_extremes, fill_forward_backward, rolling_adaptive, safe_div, series_window,
     trailing, whole_series,
 )
 from barflow.functions.ewm import add_ewmas
@@ -37,6 +37,18 @@ DASHBOARD_MA = [7, 30, 60]
 ALL_MA = [5, 7, 10, 20, 30, 60]
 
 
+def _rolling_cols(df: DataFrame, specs, w) -> DataFrame:
+    """Add ``out = agg(x)`` over ``n``-row windows for ``(out, agg, x, n)``
+    specs, each null unless its window holds ``n`` non-null rows.  The
+    fullness test is a constant-time running count (see
+    :func:`barflow.functions.columns.add_full_flags`)."""
+    pairs = sorted({(x, n) for _, _, x, n in specs})
+    df = add_full_flags(df, pairs, w)
+    df = df.withColumns({out: F.when(F.col(f"_full_{x}_{n}"), agg(F.col(x)).over(trailing(w, n)))
+                         for out, agg, x, n in specs})
+    return df.drop(*[f"_full_{x}_{n}" for x, n in pairs])
+
+
 def simple_returns(df: DataFrame, key="symbol", order="date", price="close", out="returns") -> DataFrame:
     """``close / previous close - 1`` against the previous row of the series."""
     w = series_window(key, order)
@@ -53,7 +65,7 @@ def log_returns(df: DataFrame, key="symbol", order="date", price="close", out="l
 def moving_average(df: DataFrame, lengths=ALL_MA, key="symbol", order="date", price="close") -> DataFrame:
     """``ma{n}``: mean close over the last ``n`` bars."""
     w = series_window(key, order)
-    return df.withColumns({f"ma{n}": rolling(F.avg, price, n, w) for n in lengths})
+    return _rolling_cols(df, [(f"ma{n}", F.avg, price, n) for n in lengths], w)
 
 
 def ma_ratio(df: DataFrame, lengths=FEATURE_MA, key="symbol", order="date", price="close") -> DataFrame:
@@ -69,7 +81,7 @@ def rolling_volatility(df: DataFrame, lengths=(5, 20), key="symbol", order="date
     if "returns" not in df.columns:
         df = simple_returns(df, key, order)
     w = series_window(key, order)
-    return df.withColumns({f"volatility_{n}": rolling(F.stddev_samp, "returns", n, w) for n in lengths})
+    return _rolling_cols(df, [(f"volatility_{n}", F.stddev_samp, "returns", n) for n in lengths], w)
 
 
 def momentum(df: DataFrame, lengths=(5, 10), key="symbol", order="date", price="close") -> DataFrame:
@@ -83,7 +95,7 @@ def bollinger_bands(df: DataFrame, n=20, width=2.0, key="symbol", order="date",
     """Mean of the last ``n`` closes plus and minus ``width`` sample deviations."""
     w = series_window(key, order)
     mid, upper, lower = names
-    df = df.withColumns({mid: rolling(F.avg, price, n, w), "_bb_sd": rolling(F.stddev_samp, price, n, w)})
+    df = _rolling_cols(df, [(mid, F.avg, price, n), ("_bb_sd", F.stddev_samp, price, n)], w)
     return df.withColumns({
         upper: F.col(mid) + width * F.col("_bb_sd"),
         lower: F.col(mid) - width * F.col("_bb_sd"),
@@ -124,16 +136,18 @@ def rsi(df: DataFrame, n=14, key="symbol", order="date", price="close",
     w = series_window(key, order)
     frame = trailing(w, n)
     df = _gain_loss(df, key, order, price)
+    df = add_full_flags(df.withColumn("_rsi_row", F.lit(1)), [("_rsi_row", n), ("_rsi_delta", n)], w)
     cols = {}
     if out_zero:
         g = F.avg(F.coalesce(F.col("_rsi_gain"), F.lit(0.0))).over(frame)
         l_ = F.avg(F.coalesce(F.col("_rsi_loss"), F.lit(0.0))).over(frame)
-        cols[out_zero] = F.when(F.count(F.lit(1)).over(frame) == n, _rsi_value(g, l_))
+        cols[out_zero] = F.when(F.col(f"_full__rsi_row_{n}"), _rsi_value(g, l_))
     if out_null:
         g = F.avg("_rsi_gain").over(frame)
         l_ = F.avg("_rsi_loss").over(frame)
-        cols[out_null] = F.when(F.count("_rsi_delta").over(frame) == n, _rsi_value(g, l_))
-    return df.withColumns(cols).drop("_rsi_delta", "_rsi_gain", "_rsi_loss")
+        cols[out_null] = F.when(F.col(f"_full__rsi_delta_{n}"), _rsi_value(g, l_))
+    return df.withColumns(cols).drop("_rsi_delta", "_rsi_gain", "_rsi_loss", "_rsi_row",
+                                     f"_full__rsi_row_{n}", f"_full__rsi_delta_{n}")
 
 
 def ewma(df: DataFrame, spans=(12, 26), key="symbol", order="date", price="close") -> DataFrame:
@@ -152,7 +166,7 @@ def macd(df: DataFrame, fast=12, slow=26, signal=9, key="symbol", order="date",
 def volume_ratio(df: DataFrame, n=20, key="symbol", order="date") -> DataFrame:
     """``volume_ma`` over ``n`` bars and ``volume / volume_ma``."""
     w = series_window(key, order)
-    df = df.withColumn("volume_ma", rolling(F.avg, "volume", n, w))
+    df = _rolling_cols(df, [("volume_ma", F.avg, "volume", n)], w)
     return df.withColumn("volume_ratio", safe_div("volume", "volume_ma"))
 
 
@@ -161,9 +175,17 @@ def _position(price, low, high):
 
 
 def range_52w(df: DataFrame, n=252, key="symbol", order="date", price="close") -> DataFrame:
-    """Highest and lowest close over ``n`` bars and the close's place in that range."""
+    """Highest and lowest close over ``n`` bars and the close's place in that range.
+
+    The long window uses constant-time running counts and doubling extremes
+    instead of an ``n``-row frame per row.
+    """
     w = series_window(key, order)
-    df = df.withColumns({"high_52": rolling(F.max, price, n, w), "low_52": rolling(F.min, price, n, w)})
+    df = add_full_flags(df, [(price, n)], w)
+    df = add_rolling_extremes(df, price, n, w, "_hi", "_lo")
+    full = F.col(f"_full_{price}_{n}")
+    df = df.withColumns({"high_52": F.when(full, F.col("_hi")), "low_52": F.when(full, F.col("_lo"))})
+    df = df.drop("_hi", "_lo", f"_full_{price}_{n}")
     return df.withColumn("price_position", _position(price, "low_52", "high_52"))
 
 

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.functions.columns import series_window
 from barflow.operators.orders import price_orders, validate_orders
 
 FIFO = "fifo"
@@ -34,6 +33,13 @@ _FOLD_IN = ["order_id", "user_id", "symbol", "effective_date", "side", "order_ty
             "_fill_cents", "_cash0_cents"]
 _FOLD_OUT = T.StructType([
     T.StructField("order_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("effective_date", T.DateType()),
+    T.StructField("side", T.StringType()),
+    T.StructField("order_type", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("_fill_cents", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("reason", T.StringType()),
     T.StructField("_cash_after_cents", T.LongType()),
@@ -109,7 +115,9 @@ def _admission_fold(rule: str):
                     else:
                         status[i], reason[i] = "rejected", "no_open_lot"
             yield pd.DataFrame({
-                "order_id": oid, "status": status, "reason": reason, "_cash_after_cents": after,
+                "order_id": oid, "user_id": users, "symbol": sym, "effective_date": day, "side": side,
+                "order_type": otype, "quantity": qty, "_fill_cents": fill, "status": status, "reason": reason,
+                "_cash_after_cents": after,
                 "_lot_order_id": lot_id, "_lot_quantity": lot_q, "_lot_cents": lot_c, "_lot_date": lot_d,
             })
 
@@ -145,10 +153,9 @@ def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = F
                  .repartition("user_id")
                  .sortWithinPartitions("user_id", "effective_date", "order_id"))
     folded = folded_in.mapInPandas(_admission_fold(rule), _FOLD_OUT)
-    decided = runnable.select("order_id", "user_id", "symbol", "effective_date", "side", "order_type",
-                              "quantity", "fill_price").join(folded, "order_id")
-    decided = decided.select(
-        "order_id", "user_id", "symbol", "effective_date", "side", "order_type", "quantity", "fill_price",
+    decided = folded.select(
+        "order_id", "user_id", "symbol", "effective_date", "side", "order_type", "quantity",
+        _money("_fill_cents").alias("fill_price"),
         "status", "reason", _money("_cash_after_cents").alias("cash_after"),
         F.col("_lot_order_id").alias("lot_order_id"), F.col("_lot_quantity").alias("lot_quantity"),
         _money("_lot_cents").alias("lot_price"), F.col("_lot_date").alias("lot_date"))
@@ -183,17 +190,15 @@ def fifo_match(admitted: DataFrame) -> DataFrame:
     filled = admitted.filter(F.col("status") == "filled")
     key = ["user_id", "symbol"]
     w = Window.partitionBy(*key).orderBy("effective_date", "order_id").rowsBetween(Window.unboundedPreceding, 0)
-    buys = (filled.filter(F.col("side") == "buy")
-            .withColumn("pos", F.sum("quantity").over(w))
-            .select(*key, "pos", F.struct(F.col("order_id").alias("id"), F.col("effective_date").alias("d"),
-                                          F.col("fill_price").alias("p")).alias("b"),
-                    F.lit(None).cast("struct<id:bigint,d:date,p:decimal(18,2)>").alias("s")))
-    sells = (filled.filter(F.col("side") == "sell")
-             .withColumn("pos", F.sum("quantity").over(w))
-             .select(*key, "pos", F.lit(None).cast("struct<id:bigint,d:date,p:decimal(18,2)>").alias("b"),
-                     F.struct(F.col("order_id").alias("id"), F.col("effective_date").alias("d"),
-                              F.col("fill_price").alias("p")).alias("s")))
-    ends = buys.unionByName(sells)
+    is_buy = F.col("side") == "buy"
+    lot = F.struct(F.col("order_id").alias("id"), F.col("effective_date").alias("d"), F.col("fill_price").alias("p"))
+    none = F.lit(None).cast("struct<id:bigint,d:date,p:decimal(18,2)>")
+    ends = filled.select(
+        *key,
+        F.when(is_buy, F.sum(F.when(is_buy, F.col("quantity")).otherwise(0)).over(w))
+        .otherwise(F.sum(F.when(is_buy, 0).otherwise(F.col("quantity"))).over(w)).alias("pos"),
+        F.when(is_buy, lot).otherwise(none).alias("b"),
+        F.when(is_buy, none).otherwise(lot).alias("s"))
     pts = ends.groupBy(*key, "pos").agg(F.max("b").alias("b"), F.max("s").alias("s"))
     down = Window.partitionBy(*key).orderBy(F.col("pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
     up = Window.partitionBy(*key).orderBy("pos")

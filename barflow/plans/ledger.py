@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import ledger as lg
 from barflow.operators import orders as od
-from barflow.session import new_run_dir
+from barflow.session import new_run_dir, shared_dir
 from barflow.sources import store
 from barflow.sources.tables import read_table, scan_bars
 
@@ -106,9 +106,16 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.order_history(_admitted(spark, data_dir), _orders(spark, data_dir))
 
 
+def _admitted_table(spark, d):
+    """Admitted orders materialised once in the shared checkpoint folder, for
+    jobs that read them along several paths (the fold then runs once)."""
+    shared_dir(spark)
+    return _admitted(spark, d).checkpoint(eager=True)
+
+
 def holdings_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printable lot statement of every account."""
-    admitted = _admitted(spark, data_dir)
+    admitted = _admitted_table(spark, data_dir)
     return lg.holdings_statement(lg.fifo_match(admitted), admitted, _accounts(spark, data_dir))
 
 
