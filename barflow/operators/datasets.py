@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.functions.columns import series_window
 from barflow.operators import indicators as ind
@@ -169,34 +173,74 @@ def augment_series(bars: DataFrame, seed: int, k: int = 5) -> DataFrame:
     return original.select(*cols).unionByName(shifted.select(*cols))
 
 
+_MOMENTS = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("mean", T.ArrayType(T.DoubleType())), T.StructField("m2", T.ArrayType(T.DoubleType())),
+    T.StructField("lo", T.ArrayType(T.DoubleType())), T.StructField("hi", T.ArrayType(T.DoubleType()))])
+
+_CORR = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("feature_a", T.StringType()),
+    T.StructField("feature_b", T.StringType()), T.StructField("corr", T.DoubleType())])
+
+
+def _partial_moments(columns):
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for sym, g in pdf.groupby("symbol", sort=False):
+                x = g[columns].to_numpy(dtype="float64")
+                mean = x.mean(axis=0)
+                d = x - mean
+                rows.append({"symbol": sym, "n": len(x), "mean": mean.tolist(), "m2": (d.T @ d).ravel().tolist(),
+                             "lo": x.min(axis=0).tolist(), "hi": x.max(axis=0).tolist()})
+            yield pd.DataFrame(rows, columns=_MOMENTS.names)
+    return run
+
+
+def _merge_moments(columns):
+    k = len(columns)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = 0
+        mean = np.zeros(k)
+        m2 = np.zeros((k, k))
+        lo = np.full(k, np.inf)
+        hi = np.full(k, -np.inf)
+        for r in pdf.itertuples(index=False):
+            nb, mb = int(r.n), np.asarray(r.mean)
+            delta = mb - mean
+            tot = n + nb
+            m2 = m2 + np.asarray(r.m2).reshape(k, k) + np.outer(delta, delta) * (n * nb / tot)
+            mean = mean + delta * (nb / tot)
+            n = tot
+            lo, hi = np.minimum(lo, np.asarray(r.lo)), np.maximum(hi, np.asarray(r.hi))
+        usable = (hi > lo) & (n >= 2)
+        cov = m2 / max(n - 1, 1)
+        sd = np.sqrt(np.maximum(np.diag(cov), 0.0))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            corr = cov / np.outer(sd, sd)
+        corr = np.where(np.outer(usable, usable), corr, np.nan)
+        np.fill_diagonal(corr, np.where(usable, 1.0, np.nan))
+        sym = pdf["symbol"].iloc[0]
+        a = np.repeat(np.asarray(columns, dtype=object), k)
+        b = np.tile(np.asarray(columns, dtype=object), k)
+        vals = corr.ravel()
+        return pd.DataFrame({"symbol": sym, "feature_a": a, "feature_b": b,
+                             "corr": pd.array(np.where(np.isfinite(vals), vals, np.nan), dtype="Float64")})
+
+    return run
+
+
 def feature_correlation(features: DataFrame, columns=FEATURES) -> DataFrame:
     """Per-symbol Pearson correlation of every ordered feature pair.
 
-    One aggregate per symbol computes the sample covariance of each unordered
-    pair and each deviation (numerically stable, partial aggregation), then
-    the pairs are unfolded into rows.  A constant column or fewer than two
-    rows gives null; a feature with itself is exactly 1 otherwise.
+    Two aggregate stages, like a built-in partial aggregation: each input
+    batch yields per-symbol count, means, co-moment matrix and column ranges;
+    the partials are shuffled by symbol (a handful of rows each, however many
+    bars a symbol has) and merged with the pairwise update formula, which is
+    numerically stable.  A constant column or fewer than two rows gives null;
+    a feature with itself is exactly 1 otherwise.
     """
-    n = len(columns)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.stddev_samp(c).alias(f"_sd{i}") for i, c in enumerate(columns)]
-    for i in range(n):
-        for j in range(i + 1, n):
-            aggs.append(F.covar_samp(columns[i], columns[j]).alias(f"_cv{i}_{j}"))
-    agg = features.groupBy("symbol").agg(*aggs)
-    cells = {}
-    for i in range(n):
-        sd_i = F.col(f"_sd{i}")
-        cells[f"_c{i}_{i}"] = F.when((F.col("_n") >= 2) & (sd_i > 0), F.lit(1.0))
-        for j in range(i + 1, n):
-            sd_j = F.col(f"_sd{j}")
-            value = F.when((F.col("_n") >= 2) & (sd_i > 0) & (sd_j > 0),
-                           F.col(f"_cv{i}_{j}") / (sd_i * sd_j))
-            cells[f"_c{i}_{j}"] = value
-    wide = agg.select("symbol", *[v.alias(k) for k, v in cells.items()])
-    entries = []
-    for i in range(n):
-        for j in range(n):
-            a, b = (i, j) if i <= j else (j, i)
-            entries.append(f"'{columns[i]}', '{columns[j]}', `_c{a}_{b}`")
-    return wide.select("symbol", F.expr(f"stack({n * n}, {', '.join(entries)}) as (feature_a, feature_b, corr)"))
+    cols = list(columns)
+    partial = features.select("symbol", *cols).mapInPandas(_partial_moments(cols), _MOMENTS)
+    return partial.groupBy("symbol").applyInPandas(_merge_moments(cols), _CORR)

@@ -122,9 +122,13 @@ def risk_assessment(rows: DataFrame) -> DataFrame:
                       (STOP_FRACTION * F.col("_last")).alias("stop_level"))
 
 
-def strategy_report(bars: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One row per symbol in ``bars``: the signals, or ``insufficient_data``."""
-    rows = analysis_rows(bars, forecasts)
+def strategy_report(bars: DataFrame, forecasts: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """One row per symbol in ``bars``: the signals, or ``insufficient_data``.
+
+    ``rows`` may pass in already materialised :func:`analysis_rows`, which
+    every signal reads.
+    """
+    rows = analysis_rows(bars, forecasts) if rows is None else rows
     zone = rsi_signal(rows).select("symbol", "as_of", "zone")
     trend = macd_trend(rows).select("symbol", "as_of", "trend")
     er = expected_return(rows, forecasts)

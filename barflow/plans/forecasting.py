@@ -14,6 +14,7 @@ from barflow.operators import forecasts as fc
 from barflow.operators import series
 from barflow.operators import signals as sig
 from barflow.plans.indicators import FEATURES_CTE
+from barflow.session import materialize
 from barflow.sources.tables import read_table, scan_bars
 
 
@@ -123,8 +124,11 @@ def training_summary(spark, data_dir):
     return ev.training_summary(ev.training_history(read_table(spark, data_dir, "fit_log")))
 
 
-def _rows(spark, data_dir):
-    return sig.analysis_rows(scan_bars(spark, data_dir), _fc(spark, data_dir))
+def _rows(spark, data_dir, reuse: bool = False):
+    """Analysis rows; with ``reuse`` they are written once to the shared
+    folder, for jobs that read them along several paths."""
+    rows = sig.analysis_rows(scan_bars(spark, data_dir), _fc(spark, data_dir))
+    return materialize(rows, "analysis_rows") if reuse else rows
 
 
 def rsi_signal(spark, data_dir):
@@ -144,12 +148,12 @@ def expected_return(spark, data_dir):
 
 def projected_rsi(spark, data_dir):
     """RSI over the last 20 closes followed by the latest forecasts."""
-    return sig.projected_rsi(_rows(spark, data_dir), _fc(spark, data_dir))
+    return sig.projected_rsi(_rows(spark, data_dir, reuse=True), _fc(spark, data_dir))
 
 
 def trade_action(spark, data_dir):
     """Buy, sell or hold per symbol."""
-    rows, f = _rows(spark, data_dir), _fc(spark, data_dir)
+    rows, f = _rows(spark, data_dir, reuse=True), _fc(spark, data_dir)
     return sig.trade_action(sig.projected_rsi(rows, f), sig.expected_return(rows, f))
 
 
@@ -160,7 +164,7 @@ def risk_assessment(spark, data_dir):
 
 def strategy_report(spark, data_dir):
     """The full strategy row per symbol."""
-    return sig.strategy_report(scan_bars(spark, data_dir), _fc(spark, data_dir))
+    return sig.strategy_report(scan_bars(spark, data_dir), _fc(spark, data_dir), _rows(spark, data_dir, reuse=True))
 
 
 # --- SQL statements of the same results -------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import ledger as lg
 from barflow.operators import orders as od
-from barflow.session import new_run_dir, shared_dir
+from barflow.session import materialize, new_run_dir
 from barflow.sources import store
 from barflow.sources.tables import read_table, scan_bars
 
@@ -107,10 +107,9 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _admitted_table(spark, d):
-    """Admitted orders materialised once in the shared checkpoint folder, for
-    jobs that read them along several paths (the fold then runs once)."""
-    shared_dir(spark)
-    return _admitted(spark, d).checkpoint(eager=True)
+    """Admitted orders written once to the shared folder, for jobs that read
+    them along several paths (the fold then runs once)."""
+    return materialize(_admitted(spark, d), "admitted_orders")
 
 
 def holdings_statement(spark: SparkSession, data_dir: str) -> DataFrame:

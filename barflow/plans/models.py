@@ -18,7 +18,7 @@ from barflow.operators import datasets as ds
 from barflow.operators import forecasts as fc
 from barflow.operators import signals as sig
 from barflow.operators.series import date_range
-from barflow.session import new_run_dir
+from barflow.session import materialize, new_run_dir
 from barflow.sources import store
 from barflow.sources.tables import scan_bars
 
@@ -27,10 +27,14 @@ AS_OF = "2025-06-30"
 
 
 def _train(spark, d, kind="attention", preset="default", bars=None):
+    """Training features and per-symbol models, each written once to the
+    shared folder: both feed several later steps, and training is the
+    expensive part of every model job."""
     feats = ds.training_features(bars if bars is not None else scan_bars(spark, d))
+    feats = materialize(feats, "training_features")
     cfg = jobs.small_config(kind, **nets.PRESETS[preset])
     cfg.max_epochs, cfg.patience = 4, 4
-    return feats, jobs.train_forecasters(feats, cfg, preset)
+    return feats, materialize(jobs.train_forecasters(feats, cfg, preset), "models")
 
 
 def publish_models(models: DataFrame, root: str) -> str:

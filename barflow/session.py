@@ -69,3 +69,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under a fresh folder in the shared folder
+    and return the table read back.
+
+    Jobs use this where one intermediate feeds several later steps: the work
+    runs once, lineage is cut, and a lost executor re-reads files instead of
+    recomputing the intermediate.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name) + "/table"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
