@@ -152,3 +152,17 @@ def training_summary(history: DataFrame) -> DataFrame:
         F.count_distinct("epoch").alias("epochs_run"), F.max_by("train_loss", "epoch").alias("final_train_loss"))
     return agg.select("run_id", "symbol", "preset", F.col("_b.epoch").alias("best_epoch"),
                       F.col("_b.val_loss").alias("best_val_loss"), "epochs_run", "final_train_loss")
+
+
+def forecast_drift(runs: DataFrame, bars: DataFrame) -> DataFrame:
+    """Error of every forecast run against actual closes, per symbol and
+    calendar month of the run's ``as_of``: whether forecasts degrade over
+    time.  Copies of a ``(run_id, step)`` count once; non-finite predictions
+    and steps without an actual close are left out."""
+    steps = runs.dropDuplicates(["run_id", "step"]).filter(finite("yhat").isNotNull())
+    closes = bars.filter(F.col("close").isNotNull()).select("symbol", "date", F.col("close").alias("y"))
+    pairs = steps.join(closes, ["symbol", "date"]).withColumn("month", F.trunc("as_of", "month"))
+    e = F.col("y") - F.col("yhat")
+    return pairs.groupBy("symbol", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.when(F.count_if(F.col("y") == 0) == 0, 100 * F.avg(F.abs(F.try_divide(e, F.col("y"))))).alias("mape"))

@@ -316,3 +316,23 @@ def settle(admitted: DataFrame, pieces: DataFrame, accounts: DataFrame, bars: Da
                   F.round(100 * F.col("profit") / F.col("total_invest"), 2).cast("double")).otherwise(0.0)
     return out.select("user_id", "cash", "position", "stock_value", "total_value", "profit",
                       rate.alias("profit_rate"))
+
+
+def account_activity(admitted: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account: filled buys and sells, pending and rejected orders, and
+    the value bought and sold at fill prices."""
+    filled = F.col("status") == "filled"
+    value = F.col("fill_price") * F.col("quantity")
+    agg = admitted.groupBy("user_id").agg(
+        F.count_if(filled & (F.col("side") == "buy")).alias("buys"),
+        F.count_if(filled & (F.col("side") == "sell")).alias("sells"),
+        F.count_if(F.col("status") == "pending").alias("pending"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
+        F.sum(F.when(filled & (F.col("side") == "buy"), value)).alias("_bought"),
+        F.sum(F.when(filled & (F.col("side") == "sell"), value)).alias("_sold"))
+    out = accounts.select("user_id").join(agg, "user_id", "left")
+    zero = F.lit(0)
+    return out.select(
+        "user_id", *[F.coalesce(c, zero).cast("bigint").alias(c) for c in ("buys", "sells", "pending", "rejected")],
+        F.coalesce("_bought", zero).cast("decimal(18,2)").alias("bought_value"),
+        F.coalesce("_sold", zero).cast("decimal(18,2)").alias("sold_value"))

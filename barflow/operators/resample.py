@@ -37,10 +37,15 @@ def candles_from_ticks(ticks: DataFrame, bucket, bucket_name: str, key: str = "s
     return priced.groupBy(key, bucket_name).agg(*aggs)
 
 
+def utc_date(ts: str) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
+
+
 def resample_daily(ticks: DataFrame) -> DataFrame:
     """Daily candles per symbol and UTC calendar day of ``ts``."""
     trades = first_received(ticks)
-    return candles_from_ticks(trades, F.to_date("ts"), "day")
+    return candles_from_ticks(trades, utc_date("ts"), "day")
 
 
 def _bar_candles(bars: DataFrame, bucket, name: str, key: str, order: str) -> DataFrame:

@@ -77,3 +77,12 @@ def finite_or(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
         finite("yhat").alias("yhat_finite"),
         F.coalesce(finite("yhat"), F.col("_asof_close")).alias("yhat_or_close"),
     )
+
+
+def liquidity_profile(bars: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
+    """Per symbol and calendar month: bars, suspended days (volume 0), mean
+    volume over bars that report one, and bars with no readable close."""
+    return (bars.withColumn("month_start", F.trunc(order, "month"))
+            .groupBy(key, "month_start")
+            .agg(F.count(F.lit(1)).alias("n_bars"), F.count_if(F.col("volume") == 0).alias("suspended"),
+                 F.avg("volume").alias("avg_volume"), F.count_if(F.col("close").isNull()).alias("null_closes")))

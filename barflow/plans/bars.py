@@ -58,6 +58,17 @@ def resample_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.resample_monthly(_scan(spark, data_dir))
 
 
+def liquidity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bar counts, suspensions, mean volume and unreadable closes per symbol."""
+    return series.liquidity_profile(_scan(spark, data_dir))
+
+
+LIQUIDITY_PROFILE_SQL = """
+SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month_start, COUNT(*) AS n_bars,
+       COUNT(*) FILTER (WHERE volume = 0) AS suspended, AVG(volume) AS avg_volume,
+       COUNT(*) FILTER (WHERE close IS NULL) AS null_closes
+FROM bars GROUP BY symbol, date_trunc('month', date)"""
+
 SCAN_BARS_SQL = "SELECT symbol, date, open, high, low, close, volume FROM bars"
 
 DATE_RANGE_SQL = """

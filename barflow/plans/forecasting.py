@@ -124,6 +124,11 @@ def training_summary(spark, data_dir):
     return ev.training_summary(ev.training_history(read_table(spark, data_dir, "fit_log")))
 
 
+def forecast_drift(spark, data_dir):
+    """Forecast error per symbol and as-of month over all runs."""
+    return ev.forecast_drift(_fc(spark, data_dir), scan_bars(spark, data_dir))
+
+
 def _rows(spark, data_dir, reuse: bool = False):
     """Analysis rows; with ``reuse`` they are written once to the shared
     folder, for jobs that read them along several paths."""
@@ -412,3 +417,11 @@ SELECT s.symbol, CASE WHEN ok.as_of IS NOT NULL THEN 'ok' ELSE 'insufficient_dat
        ok.zone, ok.trend, CASE WHEN ok.as_of IS NOT NULL THEN ok.expected_return ELSE 0 END AS expected_return,
        ok.projected_rsi, ok.action, ok.volatility, ok.stop_level
 FROM (SELECT DISTINCT symbol FROM bars) s LEFT JOIN ok USING (symbol)"""
+
+FORECAST_DRIFT_SQL = """
+WITH f AS (SELECT DISTINCT run_id, step, symbol, as_of, date, yhat FROM forecasts WHERE isfinite(yhat)),
+p AS (SELECT f.symbol, CAST(date_trunc('month', f.as_of) AS DATE) AS month, b.close AS y, f.yhat
+      FROM f JOIN bars b ON b.symbol = f.symbol AND b.date = f.date WHERE b.close IS NOT NULL)
+SELECT symbol, month, COUNT(*) AS n, AVG(ABS(y - yhat)) AS mae, SQRT(AVG((y - yhat) * (y - yhat))) AS rmse,
+       CASE WHEN COUNT(*) FILTER (WHERE y = 0) = 0 THEN 100 * AVG(ABS((y - yhat) / y)) END AS mape
+FROM p GROUP BY symbol, month"""

@@ -106,6 +106,11 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.order_history(_admitted(spark, data_dir), _orders(spark, data_dir))
 
 
+def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled, pending and rejected order counts and traded value per account."""
+    return lg.account_activity(_admitted(spark, data_dir), _accounts(spark, data_dir))
+
+
 def _admitted_table(spark, d):
     """Admitted orders written once to the shared folder, for jobs that read
     them along several paths (the fold then runs once)."""
@@ -402,3 +407,18 @@ SELECT user_id, cash, position, stock_value, total_value, profit,
             THEN CAST({_rate('CAST(profit * 100 AS BIGINT)', 'CAST(total_invest * 100 AS BIGINT)')} AS DOUBLE)
             ELSE 0.0 END AS profit_rate
 FROM st2"""
+
+ACCOUNT_ACTIVITY_SQL = ADMIT_CTE + """,
+ag AS (
+  SELECT user_id,
+    COUNT(*) FILTER (WHERE status = 'filled' AND side = 'buy') AS buys,
+    COUNT(*) FILTER (WHERE status = 'filled' AND side = 'sell') AS sells,
+    COUNT(*) FILTER (WHERE status = 'pending') AS pending,
+    COUNT(*) FILTER (WHERE status = 'rejected') AS rejected,
+    SUM(fill_price * quantity) FILTER (WHERE status = 'filled' AND side = 'buy') AS bought,
+    SUM(fill_price * quantity) FILTER (WHERE status = 'filled' AND side = 'sell') AS sold
+  FROM admitted GROUP BY user_id)
+SELECT a.user_id, COALESCE(buys, 0) AS buys, COALESCE(sells, 0) AS sells, COALESCE(pending, 0) AS pending,
+       COALESCE(rejected, 0) AS rejected, CAST(COALESCE(bought, 0) AS DECIMAL(18, 2)) AS bought_value,
+       CAST(COALESCE(sold, 0) AS DECIMAL(18, 2)) AS sold_value
+FROM accounts a LEFT JOIN ag ON ag.user_id = a.user_id"""

@@ -46,3 +46,8 @@ def test_weeks_do_not_merge_across_months(spark):
                                      "close double, volume bigint")
     weeks = sorted(r.week_start for r in rs.resample_weekly(df).collect())
     assert weeks == [dt.date(2024, 1, 1), dt.date(2024, 1, 29)]
+
+
+def test_liquidity_profile_matches_sql(spark, odd_dir):
+    assert_same(plan.liquidity_profile(spark, odd_dir), duck(odd_dir), plan.LIQUIDITY_PROFILE_SQL,
+                ["symbol", "month_start"], tol=1e-12)

@@ -94,3 +94,9 @@ def test_forecast_rerun_keeps_newer(spark):
                                      "yhat double, written_at timestamp")
     out = fc.store_forecasts(df).collect()
     assert len(out) == 5 and all(r.run_id == 2 for r in out)
+
+
+@pytest.mark.parametrize("where", ["odd", "sf0.01"])
+def test_forecast_drift_matches_sql(spark, odd_dir, sf_mid, where):
+    d = odd_dir if where == "odd" else sf_mid
+    assert_same(plan.forecast_drift(spark, d), duck(d), plan.FORECAST_DRIFT_SQL, ["symbol", "month"], tol=1e-9)

@@ -118,3 +118,8 @@ def test_quantity_and_cash_conserved(spark, sf_mid):
     bought = admitted.filter("status = 'filled' AND side = 'buy'").agg(F.sum("quantity")).first()[0]
     assert pieces.agg(F.sum("quantity")).first()[0] == bought
     assert plan.cash_balance(spark, sf_mid).filter("cash_after < 0").count() == 0
+
+
+def test_account_activity_matches_sql(spark, odd_dir):
+    assert_same(plan.account_activity(spark, odd_dir), duck(odd_dir), plan.ACCOUNT_ACTIVITY_SQL, ["user_id"],
+                tol=1e-12)
