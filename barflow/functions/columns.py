@@ -99,45 +99,3 @@ def ewma_block(spans: list[float], tol: float = 1e-17) -> int:
         raise ValueError("spans too far apart for one block; call add_ewmas per span")
     return max(need, 1)
 
-
-def add_full_flags(df, pairs, w: WindowSpec):
-    """Add ``_full_{x}_{n}``: whether the ``n``-row window ending at each row
-    holds ``n`` rows with ``x`` non-null.
-
-    A running count of non-null values minus the same count ``n`` rows back
-    gives the window's count in constant time per row, instead of re-counting
-    each frame.
-    """
-    names = sorted({x for x, _ in pairs})
-    df = df.withColumns({f"_rc_{x}": F.sum(F.col(x).isNotNull().cast("int")).over(running(w)) for x in names})
-    df = df.withColumns({
-        f"_full_{x}_{n}": (F.col(f"_rc_{x}") - F.coalesce(F.lag(f"_rc_{x}", n).over(w), F.lit(0))) == n
-        for x, n in pairs})
-    return df.drop(*[f"_rc_{x}" for x in names])
-
-
-def add_rolling_extremes(df, x: str, n: int, w: WindowSpec, out_max: str, out_min: str):
-    """Add the maximum and minimum of ``x`` over the ``n``-row window ending at
-    each row (nulls ignored).
-
-    Doubling: the extreme over ``2k`` rows is the extreme of the last ``k``
-    rows and of the ``k`` rows before them, so ``log2(n)`` constant-time lag
-    steps replace an ``n``-row frame per row.
-    """
-    df = df.withColumns({"_mx1": F.col(x), "_mn1": F.col(x)})
-    k = 1
-    while 2 * k <= n:
-        df = df.withColumns({
-            f"_mx{2 * k}": F.greatest(F.col(f"_mx{k}"), F.lag(f"_mx{k}", k).over(w)),
-            f"_mn{2 * k}": F.least(F.col(f"_mn{k}"), F.lag(f"_mn{k}", k).over(w)),
-        })
-        k *= 2
-    if k < n:
-        df = df.withColumns({
-            out_max: F.greatest(F.col(f"_mx{k}"), F.lag(f"_mx{k}", n - k).over(w)),
-            out_min: F.least(F.col(f"_mn{k}"), F.lag(f"_mn{k}", n - k).over(w)),
-        })
-    else:
-        df = df.withColumns({out_max: F.col(f"_mx{k}"), out_min: F.col(f"_mn{k}")})
-    drop = [c for c in df.columns if (c.startswith("_mx") or c.startswith("_mn")) and c[3:].isdigit()]
-    return df.drop(*drop)
