@@ -2,9 +2,9 @@
 exits and holding paths.
 
 Bar lookups are equi-joins on ``(symbol, date)`` or as-of lookups (see
-:mod:`barflow.functions.asof`); holding periods join bars through month
-buckets, so a long period touches only the bars inside it and the join key
-spreads one busy symbol over many tasks.
+:mod:`barflow.functions.asof`); holding periods meet bars through
+``(symbol, month)`` keys, so a long period never pairs with bars outside it
+and the join key spreads one busy symbol over many tasks.
 """
 
 from __future__ import annotations
@@ -78,25 +78,6 @@ def limit_fill_check(priced: DataFrame, bars: DataFrame) -> DataFrame:
     return j.select("order_id", "bar_date", F.when(~has_price, F.lit(True)).otherwise(inside).alias("fills"))
 
 
-def holding_periods(buys: DataFrame, bars: DataFrame) -> DataFrame:
-    """Join each order's holding period to its bars.
-
-    ``buys`` carries ``order_id, symbol, effective_date, close_date``; the
-    period runs from ``effective_date`` to ``close_date`` (or the symbol's
-    last bar).  Each order is expanded to the months its period touches and
-    joined to bars on ``(symbol, month)``, then trimmed to the period.
-    """
-    last = bars.groupBy("symbol").agg(F.max("date").alias("_last_bar"))
-    b = buys.join(last, "symbol", "left")
-    end = F.coalesce(F.col("close_date"), F.col("_last_bar"))
-    b = b.withColumn("_end", end).filter(F.col("_end") >= F.col("effective_date"))
-    months = F.sequence(F.trunc("effective_date", "month"), F.trunc("_end", "month"), F.expr("INTERVAL 1 MONTH"))
-    b = b.withColumn("_month", F.explode(months))
-    bb = bars.withColumn("_month", F.trunc("date", "month"))
-    j = b.join(bb, ["symbol", "_month"])
-    return j.filter((F.col("date") >= F.col("effective_date")) & (F.col("date") <= F.col("_end")))
-
-
 def bracket_exit(priced_buys: DataFrame, bars: DataFrame) -> DataFrame:
     """Exit of each buy: the first bar in its period whose low reaches the
     stop or whose high reaches the take-profit level (stop first when both),
@@ -158,10 +139,28 @@ def bracket_exit(priced_buys: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def holding_path(priced_buys: DataFrame, bars: DataFrame) -> DataFrame:
-    """Dates and closes of each buy's whole holding period, in date order."""
+    """Dates and closes of each buy's whole holding period, in date order.
+
+    Bars are first packed into one sorted array per symbol and month; an
+    order then meets one row per month of its period instead of one per bar,
+    trims its first and last months to the period, and concatenates the
+    months in order, so no per-order sort of all its bars is needed.
+    """
     orders = priced_buys.select("order_id", "symbol", "effective_date", "close_date")
-    pairs = holding_periods(orders, bars.select("symbol", "date", "close"))
-    paths = pairs.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("path"))
-    out = orders.select("order_id").join(paths, "order_id", "left")
-    path = F.coalesce(F.col("path"), F.array().cast("array<struct<date:date,close:double>>"))
+    b = bars.select("symbol", "date", "close")
+    last_bar = b.groupBy("symbol").agg(F.max("date").alias("_last_bar"))
+    o = (orders.join(last_bar, "symbol", "left")
+         .withColumn("_end", F.coalesce(F.col("close_date"), F.col("_last_bar")))
+         .filter(F.col("_end") >= F.col("effective_date")))
+    packed = (b.withColumn("_month", F.trunc("date", "month")).groupBy("symbol", "_month")
+              .agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("_days")))
+    span = F.sequence(F.trunc("effective_date", "month"), F.trunc("_end", "month"), F.expr("INTERVAL 1 MONTH"))
+    om = o.withColumn("_month", F.explode(span)).join(packed, ["symbol", "_month"])
+    full = (F.col("_month") >= F.col("effective_date")) & (F.last_day("_month") <= F.col("_end"))
+    inside = F.filter("_days", lambda d: (d["date"] >= F.col("effective_date")) & (d["date"] <= F.col("_end")))
+    om = om.withColumn("_days", F.when(full, F.col("_days")).otherwise(inside))
+    months = om.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("_month", "_days"))).alias("_ms"))
+    out = orders.select("order_id").join(months, "order_id", "left")
+    flat = F.flatten(F.transform("_ms", lambda m: m["_days"]))
+    path = F.coalesce(flat, F.array().cast("array<struct<date:date,close:double>>"))
     return out.select("order_id", path.alias("path"), F.size(path).cast("int").alias("n_bars"))

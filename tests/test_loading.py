@@ -44,6 +44,7 @@ def _raw(spark, rows):
 
 
 def test_parsing_rules(spark):
+    # made-up feed rows with deliberately unreadable fields, for the test
     rows = [
         (" SH.000001 ", "2025-01-02", " 1.50 ", "2", "1", "1.2500000", "1,000"),
         ("sh.000001", "2025/01/03", "nan", "--", "N/A", "3", " 200 "),
@@ -64,6 +65,7 @@ def test_parsing_rules(spark):
 
 
 def test_duplicate_load_keeps_first(spark):
+    # made-up feed rows for the test: one date sent twice with different closes
     rows = [("a", "2025-01-02", "1", "1", "1", "10", "1"), ("a", "2025-01-02", "1", "1", "1", "11", "1")]
     raw = _raw(spark, rows)
     assert [r.close for r in feed.load_bar_feed(raw).collect()] == [10.0]
