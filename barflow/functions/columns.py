@@ -99,3 +99,17 @@ def ewma_block(spans: list[float], tol: float = 1e-17) -> int:
         raise ValueError("spans too far apart for one block; call add_ewmas per span")
     return max(need, 1)
 
+
+
+def spread(df, *keys: str):
+    """Hash-partition ``df`` by ``keys`` into the session's shuffle partition
+    count.
+
+    Used before CPU-heavy per-key work (window pipelines, grouped model
+    fitting): adaptive execution sizes partitions by shuffled bytes and would
+    otherwise merge a small but compute-heavy input into a few tasks.  An
+    explicit partition count is kept as is, and the downstream windows and
+    grouped functions reuse this partitioning without another exchange.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barflow.functions.columns import spread
 from barflow.models import nets
 from barflow.models.local_features import predict_features
 from barflow.operators import datasets as ds
@@ -115,7 +116,7 @@ def train_forecasters(features: DataFrame, cfg: nets.NetConfig, preset: str = "d
             "feat_min": lo.tolist(), "feat_max": hi.tolist(),
         }])
 
-    return rows.groupBy("symbol").applyInPandas(fit_group, MODEL_SCHEMA)
+    return spread(rows, "symbol").groupBy("symbol").applyInPandas(fit_group, MODEL_SCHEMA)
 
 
 def training_history(models: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ def score_sequences(features: DataFrame, models: DataFrame) -> DataFrame:
         return pd.DataFrame({"symbol": rows["symbol"].iloc[ds.SEQ_LEN:].to_numpy(),
                              "date": rows["date"].iloc[ds.SEQ_LEN:].to_numpy(), "y": y, "yhat": yhat})
 
-    return features.groupBy("symbol").cogroup(models.groupBy("symbol")).applyInPandas(score, SCORE_SCHEMA)
+    return (spread(features, "symbol").groupBy("symbol")
+            .cogroup(spread(models, "symbol").groupBy("symbol")).applyInPandas(score, SCORE_SCHEMA))
 
 
 FORECAST_SCHEMA = T.StructType([
@@ -223,5 +225,5 @@ def forecast(bars: DataFrame, models: DataFrame, mode: str = "recursive", horizo
 
     newest = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     tail = bars.select(*cols).withColumn("_rk", F.row_number().over(newest)).filter(F.col("_rk") <= buffer)
-    return tail.drop("_rk").groupBy("symbol").cogroup(models.groupBy("symbol")).applyInPandas(
-        run, FORECAST_SCHEMA)
+    return (spread(tail.drop("_rk"), "symbol").groupBy("symbol")
+            .cogroup(spread(models, "symbol").groupBy("symbol")).applyInPandas(run, FORECAST_SCHEMA))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import (
-    fill_forward_backward, rolling, rolling_adaptive, safe_div, series_window,
+    fill_forward_backward, rolling, rolling_adaptive, safe_div, series_window, spread,
     trailing, whole_series,
 )
 from barflow.functions.ewm import add_ewmas
@@ -174,12 +174,14 @@ def range_whole_series(df: DataFrame, key="symbol", price="close") -> DataFrame:
     return df.withColumn("price_position", _position(price, "low_52", "high_52"))
 
 
-def adaptive_windows(df: DataFrame, key="symbol", order="date", price="close") -> DataFrame:
+def adaptive_windows(df: DataFrame, key="symbol", order="date", price="close", internal: bool = False) -> DataFrame:
     """Prediction-mode windows: each length ``n`` becomes ``min(n, series length)``.
 
     Adds ma5..ma60, volatility_5/20, bb_middle, rsi (zero seeding) and
     volume_ma; rules are otherwise those of the full-window columns.
     """
+    if not internal:
+        df = spread(df, key)
     w = series_window(key, order)
     size = F.count(F.lit(1)).over(whole_series(key))
     df = df.withColumns({"_aw_size": size, "_aw_pos": F.row_number().over(w) - 1})
@@ -210,7 +212,7 @@ def fill_gaps(df: DataFrame, columns, key="symbol", order="date") -> DataFrame:
 def indicator_set(df: DataFrame, key="symbol", order="date") -> DataFrame:
     """Dashboard bundle: ma7, ma30, ma60, rsi (null seeding), Bollinger mid,
     upper and lower, macd and macd_signal, then every column gap-filled."""
-    df = moving_average(df, DASHBOARD_MA, key, order)
+    df = moving_average(spread(df, key), DASHBOARD_MA, key, order)
     df = rsi(df, key=key, order=order, out_zero=None, out_null="rsi")
     df = bollinger_bands(df, key=key, order=order, names=("mid", "upper", "lower"))
     df = macd(df, key=key, order=order)
@@ -224,7 +226,7 @@ def _derived_features(df: DataFrame, key: str, order: str, mode: str) -> DataFra
     df = simple_returns(df, key, order)
     df = log_returns(df, key, order)
     if mode == "predict":
-        df = adaptive_windows(df, key, order)
+        df = adaptive_windows(df, key, order, internal=True)
         df = df.withColumns({f"ma_ratio_{n}": safe_div("close", f"ma{n}") for n in FEATURE_MA})
         w = series_window(key, order)
         size = F.count(F.lit(1)).over(whole_series(key))
@@ -267,6 +269,7 @@ def feature_set(df: DataFrame, mode: str = "train", key="symbol", order="date")
     if mode not in ("train", "predict", "strict"):
         raise ValueError(f"unknown feature mode {mode!r}")
     base = df.select(key, order, *[F.col(c).cast("double").alias(c) for c in ["open", "high", "low", "close", "volume"]])
+    base = spread(base, key)
     out = _derived_features(base, key, order, mode).select(key, order, *FEATURES)
     if mode == "strict":
         return out.na.drop(subset=FEATURES)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barflow.functions.columns import spread
 from barflow.operators.orders import price_orders, validate_orders
 
 FIFO = "fifo"
@@ -149,8 +150,7 @@ def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = F
              .when(F.col("fill_price").isNull(), "no_bar"))
     v = v.withColumn("_early", early)
     runnable = v.filter(F.col("_early").isNull()).withColumn("_fill_cents", _cents("fill_price"))
-    folded_in = (runnable.select(*_FOLD_IN)
-                 .repartition("user_id")
+    folded_in = (spread(runnable.select(*_FOLD_IN), "user_id")
                  .sortWithinPartitions("user_id", "effective_date", "order_id"))
     folded = folded_in.mapInPandas(_admission_fold(rule), _FOLD_OUT)
     decided = folded.select(

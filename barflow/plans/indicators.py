@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import indicators as ind
+from barflow.functions.columns import spread
 from barflow.sources.tables import scan_bars
 
 KEY = ["symbol", "date"]
@@ -21,74 +22,78 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_bars(spark, data_dir)
 
 
+def _spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(scan_bars(spark, data_dir), "symbol")
+
+
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily simple return of each bar."""
-    return ind.simple_returns(_bars(spark, data_dir)).select(*KEY, "returns")
+    return ind.simple_returns(_spread_bars(spark, data_dir)).select(*KEY, "returns")
 
 
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily log return of each bar."""
-    return ind.log_returns(_bars(spark, data_dir)).select(*KEY, "log_returns")
+    return ind.log_returns(_spread_bars(spark, data_dir)).select(*KEY, "log_returns")
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages of close over 5, 7, 10, 20, 30 and 60 bars."""
-    return ind.moving_average(_bars(spark, data_dir)).select(*KEY, *[f"ma{n}" for n in ind.ALL_MA])
+    return ind.moving_average(_spread_bars(spark, data_dir)).select(*KEY, *[f"ma{n}" for n in ind.ALL_MA])
 
 
 def ma_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close over its 5 to 60-bar moving averages."""
-    return ind.ma_ratio(_bars(spark, data_dir)).select(*KEY, *[f"ma_ratio_{n}" for n in ind.FEATURE_MA])
+    return ind.ma_ratio(_spread_bars(spark, data_dir)).select(*KEY, *[f"ma_ratio_{n}" for n in ind.FEATURE_MA])
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample deviation of returns over 5 and 20 bars."""
-    return ind.rolling_volatility(_bars(spark, data_dir)).select(*KEY, "volatility_5", "volatility_20")
+    return ind.rolling_volatility(_spread_bars(spark, data_dir)).select(*KEY, "volatility_5", "volatility_20")
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price change over 5 and 10 bars."""
-    return ind.momentum(_bars(spark, data_dir)).select(*KEY, "momentum_5", "momentum_10")
+    return ind.momentum(_spread_bars(spark, data_dir)).select(*KEY, "momentum_5", "momentum_10")
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bar Bollinger bands."""
-    return ind.bollinger_bands(_bars(spark, data_dir)).select(*KEY, "bb_middle", "bb_upper", "bb_lower")
+    return ind.bollinger_bands(_spread_bars(spark, data_dir)).select(*KEY, "bb_middle", "bb_upper", "bb_lower")
 
 
 def bollinger_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close position inside the 20-bar band."""
-    return ind.bollinger_position(_bars(spark, data_dir)).select(*KEY, "bb_position")
+    return ind.bollinger_position(_spread_bars(spark, data_dir)).select(*KEY, "bb_position")
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-bar RSI in both seedings."""
-    return ind.rsi(_bars(spark, data_dir)).select(*KEY, "rsi_zero", "rsi_null")
+    return ind.rsi(_spread_bars(spark, data_dir)).select(*KEY, "rsi_zero", "rsi_null")
 
 
 def ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted exponentially weighted means of close, spans 12 and 26."""
-    return ind.ewma(_bars(spark, data_dir)).select(*KEY, "ema12", "ema26")
+    return ind.ewma(_spread_bars(spark, data_dir)).select(*KEY, "ema12", "ema26")
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD line and its 9-span signal."""
-    return ind.macd(_bars(spark, data_dir)).select(*KEY, "macd", "macd_signal")
+    return ind.macd(_spread_bars(spark, data_dir)).select(*KEY, "macd", "macd_signal")
 
 
 def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bar mean volume and volume relative to it."""
-    return ind.volume_ratio(_bars(spark, data_dir)).select(*KEY, "volume_ma", "volume_ratio")
+    return ind.volume_ratio(_spread_bars(spark, data_dir)).select(*KEY, "volume_ma", "volume_ratio")
 
 
 def range_52w(spark: SparkSession, data_dir: str) -> DataFrame:
     """252-bar close range and position."""
-    return ind.range_52w(_bars(spark, data_dir)).select(*KEY, "high_52", "low_52", "price_position")
+    return ind.range_52w(_spread_bars(spark, data_dir)).select(*KEY, "high_52", "low_52", "price_position")
 
 
 def range_whole_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-series close range and position."""
-    return ind.range_whole_series(_bars(spark, data_dir)).select(*KEY, "high_52", "low_52", "price_position")
+    return ind.range_whole_series(_spread_bars(spark, data_dir)).select(*KEY, "high_52", "low_52", "price_position")
 
 
 def adaptive_windows(spark: SparkSession, data_dir: str) -> DataFrame:
