@@ -133,10 +133,10 @@ def strategy_report(bars: DataFrame, forecasts: DataFrame, rows: DataFrame | Non
     trend = macd_trend(rows).select("symbol", "as_of", "trend")
     er = expected_return(rows, forecasts)
     pr = projected_rsi(rows, forecasts)
-    act = trade_action(pr, er)
     risk = risk_assessment(rows)
     ok = (zone.join(trend, ["symbol", "as_of"]).join(er, ["symbol", "as_of"]).join(pr, ["symbol", "as_of"])
-          .join(act, ["symbol", "as_of"]).join(risk, ["symbol", "as_of"]))
+          .join(risk, ["symbol", "as_of"]))
+    ok = ok.withColumn("action", action_label(F.col("projected_rsi"), F.col("expected_return")))
     syms = bars.select("symbol").distinct()
     out = syms.join(ok, "symbol", "left")
     good = F.col("as_of").isNotNull()
