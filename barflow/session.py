@@ -3,7 +3,6 @@ shared folder that jobs write their tables and stream checkpoints into."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,6 +20,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Lets Spark delete the shuffle files of an execution when it has ended.
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str = "local[*]", app_name: str = "barflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with barflow's defaults.
@@ -32,12 +35,12 @@ def build_session(master: str = "local[*]", app_name: str = "barflow",
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
+    if master.startswith("local") and SparkSession.getActiveSession() is None:
+        conf.setdefault("spark.checkpoint.dir", tempfile.mkdtemp(prefix="barflow-ckpt-"))
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None) and master.startswith("local"):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="barflow-ckpt-"))
     return spark
 
 
@@ -56,19 +59,16 @@ def shared_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running barflow jobs")
         path = tempfile.mkdtemp(prefix="barflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
+    """The path of a fresh folder for one run of ``job`` under the shared folder.
+    Whoever writes there first creates it."""
     base = shared_dir(spark)
-    path = f"{base.rstrip('/')}/barflow/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/barflow/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df, name: str):
@@ -81,5 +81,10 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name) + "/table"
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
     return spark.read.parquet(path)
