@@ -104,7 +104,9 @@ def repeated_windows(rows: DataFrame, parsed: DataFrame, windows: Windows, later
     """
     keys = parsed.groupBy("key").agg(F.count("*").alias("n"), F.min("content").alias("low"),
                                      F.max("content").alias("high"))
-    keys = keys.where("n > 1").select("key", (F.col("low") != F.col("high")).alias("mixed"))
+    # a join can split a hot key only if neither side is grouped in the same stage
+    keys = materialize(keys.where("n > 1").select("key", (F.col("low") != F.col("high")).alias("mixed")),
+                       "repeated-keys")
     hits = materialize(parsed.join(keys, "key").drop("key"), "repeated-phrases")
     place = F.struct("doc_id", "first", "row")
     entries = hits.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("lead"))

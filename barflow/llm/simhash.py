@@ -3,15 +3,16 @@
 A 64-bit fingerprint is cut into segments of 23, 23 and 18 bits.  Every 23-bit
 word lies within three bits of exactly one codeword of the binary Golay code,
 and within four bits of one or six; two words at most two bits apart always
-share one of those.  Of at most four differing bits no two segments can have
-three each, so linked fingerprints share the codewords of at least two
-segments.  Documents are joined on those pairs of codewords and the links
+share one of those.  When at most four bits differ, either one segment is equal
+and another differs in at most two bits, or every segment differs in one or two.
+So linked fingerprints share a whole segment and a codeword of another, or
+codewords of the first two.  They are joined on such pairs and the links
 verified by counting bits.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
-from barflow.llm.texts import map_texts, with_fields
+from barflow.llm.texts import map_texts
 from barflow.session import materialize
 
 SEED = 42
@@ -86,38 +87,41 @@ def _codeword_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def golay_keys(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(position in ``bits``, key) for every pair of codewords of two segments."""
+    """(position in ``bits``, key) for every pair that may be shared: a whole
+    segment and a codeword near another, or codewords near the first two."""
     low, high, table = _codeword_tables()
-    near = []
+    whole, near, used = [], [], []
     for start, width in SEGMENTS:
         word = (bits.view(np.uint64) >> np.uint64(start)).astype(np.int64) & ((1 << width) - 1)
-        rest = low[word & 4095] ^ high[word >> 12]
-        near.append((word[:, None] ^ table[rest]) >> 11)
+        codewords = (word[:, None] ^ table[low[word & 4095] ^ high[word >> 12]]) >> 11
+        whole.append(word[:, None])
+        near.append(codewords)
+        used.append((np.arange(6) == 0) | (codewords[:, :1] != codewords[:, 1:2]))
     rows, keys = [], []
-    for number, (i, j) in enumerate(combinations(range(len(SEGMENTS)), 2)):
-        pairs = (number << 24 | near[i][:, :, None] << 12 | near[j][:, None, :]).reshape(len(bits), -1)
-        several = [near[k][:, 0] != near[k][:, 1] for k in (i, j)]
-        used = (np.arange(6) == 0) | several[0][:, None]
-        used = (used[:, :, None] & ((np.arange(6) == 0) | several[1][:, None])[:, None, :]).reshape(len(bits), -1)
-        row, column = np.nonzero(used)
+
+    def add(kind: int, key: np.ndarray, valid: np.ndarray) -> None:
+        row, column = np.nonzero(valid)
         rows.append(row)
-        keys.append(pairs[row, column])
+        keys.append(kind << 40 | key[row, column])
+
+    for kind, (i, j) in enumerate(permutations(range(len(SEGMENTS)), 2)):
+        add(kind, whole[i] << 12 | near[j], used[j])
+    both = (near[0][:, :, None] << 12 | near[1][:, None, :]).reshape(len(bits), -1)
+    add(6, both, (used[0][:, :, None] & used[1][:, None, :]).reshape(len(bits), -1))
     return np.concatenate(rows), np.concatenate(keys)
 
 
 def _with_keys(nodes: DataFrame) -> DataFrame:
-    """``nodes`` (bits, and another long column) repeated for each of their keys."""
-    names = [*nodes.columns, "key"]
-
+    """Each value of the one column ``bits`` with each of its keys."""
     def run(batches):
         for batch in batches:
-            row, key = golay_keys(batch.column(0).to_numpy())
-            for i in range(0, len(row), 1 << 17):
-                at = pa.array(row[i:i + (1 << 17)])
-                columns = [c.take(at) for c in batch.columns] + [pa.array(key[i:i + (1 << 17)].astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+            bits = batch.column(0).to_numpy()
+            for i in range(0, len(bits), 4096):
+                row, key = golay_keys(bits[i:i + 4096])
+                yield pa.RecordBatch.from_arrays([pa.array(bits[i:i + 4096][row]), pa.array(key)],
+                                                 names=["bits", "key"])
 
-    return nodes.mapInArrow(run, with_fields(nodes.schema, "key int"))
+    return nodes.mapInArrow(run, "bits bigint, key bigint")
 
 
 def _near(a: str | Column, b: str | Column, distance: int) -> Column:
@@ -131,10 +135,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     lead to.
 
     Rows are reduced to distinct fingerprints first, so exact copies cost one
-    row.  Within each key all fingerprints are first tried against two of its
-    members, which joins up groups of many near copies; after that only
-    fingerprints of different components are compared with each other, so such
-    a group is never expanded into its pairs.
+    row.  All fingerprints with a key are compared with two of them, which
+    settles keys of up to three and joins up groups of many near copies; in
+    larger ones only fingerprints still apart are compared with each other, so
+    such a group is never expanded into its pairs.
 
     Texts without words, null ones among them, have fingerprint zero and are
     linked like any other.  Null doc_ids never name a component unless all its
@@ -143,25 +147,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     if distance > 4:
         raise ValueError("the keys find distances of up to 4 bits")
     marked = materialize(fingerprints(docs, shingle), "simhash-fingerprints")
-    nodes = marked.groupBy("bits").agg(F.count("*").alias("n"))
-    keyed = _with_keys(nodes)
-    pivots = keyed.groupBy("key").agg(
-        F.max(F.struct("n", "bits")).alias("common"), F.min(F.struct(F.xxhash64("bits", "key"), "bits")).alias("any"),
-        F.count("*").alias("members"))
-    pivots = pivots.where("members > 1").select("key", F.explode(F.array("common.bits", "any.bits")).alias("pivot"))
-    first = keyed.join(pivots, (keyed["key"] == pivots["key"]) & _near("bits", "pivot", distance))
-    labels = connected_components(first.select(F.col("bits").alias("a"), F.col("pivot").alias("b")))
-
-    known = marked.select("bits").distinct().join(labels.withColumnRenamed("node", "bits"), "bits", "left")
-    known = known.select("bits", F.coalesce("label", "bits").alias("label"))
-    left = _with_keys(known)
-    mixed = left.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                    F.max(F.struct(F.xxhash64("bits", "key"), "label")).alias("main"))
-    mixed = mixed.where("low != high").select("key", F.col("main.label").alias("main"))
-    left = left.join(mixed, "key")
-    minor = left.where("label != main").select("key", F.col("bits").alias("other"), F.col("label").alias("other_label"))
-    links = left.join(minor, (left["key"] == minor["key"]) & (left["label"] != minor["other_label"])
-                      & _near("bits", "other", distance))
+    nodes = marked.select("bits").distinct()
+    keyed = materialize(_with_keys(nodes), "simhash-keys")
+    # an order of its own in each key, so that the two members differ from key to key
+    salted = F.col("bits").bitwiseXOR(F.xxhash64("key"))
+    ends = keyed.groupBy("key").agg(F.min(salted).alias("low"), F.max(salted).alias("high"),
+                                    F.count("*").alias("members")).where("members > 1")
+    unsalted = [F.col(c).bitwiseXOR(F.xxhash64("key")).alias(c) for c in ("low", "high")]
+    ends = materialize(ends.select("key", *unsalted, "members"), "simhash-shared-keys")
+    crowd = materialize(keyed.join(ends, "key"), "simhash-candidates")
+    pairs = crowd.select("bits", F.explode(F.array("low", "high")).alias("other")).where(_near("bits", "other", distance))
+    labels = connected_components(pairs.select(F.col("bits").alias("a"), F.col("other").alias("b")))
+
+    known = nodes.join(labels.withColumnRenamed("node", "bits"), "bits", "left")
+    known = materialize(known.select("bits", F.coalesce("label", "bits").alias("label")), "simhash-labels")
+    rest = crowd.where("members > 3").select("key", "bits", "low").join(known, "bits")
+    rest = rest.join(known.select(F.col("bits").alias("low"), F.col("label").alias("main")), "low")
+    minor = rest.where("label != main").select("key", F.col("bits").alias("other"), F.col("label").alias("other_label"))
+    links = rest.join(minor, "key").where((F.col("label") != F.col("other_label")) & _near("bits", "other", distance))
     merged = connected_components(links.select(F.col("label").alias("a"), F.col("other_label").alias("b")))
     merged = merged.select(F.col("node").alias("label"), F.col("label").alias("root"))
     roots = known.join(merged, "label", "left").select("bits", F.coalesce("root", "label").alias("root"))
