@@ -155,7 +155,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
                                     F.count("*").alias("members")).where("members > 1")
     unsalted = [F.col(c).bitwiseXOR(F.xxhash64("key")).alias(c) for c in ("low", "high")]
     ends = materialize(ends.select("key", *unsalted, "members"), "simhash-shared-keys")
-    crowd = materialize(keyed.join(ends, "key"), "simhash-candidates")
+    # fingerprints that only chance brings together leave the join at once
+    linked = _near("bits", "low", distance) | _near("bits", "high", distance) | (F.col("members") > 3)
+    crowd = keyed.join(ends, (keyed["key"] == ends["key"]) & linked).select(keyed["key"], "bits", "low", "high", "members")
+    crowd = materialize(crowd, "simhash-candidates")
     pairs = crowd.select("bits", F.explode(F.array("low", "high")).alias("other")).where(_near("bits", "other", distance))
     labels = connected_components(pairs.select(F.col("bits").alias("a"), F.col("other").alias("b")))
 
