@@ -34,7 +34,8 @@ def add_ewmas(df: DataFrame, specs: list[tuple[str, float, str]], key: str = "sy
     """Add one adjusted exponentially weighted mean column per
     ``(source column, span, output column)``.
 
-    Each output is null until the series' first non-null source value.
+    Each output is null until the series' first non-null source value; on a
+    row without a value it stays what it was, however long the gap.
     """
     block = ewma_block([span for _, span, _ in specs])
     w = Window.partitionBy(key).orderBy(order)
@@ -65,11 +66,12 @@ def add_ewmas(df: DataFrame, specs: list[tuple[str, float, str]], key: str = "sy
     df = df.withColumns(carry)
 
     result = {}
-    for _, span, out in specs:
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for src, span, out in specs:
         r = 1.0 - 2.0 / (span + 1.0)
         lag_weight = F.pow(F.lit(r), i + 1.0)
         num = F.col(f"{tmp}{out}_p") + F.coalesce(F.col(f"{tmp}{out}_p_carry"), F.lit(0.0)) * lag_weight
         den = F.col(f"{tmp}{out}_c") + F.coalesce(F.col(f"{tmp}{out}_c_carry"), F.lit(0.0)) * lag_weight
-        result[out] = F.when(den > 0, num / den)
+        result[out] = F.last(F.when(F.col(src).isNotNull(), num / den), ignorenulls=True).over(so_far)
     df = df.withColumns(result)
     return df.drop(*[c for c in df.columns if c.startswith(tmp)])

@@ -68,13 +68,15 @@ def price_orders(valid: DataFrame, bars: DataFrame) -> DataFrame:
 
 def limit_fill_check(priced: DataFrame, bars: DataFrame) -> DataFrame:
     """Whether each order's price lies in the first bar on or after its
-    effective date; orders without a positive price always fill."""
+    effective date; orders without a positive price always fill.  Null where
+    there is no such bar or its low or high is missing."""
     bar = bars.select("symbol", "date", "low", "high")
     j = asof_lookup(priced.select("order_id", "symbol", "effective_date", "price"), bar, ["symbol"],
                     "effective_date", "date", ["low", "high"], "forward", prefix="bar_")
     has_price = F.col("price").isNotNull() & (F.col("price") > 0)
     p = F.col("price").cast("double")
-    inside = F.when(F.col("bar_date").isNotNull(), (F.col("bar_low") <= p) & (p <= F.col("bar_high")))
+    known = F.col("bar_low").isNotNull() & F.col("bar_high").isNotNull()
+    inside = F.when(known, (F.col("bar_low") <= p) & (p <= F.col("bar_high")))
     return j.select("order_id", "bar_date", F.when(~has_price, F.lit(True)).otherwise(inside).alias("fills"))
 
 

@@ -129,11 +129,12 @@ def forecast_drift(spark, data_dir):
     return ev.forecast_drift(_fc(spark, data_dir), scan_bars(spark, data_dir))
 
 
-def _rows(spark, data_dir, reuse: bool = False):
-    """Analysis rows; with ``reuse`` they are written once to the shared
-    folder, for jobs that read them along several paths."""
+def _rows(spark, data_dir, reuse: tuple[str, ...] = ()):
+    """Analysis rows; with ``reuse`` those columns of them are written once to the
+    shared folder, for jobs that read them along several paths.  Spark then
+    computes no other feature."""
     rows = sig.analysis_rows(scan_bars(spark, data_dir), _fc(spark, data_dir))
-    return materialize(rows, "analysis_rows") if reuse else rows
+    return materialize(rows.select("symbol", "as_of", "date", *reuse), "analysis_rows") if reuse else rows
 
 
 def rsi_signal(spark, data_dir):
@@ -153,12 +154,12 @@ def expected_return(spark, data_dir):
 
 def projected_rsi(spark, data_dir):
     """RSI over the last 20 closes followed by the latest forecasts."""
-    return sig.projected_rsi(_rows(spark, data_dir, reuse=True), _fc(spark, data_dir))
+    return sig.projected_rsi(_rows(spark, data_dir, reuse=("close",)), _fc(spark, data_dir))
 
 
 def trade_action(spark, data_dir):
     """Buy, sell or hold per symbol."""
-    rows, f = _rows(spark, data_dir, reuse=True), _fc(spark, data_dir)
+    rows, f = _rows(spark, data_dir, reuse=("close",)), _fc(spark, data_dir)
     return sig.trade_action(sig.projected_rsi(rows, f), sig.expected_return(rows, f))
 
 
@@ -169,7 +170,9 @@ def risk_assessment(spark, data_dir):
 
 def strategy_report(spark, data_dir):
     """The full strategy row per symbol."""
-    return sig.strategy_report(scan_bars(spark, data_dir), _fc(spark, data_dir), _rows(spark, data_dir, reuse=True))
+    return sig.strategy_report(
+        scan_bars(spark, data_dir), _fc(spark, data_dir),
+        _rows(spark, data_dir, reuse=("close", "rsi", "macd", "macd_signal")))
 
 
 # --- SQL statements of the same results -------------------------------------

@@ -191,7 +191,7 @@ nb AS (
   FROM priced p)
 SELECT nb.order_id, nb.bar_date,
        CASE WHEN nb.price IS NULL OR nb.price <= 0 THEN TRUE
-            WHEN nb.bar_date IS NOT NULL THEN b.low <= CAST(nb.price AS DOUBLE) AND CAST(nb.price AS DOUBLE) <= b.high
+            WHEN b.low IS NOT NULL AND b.high IS NOT NULL THEN b.low <= CAST(nb.price AS DOUBLE) AND CAST(nb.price AS DOUBLE) <= b.high
        END AS fills
 FROM nb LEFT JOIN bars b ON b.symbol = nb.symbol AND b.date = nb.bar_date"""
 

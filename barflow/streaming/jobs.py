@@ -211,9 +211,12 @@ def start_portfolio_value(stream: DataFrame, accounts: DataFrame, bars: DataFram
         seen = read_committed(spark, f"{root}/orders", batch.schema).select("order_id")
         fresh = batch.dropDuplicates(["order_id"]).join(seen, "order_id", "left_anti")
         commit_batch(fresh, f"{root}/orders", batch_id)
-        log = read_committed(spark, f"{root}/orders", batch.schema).drop("_batch")
+        stored = read_committed(spark, f"{root}/orders", batch.schema)
+        # from the store, because a batch that is replayed after this commit finds none of its orders fresh
+        users = stored.where(F.col("_batch") == batch_id).select("user_id").distinct()
+        log = stored.drop("_batch")
         first = not read_committed(spark, f"{root}/statement", _STATEMENT).take(1)
-        touched = accounts if first else accounts.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+        touched = accounts if first else accounts.join(users, "user_id", "left_semi")
         mine = log.join(touched.select("user_id"), "user_id", "left_semi")
         admitted = lg.admit(mine, touched, bars)
         statement = lg.settle(admitted, lg.fifo_match(admitted), touched, bars)

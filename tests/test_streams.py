@@ -11,6 +11,7 @@ import pytest
 
 from barflow.plans import bars as bars_plan
 from barflow.plans import forecasting, ledger, loading, streams
+from barflow.streaming import jobs
 from tests.conftest import assert_same, duck
 
 
@@ -85,3 +86,23 @@ def test_portfolio_stream(spark, sf_small):
         os.link(f, os.path.join(folder, os.path.basename(f)))
     got = streams.stream_portfolio_value(spark, sf_small, root=root, orders_dir=folder)
     _same_as(spark, got, sf_small, ledger.SETTLE_ORDER_LOG_SQL, ["user_id"])
+
+
+def test_portfolio_stream_survives_a_crash_between_its_commits(spark, sf_small, monkeypatch):
+    folder, files = _split(sf_small, "trade_orders", 2)
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    os.link(files[0], os.path.join(folder, os.path.basename(files[0])))
+    streams.stream_portfolio_value(spark, sf_small, root=root, orders_dir=folder)
+    os.link(files[1], os.path.join(folder, os.path.basename(files[1])))
+    commit = jobs.commit_batch
+
+    def stop_before_statement(df, table, batch_id):
+        if table.endswith("/statement"):
+            raise RuntimeError("stopped")
+        return commit(df, table, batch_id)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(jobs, "commit_batch", stop_before_statement)
+        streams.stream_portfolio_value(spark, sf_small, root=root, orders_dir=folder)
+    got = streams.stream_portfolio_value(spark, sf_small, root=root, orders_dir=folder)
+    _same_as(spark, got, sf_small, ledger.SETTLE_ORDER_LOG_SQL, ["user_id"])
