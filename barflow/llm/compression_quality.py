@@ -73,8 +73,18 @@ def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, fl
     return float(weights[0] / scale), float(weights[1])
 
 
-def fit_compression_model(labelled: DataFrame, max_texts: int = 4000, max_chars: int = 20_000,
-                          dictionary_bytes: int = 1 << 16) -> CompressionModel | None:
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_texts: int = 2000) -> DataFrame:
+    """text and quality of at most ``max_texts`` documents of each label, chosen by
+    a hash of doc_id.  The choice is made among the labels, so that only its ids,
+    at most twice ``max_texts``, are sent to the documents."""
+    chosen = [labels.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+              for label in (0, 1)]
+    ids = chosen[0].unionByName(chosen[1]).select("doc_id", "quality")
+    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "quality")
+
+
+def fit_compression_model(labelled: DataFrame, max_texts: int = 2000, max_chars: int = 20_000,
+                          dictionary_bytes: int = 1 << 18) -> CompressionModel | None:
     """Fit on rows with text and quality (1 good, 0 bad; others are ignored).
 
     The driver gets at most ``max_texts`` texts of each label, chosen by a hash

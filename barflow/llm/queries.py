@@ -43,8 +43,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     fifth of the documents marked as held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    training = docs.where(~held_out).join(labels, "doc_id").select("text", "quality")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out)
+    training = compression_quality.labelled_texts(docs, labels)
     scored = compression_quality.score_quality(docs, compression_quality.fit_compression_model(training))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
