@@ -36,6 +36,23 @@ def training_features(bars: DataFrame, start: str = TRAIN_START) -> DataFrame:
     return ind.feature_set(date_range(bars, start, None, start_inclusive=False), "train")
 
 
+def leak_free_features(bars: DataFrame, start: str = TRAIN_START, seq_len: int = SEQ_LEN,
+                       fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """Features for honest tests: gaps take the latest earlier value only, and
+    rows before a column's first value are dropped.
+
+    Each row after a symbol's first ``seq_len`` is a sample; ``split`` is
+    ``train`` up to the last of the first ``fraction`` of them (the leading rows
+    included), ``test`` after it.  Symbols without a train sample are absent.
+    """
+    rows = ind.feature_set(date_range(bars, start, None, start_inclusive=False), "train", fill="forward")
+    n = F.count("*").over(Window.partitionBy("symbol")) - seq_len
+    rows = rows.na.drop(subset=FEATURES).withColumns({
+        "_row": F.row_number().over(series_window("symbol", "date")), "_train": F.floor(n * fraction)})
+    split = F.when(F.col("_row") <= F.col("_train") + seq_len, "train").otherwise("test")
+    return rows.filter("_train > 0").withColumn("split", split).drop("_row", "_train")
+
+
 def fit_wide(features: DataFrame, columns=FEATURES) -> DataFrame:
     """Per-symbol minimum and maximum of every feature, one row per symbol
     (``{feature}_min``, ``{feature}_max``)."""
@@ -62,11 +79,12 @@ def _scale(x: Column, lo: Column, hi: Column) -> Column:
     return (x - lo) / F.when(rng == 0, F.lit(1.0)).otherwise(rng)
 
 
-def scale_wide(features: DataFrame, stats_wide: DataFrame, columns=FEATURES) -> DataFrame:
+def scale_wide(features: DataFrame, stats_wide: DataFrame, columns=FEATURES, keep: tuple = ()) -> DataFrame:
     """Scale each feature with its symbol's stored range, unclipped; a zero
-    range divides by 1.  The statistics hold one row per symbol."""
+    range divides by 1.  The statistics hold one row per symbol.  Columns in
+    ``keep`` pass through."""
     j = features.join(stats_wide, "symbol")
-    return j.select("symbol", "date", *[_scale(F.col(c), F.col(f"{c}_min"), F.col(f"{c}_max")).alias(c)
+    return j.select("symbol", "date", *keep, *[_scale(F.col(c), F.col(f"{c}_min"), F.col(f"{c}_max")).alias(c)
                                         for c in columns])
 
 
@@ -87,14 +105,14 @@ def minmax_inverse(scaled: DataFrame, stats_wide: DataFrame, column: str = "clos
 
 
 def make_sequences(scaled_wide: DataFrame, seq_len: int = SEQ_LEN, columns=FEATURES,
-                   target: str = "close") -> DataFrame:
+                   target: str = "close", keep: tuple = ()) -> DataFrame:
     """Stride-one windows: for each row with ``seq_len`` earlier rows of its
     symbol, ``x`` holds those rows' features oldest first and ``y`` the row's
     scaled target."""
     w = series_window("symbol", "date")
     frame = w.rowsBetween(-seq_len, -1)
     x = F.collect_list(F.array(*[F.col(c) for c in columns])).over(frame)
-    return (scaled_wide.select("symbol", "date", x.alias("x"), F.col(target).alias("y"))
+    return (scaled_wide.select("symbol", "date", *keep, x.alias("x"), F.col(target).alias("y"))
             .filter(F.size("x") == seq_len))
 
 
@@ -173,7 +191,7 @@ def augment_series(bars: DataFrame, seed: int, k: int = 5) -> DataFrame:
     return original.select(*cols).unionByName(shifted.select(*cols))
 
 
-_MOMENTS = T.StructType([
+MOMENTS = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("n", T.LongType()),
     T.StructField("mean", T.ArrayType(T.DoubleType())), T.StructField("m2", T.ArrayType(T.DoubleType())),
     T.StructField("lo", T.ArrayType(T.DoubleType())), T.StructField("hi", T.ArrayType(T.DoubleType()))])
@@ -183,7 +201,7 @@ _CORR = T.StructType([
     T.StructField("feature_b", T.StringType()), T.StructField("corr", T.DoubleType())])
 
 
-def _partial_moments(columns):
+def partial_moments(columns):
     def run(batches):
         for pdf in batches:
             rows = []
@@ -193,27 +211,33 @@ def _partial_moments(columns):
                 d = x - mean
                 rows.append({"symbol": sym, "n": len(x), "mean": mean.tolist(), "m2": (d.T @ d).ravel().tolist(),
                              "lo": x.min(axis=0).tolist(), "hi": x.max(axis=0).tolist()})
-            yield pd.DataFrame(rows, columns=_MOMENTS.names)
+            yield pd.DataFrame(rows, columns=MOMENTS.names)
     return run
 
 
-def _merge_moments(columns):
+def merge_moments(parts: pd.DataFrame, k: int) -> tuple:
+    """Count, means, co-moments, minima and maxima of ``k`` columns over all parts."""
+    n = 0
+    mean = np.zeros(k)
+    m2 = np.zeros((k, k))
+    lo = np.full(k, np.inf)
+    hi = np.full(k, -np.inf)
+    for r in parts.itertuples(index=False):
+        nb, mb = int(r.n), np.asarray(r.mean)
+        delta = mb - mean
+        tot = n + nb
+        m2 = m2 + np.asarray(r.m2).reshape(k, k) + np.outer(delta, delta) * (n * nb / tot)
+        mean = mean + delta * (nb / tot)
+        n = tot
+        lo, hi = np.minimum(lo, np.asarray(r.lo)), np.maximum(hi, np.asarray(r.hi))
+    return n, mean, m2, lo, hi
+
+
+def _correlations(columns):
     k = len(columns)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = 0
-        mean = np.zeros(k)
-        m2 = np.zeros((k, k))
-        lo = np.full(k, np.inf)
-        hi = np.full(k, -np.inf)
-        for r in pdf.itertuples(index=False):
-            nb, mb = int(r.n), np.asarray(r.mean)
-            delta = mb - mean
-            tot = n + nb
-            m2 = m2 + np.asarray(r.m2).reshape(k, k) + np.outer(delta, delta) * (n * nb / tot)
-            mean = mean + delta * (nb / tot)
-            n = tot
-            lo, hi = np.minimum(lo, np.asarray(r.lo)), np.maximum(hi, np.asarray(r.hi))
+        n, _, m2, lo, hi = merge_moments(pdf, k)
         usable = (hi > lo) & (n >= 2)
         cov = m2 / max(n - 1, 1)
         sd = np.sqrt(np.maximum(np.diag(cov), 0.0))
@@ -242,5 +266,5 @@ def feature_correlation(features: DataFrame, columns=FEATURES) -> DataFrame:
     a feature with itself is exactly 1 otherwise.
     """
     cols = list(columns)
-    partial = features.select("symbol", *cols).mapInPandas(_partial_moments(cols), _MOMENTS)
-    return partial.groupBy("symbol").applyInPandas(_merge_moments(cols), _CORR)
+    partial = features.select("symbol", *cols).mapInPandas(partial_moments(cols), MOMENTS)
+    return partial.groupBy("symbol").applyInPandas(_correlations(cols), _CORR)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import (
-    fill_forward_backward, rolling, rolling_adaptive, safe_div, series_window, spread,
+    fill_forward_backward, rolling, rolling_adaptive, running, safe_div, series_window, spread,
     trailing, whole_series,
 )
 from barflow.functions.ewm import add_ewmas
@@ -254,7 +254,7 @@ def _derived_features(df: DataFrame, key: str, order: str, mode: str) -> DataFra
     return df
 
 
-def feature_set(df: DataFrame, mode: str = "train", key="symbol", order="date") -> DataFrame:
+def feature_set(df: DataFrame, mode: str = "train", key="symbol", order="date", fill: str = "both") -> DataFrame:
     """The 33 model features per bar, as doubles in :data:`FEATURES` order.
 
     ``mode``:
@@ -265,7 +265,12 @@ def feature_set(df: DataFrame, mode: str = "train", key="symbol", order="date")
       over the whole series, then gap-filled;
     * ``strict`` - full windows, no filling; rows with any missing feature
       are dropped.
+
+    ``fill`` says how the first two fill gaps: ``both`` as above, ``forward``
+    from earlier rows only, so that no row depends on later ones, or ``none``.
     """
+    if fill not in ("both", "forward", "none"):
+        raise ValueError(f"unknown fill {fill!r}")
     if mode not in ("train", "predict", "strict"):
         raise ValueError(f"unknown feature mode {mode!r}")
     base = df.select(key, order, *[F.col(c).cast("double").alias(c) for c in ["open", "high", "low", "close", "volume"]])
@@ -273,4 +278,9 @@ def feature_set(df: DataFrame, mode: str = "train", key="symbol", order="date")
     out = _derived_features(base, key, order, mode).select(key, order, *FEATURES)
     if mode == "strict":
         return out.na.drop(subset=FEATURES)
+    if fill == "none":
+        return out
+    if fill == "forward":
+        w = running(series_window(key, order))
+        return out.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in FEATURES})
     return fill_gaps(out, FEATURES, key, order)

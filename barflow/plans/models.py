@@ -1,9 +1,6 @@
-"""Model jobs: training, storing, scoring, five-step forecasts and the
-as-of analysis that ties them to the strategy report.
-
-Routine runs use :func:`barflow.models.jobs.small_config`; the full network
-size is a configuration away (``NetConfig()`` holds it).
-"""
+"""Forecasting jobs: fitting and storing per-symbol models, five-step
+forecasts, forecasts of held-out days, and the as-of analysis that feeds the
+strategy report."""
 
 from __future__ import annotations
 
@@ -12,13 +9,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.models import jobs
-from barflow.models import nets
+from barflow.functions.columns import series_window
+from barflow.models import linear
 from barflow.operators import datasets as ds
+from barflow.operators import evaluation as ev
 from barflow.operators import forecasts as fc
 from barflow.operators import signals as sig
 from barflow.operators.series import date_range
-from barflow.session import materialize, new_run_dir
+from barflow.session import materialize, table_dir
 from barflow.sources import store
 from barflow.sources.tables import scan_bars
 
@@ -26,92 +24,68 @@ from barflow.sources.tables import scan_bars
 AS_OF = "2025-06-30"
 
 
-def _train(spark, d, kind="attention", preset="default", bars=None):
-    """Training features and per-symbol models, each written once to the
-    shared folder: both feed several later steps, and training is the
-    expensive part of every model job."""
-    feats = ds.training_features(bars if bars is not None else scan_bars(spark, d))
-    feats = materialize(feats, "training_features")
-    cfg = jobs.small_config(kind, **nets.PRESETS[preset])
-    cfg.max_epochs, cfg.patience = 4, 4
-    return feats, materialize(jobs.train_forecasters(feats, cfg, preset), "models")
-
-
-def publish_models(models: DataFrame, root: str) -> str:
-    """Store a model table (weights and scalers) as a new version."""
-    return store.publish(models, root)
-
-
-def load_models(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_current(spark, root)
-
-
-def train_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train one network per symbol, store it, and report the stored models."""
-    _, models = _train(spark, data_dir)
-    root = new_run_dir(spark, "models")
-    publish_models(models, root)
-    return jobs.model_summary(load_models(spark, root))
+def fit_and_store(bars: DataFrame, root: str) -> DataFrame:
+    """Fit a model per symbol, publish weights and scalers under ``root`` and
+    return the stored table."""
+    features = materialize(ds.training_features(bars), "training_features")
+    return bars.sparkSession.read.parquet(store.publish(linear.fit(features), root))
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Models saved and loaded back; every symbol with whether it has one and
-    how many forecasts it gets."""
+    """Every symbol with whether a stored model exists, the samples it was
+    fitted on, and how many forecasts it gets: none without a model."""
     bars = scan_bars(spark, data_dir)
-    _, models = _train(spark, data_dir)
-    root = new_run_dir(spark, "model_store")
-    publish_models(models, root)
-    loaded = load_models(spark, root)
-    forecasts = jobs.forecast(bars, loaded).groupBy("symbol").agg(F.count(F.lit(1)).alias("n_forecasts"))
-    syms = bars.select("symbol").distinct()
-    out = syms.join(jobs.model_summary(loaded), "symbol", "left").join(forecasts, "symbol", "left")
-    return out.select("symbol", F.col("kind").isNotNull().alias("has_model"), "kind", "n_params",
-                      F.coalesce("n_forecasts", F.lit(0)).alias("n_forecasts"))
-
-
-def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attention-network predictions for every training window."""
-    feats, models = _train(spark, data_dir)
-    return jobs.score_sequences(feats, models)
-
-
-def score_sequences_plain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain univariate network predictions for every close-only window."""
-    feats, models = _train(spark, data_dir, kind="lstm")
-    return jobs.score_sequences(feats, models)
+    models = fit_and_store(bars, table_dir(spark, "models"))
+    forecasts = linear.forecast_rolled(bars, models).groupBy("symbol").agg(F.count("*").alias("n_forecasts"))
+    known = bars.select("symbol").distinct().join(models.select("symbol", "n_samples"), "symbol", "left")
+    return known.join(forecasts, "symbol", "left").select(
+        "symbol", F.col("n_samples").isNotNull().alias("has_model"), F.coalesce("n_samples", F.lit(0)).alias("n_samples"),
+        F.coalesce("n_forecasts", F.lit(0)).alias("n_forecasts"))
 
 
 def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-step recursive forecasts from each symbol's last bar."""
-    _, models = _train(spark, data_dir)
-    return jobs.forecast(scan_bars(spark, data_dir), models, "recursive")
+    """Five closes after each symbol's last bar, features computed anew for each."""
+    bars = scan_bars(spark, data_dir)
+    return linear.forecast_recursive(bars, fit_and_store(bars, table_dir(spark, "models")))
 
 
 def forecast_rolled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-step rolled-window forecasts from each symbol's last bar."""
-    _, models = _train(spark, data_dir, preset="diagnostic")
-    return jobs.forecast(scan_bars(spark, data_dir), models, "rolled")
+    """Five closes after each symbol's last bar, other features held."""
+    bars = scan_bars(spark, data_dir)
+    return linear.forecast_rolled(bars, fit_and_store(bars, table_dir(spark, "models")))
 
 
-def analyze(bars: DataFrame, models: DataFrame, as_of: str, run_id: int) -> tuple[DataFrame, DataFrame]:
-    """Forecast every symbol from its bars up to ``as_of`` and issue the
-    strategy report on those forecasts.  Returns (forecast runs, report)."""
-    cut = date_range(bars, None, as_of)
-    runs = jobs.forecast(cut, models, "recursive").select(
-        F.lit(run_id).cast("bigint").alias("run_id"), "symbol", "as_of", "step", "date", "yhat",
-        F.current_timestamp().alias("written_at"))
-    return runs, sig.strategy_report(cut, runs)
+def holdout(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Next-close forecasts of the test rows of ``rows`` (features with their
+    ``split``), each made from the row before."""
+    w = series_window("symbol", "date")
+    ahead = linear.predict(rows, models).select(
+        "symbol", "date", "split", "close", F.lag("close").over(w).alias("last_close"),
+        F.lag(F.get("yhat", F.lit(0))).over(w).alias("yhat"))
+    return ahead.filter("split = 'test'").drop("split")
+
+
+def holdout_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of each symbol's last fifth of days by a model that learned
+    from the earlier ones only, beside the actual and the preceding close.
+    Models and error measures per symbol are stored as well."""
+    rows = materialize(ds.leak_free_features(scan_bars(spark, data_dir)), "leak_free_features")
+    models = store.publish(linear.fit(rows.filter("split = 'train'")), table_dir(spark, "holdout_models"))
+    out = materialize(holdout(rows, spark.read.parquet(models)), "holdout_forecasts")
+    pairs = out.select("symbol", "date", F.col("close").alias("y"), "yhat")
+    store.publish(ev.evaluate_model(pairs), table_dir(spark, "holdout_errors"))
+    return out
 
 
 def analyze_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut, train, forecast, store the forecasts and report, as of a date."""
-    bars = scan_bars(spark, data_dir)
-    cut = date_range(bars, None, AS_OF)
-    _, models = _train(spark, data_dir, bars=cut)
-    root = new_run_dir(spark, "analyze_as_of")
+    """Strategy report as of a date: cut the bars there, fit, forecast five
+    days, store the forecasts and judge them."""
+    cut = date_range(scan_bars(spark, data_dir), None, AS_OF)
+    models = fit_and_store(cut, table_dir(spark, "models_as_of"))
     run_id = int(dt.datetime.now(dt.timezone.utc).timestamp())
-    runs, _ = analyze(bars, models, AS_OF, run_id)
-    runs_path = store.publish(runs, f"{root}/runs")
-    stored = spark.read.parquet(runs_path)
-    store.publish(fc.store_forecasts(stored), f"{root}/forecasts")
+    runs = linear.forecast_recursive(cut, models).select(
+        F.lit(run_id).cast("bigint").alias("run_id"), "symbol", "as_of", "step", "date", "yhat",
+        F.current_timestamp().alias("written_at"))
+    stored = spark.read.parquet(store.publish(runs, table_dir(spark, "forecast_runs_as_of")))
+    store.publish(fc.store_forecasts(stored), table_dir(spark, "forecasts_as_of"))
     return sig.strategy_report(cut, stored)

@@ -71,6 +71,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/barflow/{job}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The lasting folder of the published table ``name`` under the shared
+    folder: each run publishes a new version there, and readers take the last."""
+    return f"{shared_dir(spark).rstrip('/')}/barflow/tables/{name}"
+
+
 def materialize(df, name: str):
     """Write ``df`` once as Parquet under a fresh folder in the shared folder
     and return the table read back.

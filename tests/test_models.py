@@ -1,54 +1,79 @@
-"""Model jobs: the in-task feature routine equals the Spark features, and
-training, storing, scoring and forecasting run per symbol."""
+"""Forecasters: the fit against a direct solution, forecasts of held-out days,
+and no look-ahead in training samples."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.models import jobs
-from barflow.models.local_features import predict_features
+from barflow.models import linear
 from barflow.operators import datasets as ds
-from barflow.operators import indicators as ind
+from barflow.plans import models as plan
+from barflow.plans import training
+from barflow.sources import store
 from barflow.sources.tables import scan_bars
 
 
-def test_local_features_match_spark_predict_mode(spark, odd_dir):
-    bars = scan_bars(spark, odd_dir)
-    # a short symbol exercises the shortened windows
-    short = bars.filter(F.col("symbol") == "sz.000002").orderBy("date").limit(40)
-    for df in (bars, short):
-        want = ind.feature_set(df, "predict").toPandas().sort_values(["symbol", "date"])
-        raw = df.toPandas().sort_values(["symbol", "date"])
-        for sym, g in raw.groupby("symbol"):
-            got = predict_features(g).to_numpy()
-            exp = want[want.symbol == sym][ind.FEATURES].to_numpy()
-            assert got.shape == exp.shape
-            assert np.allclose(got, exp, rtol=1e-9, atol=1e-9, equal_nan=False), sym
+@pytest.fixture(scope="module")
+def features(spark, sf_small):
+    return ds.training_features(scan_bars(spark, sf_small)).cache()
 
 
-def test_business_days():
-    assert [jobs.business_day(dt.date(2024, 1, 5), h) for h in range(1, 6)] == \
-        [dt.date(2024, 1, d) for d in range(8, 13)]
-    assert jobs.business_day(dt.date(2024, 1, 7), 1) == dt.date(2024, 1, 8)
+def test_fit_equals_direct_ridge_solution(features):
+    models = {r.symbol: r for r in linear.fit(features, ridge=0.5).collect()}
+    frames = features.toPandas().sort_values("date").groupby("symbol")
+    assert set(models) == {s for s, g in frames if len(g) > ds.SEQ_LEN}
+    for symbol, model in models.items():
+        raw = frames.get_group(symbol)[ds.FEATURES].to_numpy()
+        width = raw.max(axis=0) - raw.min(axis=0)
+        x = (raw - raw.min(axis=0)) / np.where(width == 0, 1, width)
+        i = ds.FEATURES.index("close")
+        step = np.diff(x[:, i])[ds.SEQ_LEN - 1:]
+        x = x[ds.SEQ_LEN - 1:-1]
+        sd = x.std(axis=0)
+        z = (x - x.mean(axis=0)) / np.where(sd > 1e-12, sd, np.inf)
+        beta = np.linalg.solve(z.T @ z / len(z) + 0.5 * np.eye(z.shape[1]), z.T @ (step - step.mean()) / len(z))
+        got = model.intercept + x @ np.array(model.weights)
+        assert model.n_samples == len(z)
+        assert np.allclose(got, step.mean() + z @ beta, atol=1e-9)
 
 
-def test_train_score_forecast(spark, sf_small):
+def test_stored_models_give_forecasts_only_to_their_symbols(spark, sf_small, features, tmp_path):
+    fitted = linear.fit(features)
+    root = str(tmp_path / "models")
+    store.publish(fitted, root)
+    loaded = store.read_current(spark, root)
+    assert sorted(loaded.collect()) == sorted(fitted.collect())
+    one = loaded.orderBy("symbol").limit(1)
+    symbol = one.first().symbol
     bars = scan_bars(spark, sf_small)
-    feats = ds.training_features(bars)
-    cfg = jobs.small_config("attention", max_epochs=2, patience=2)
-    models = jobs.train_forecasters(feats, cfg).cache()
-    syms = [r.symbol for r in models.select("symbol").collect()]
-    assert syms
-    hist = jobs.training_history(models).collect()
-    assert {r.epoch for r in hist} <= {1, 2}
-    scores = jobs.score_sequences(feats, models)
-    assert scores.filter(F.col("yhat").isNull()).count() == 0
-    only_one = models.filter(F.col("symbol") == syms[0])
-    fc = jobs.forecast(bars, only_one, "recursive").collect()
-    assert {r.symbol for r in fc} == {syms[0]} and sorted(r.step for r in fc) == [1, 2, 3, 4, 5]
-    rolled = jobs.forecast(bars, only_one, "rolled").collect()
-    assert len(rolled) == 5 and all(np.isfinite(r.yhat) for r in rolled)
+    rolled = linear.forecast_rolled(bars, one).orderBy("step").collect()
+    recursive = linear.forecast_recursive(bars, one).orderBy("step").collect()
+    for rows in (rolled, recursive):
+        assert [(r.symbol, r.step) for r in rows] == [(symbol, s) for s in range(1, 6)]
+        assert all(np.isfinite(r.yhat) and r.date.weekday() < 5 for r in rows)
+    # the first step rests on the same features either way
+    assert rolled[0].yhat == pytest.approx(recursive[0].yhat)
+    assert [r.date for r in rolled] == [r.date for r in recursive]
+
+
+def test_holdout_forecasts_are_near_the_last_close(spark, sf_mid):
+    df = plan.holdout_forecasts(spark, sf_mid).toPandas()
+    assert df.notna().all().all() and np.isfinite(df.yhat).all()
+    good = [np.sqrt(((g.yhat - g.close) ** 2).mean()) <= 2 * np.sqrt(((g.last_close - g.close) ** 2).mean())
+            for _, g in df.groupby("symbol") if len(g) >= 100]
+    assert good and np.mean(good) >= 0.75
+
+
+def test_later_bars_change_no_training_sample(spark, odd_dir, tmp_path):
+    bars = scan_bars(spark, odd_dir)
+    rows = ds.leak_free_features(bars)
+    last = rows.filter("split = 'train'").groupBy("symbol").agg(F.max("date").alias("last"))
+    changed = bars.join(last, "symbol", "left").withColumn(
+        "close", F.when(F.col("date") > F.col("last"), F.col("close") * 3).otherwise(F.col("close"))).drop("last")
+    changed.write.parquet(str(tmp_path / "bars.parquet"))
+    before, after = (training.leak_free_training_set(spark, d).filter("split = 'train'").orderBy("symbol", "date").collect()
+                     for d in (odd_dir, str(tmp_path)))
+    assert before and before == after
+    assert {len(r.x) for r in before} == {ds.SEQ_LEN}
