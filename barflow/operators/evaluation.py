@@ -8,7 +8,7 @@ over the symbol's own partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import finite, series_window
@@ -31,11 +31,14 @@ def error_metrics(pairs: DataFrame) -> DataFrame:
             .withColumn("rmse", F.sqrt("mse")))
 
 
+def _mape() -> Column:
+    ratio = F.abs(F.try_divide(F.col("y") - F.col("yhat"), F.col("y")))
+    return F.when(F.count_if(F.col("y") == 0) == 0, 100 * F.avg(ratio))
+
+
 def mape(pairs: DataFrame) -> DataFrame:
     """Mean absolute percentage error; null when any actual is zero."""
-    ratio = F.abs(F.try_divide(F.col("y") - F.col("yhat"), F.col("y")))
-    return (pairs.groupBy("symbol")
-            .agg(F.when(F.count_if(F.col("y") == 0) == 0, 100 * F.avg(ratio)).alias("mape")))
+    return pairs.groupBy("symbol").agg(_mape().alias("mape"))
 
 
 def direction_hits(pairs: DataFrame) -> DataFrame:
@@ -60,17 +63,16 @@ def direction_accuracy(pairs: DataFrame) -> DataFrame:
                                                    (F.col("correct") + F.col("wrong")).cast("double")))
 
 
+def _sharpe(returns: Column) -> Column:
+    deviation = F.stddev_pop(returns)
+    return F.when(F.count(returns) == 0, None).when(deviation == 0, 0.0).otherwise(F.avg(returns) / deviation)
+
+
 def sharpe_ratio(pairs: DataFrame) -> DataFrame:
     """Mean over population deviation of the predicted series' step returns;
     0 when the deviation is 0, null without returns."""
-    w = series_window("symbol", "date")
-    r = F.try_divide(F.col("yhat"), F.lag("yhat").over(w)) - 1
-    rets = pairs.withColumn("_r", r)
-    agg = rets.groupBy("symbol").agg(F.avg("_r").alias("_m"), F.stddev_pop("_r").alias("_s"),
-                                     F.count("_r").alias("_n"))
-    return agg.select("symbol", F.when(F.col("_n") == 0, None)
-                      .when(F.col("_s") == 0, 0.0)
-                      .otherwise(F.col("_m") / F.col("_s")).alias("sharpe"))
+    r = F.try_divide(F.col("yhat"), F.lag("yhat").over(series_window("symbol", "date"))) - 1
+    return pairs.withColumn("_r", r).groupBy("symbol").agg(_sharpe(F.col("_r")).alias("sharpe"))
 
 
 def r2_score(pairs: DataFrame) -> DataFrame:
@@ -115,12 +117,16 @@ def residual_histogram(pairs: DataFrame, bins: int = HIST_BINS) -> DataFrame:
 
 
 def evaluate_model(pairs: DataFrame) -> DataFrame:
-    """MAE, RMSE, MAPE, direction accuracy and Sharpe ratio per symbol."""
-    em = error_metrics(pairs).select("symbol", "mae", "rmse")
-    return (em.join(mape(pairs), "symbol")
-            .join(direction_accuracy(pairs).select("symbol", F.col("hit_rate").alias("direction_accuracy")), "symbol")
-            .join(sharpe_ratio(pairs), "symbol")
-            .select("symbol", "mae", "rmse", "mape", "direction_accuracy", "sharpe"))
+    """MAE, RMSE, MAPE, direction accuracy and Sharpe ratio per symbol, in one
+    pass over the pairs."""
+    w = series_window("symbol", "date")
+    moved = pairs.withColumns({"_y": F.lag("y").over(w), "_f": F.lag("yhat").over(w)})
+    e = F.col("y") - F.col("yhat")
+    hit = (F.col("y") > F.col("_y")) == (F.col("yhat") > F.col("_f"))  # null for the first pair
+    return moved.groupBy("symbol").agg(
+        F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"), _mape().alias("mape"),
+        F.avg(hit.cast("double")).alias("direction_accuracy"),
+        _sharpe(F.try_divide(F.col("yhat"), F.col("_f")) - 1).alias("sharpe"))
 
 
 def approx_error_quantiles(pairs: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -14,7 +14,8 @@ from barflow.operators import forecasts as fc
 from barflow.operators import series
 from barflow.operators import signals as sig
 from barflow.plans.indicators import FEATURES_CTE
-from barflow.session import materialize
+from barflow.session import materialize, table_dir
+from barflow.sources import store
 from barflow.sources.tables import read_table, scan_bars
 
 
@@ -23,14 +24,16 @@ def _fc(spark, d):
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = fc.store_forecasts(_fc(spark, data_dir))
-    return ev.pairs_from(fc.forecast_vs_actual(store, scan_bars(spark, data_dir)))
+    stored = fc.store_forecasts(_fc(spark, data_dir))
+    return ev.pairs_from(fc.forecast_vs_actual(stored, scan_bars(spark, data_dir)))
 
 
 def store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast table: newest finite write per symbol and date, with bands."""
-    return fc.store_forecasts(_fc(spark, data_dir)).select(
+    """Write the forecast table, replacing the earlier one: newest finite write
+    per symbol and date, with bands."""
+    table = fc.store_forecasts(_fc(spark, data_dir)).select(
         "symbol", "date", "run_id", "as_of", "step", "yhat", "yhat_lower", "yhat_upper")
+    return spark.read.parquet(store.publish(table, table_dir(spark, "forecasts")))
 
 
 def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

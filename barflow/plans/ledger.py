@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import ledger as lg
 from barflow.operators import orders as od
-from barflow.session import materialize, new_run_dir
+from barflow.session import materialize, table_dir
 from barflow.sources import store
 from barflow.sources.tables import read_table, scan_bars
 
@@ -61,8 +61,10 @@ def holding_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequential admission of every order against cash and holdings."""
-    return _admitted(spark, data_dir).select(*lg.ADMITTED_COLUMNS)
+    """Sequential admission of every order against cash and holdings; rejected
+    orders are stored apart with their reason."""
+    paths = publish_admitted(_admitted(spark, data_dir), table_dir(spark, "orders"))
+    return spark.read.parquet(paths["admitted"]).select(*lg.ADMITTED_COLUMNS)
 
 
 def cash_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +125,13 @@ def holdings_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.holdings_statement(lg.fifo_match(admitted), admitted, _accounts(spark, data_dir))
 
 
+def publish_admitted(orders: DataFrame, root: str) -> dict[str, str]:
+    """Publish admission results and, apart, the rejected orders with their reason."""
+    path = store.publish(orders, f"{root}/admitted")
+    rejected = orders.sparkSession.read.parquet(path).filter(F.col("status") == "rejected")
+    return {"admitted": path, "rejected": store.publish(rejected.select("order_id", "user_id", "reason"), f"{root}/rejected")}
+
+
 def run_settlement(spark: SparkSession, orders: DataFrame, accounts: DataFrame, bars: DataFrame,
                    root: str) -> dict[str, str]:
     """Settle an order log: publish admitted orders, quarantined rejections,
@@ -131,10 +140,8 @@ def run_settlement(spark: SparkSession, orders: DataFrame, accounts: DataFrame,
     Admitted orders are written once and read back, so the fold runs once
     and later steps start from the written table rather than its lineage.
     """
-    admitted_path = store.publish(lg.admit(orders, accounts, bars), f"{root}/admitted")
-    admitted = spark.read.parquet(admitted_path)
-    rejected = admitted.filter(F.col("status") == "rejected").select("order_id", "user_id", "reason")
-    out = {"admitted": admitted_path, "rejected": store.publish(rejected, f"{root}/rejected")}
+    out = publish_admitted(lg.admit(orders, accounts, bars), root)
+    admitted = spark.read.parquet(out["admitted"])
     lots_path = store.publish(lg.fifo_match(admitted), f"{root}/lots")
     lots = spark.read.parquet(lots_path)
     out["lots"] = lots_path
@@ -144,7 +151,7 @@ def run_settlement(spark: SparkSession, orders: DataFrame, accounts: DataFrame,
 
 def settle_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's cash, position, values and profit after settling the log."""
-    root = new_run_dir(spark, "settle_order_log")
+    root = table_dir(spark, "settlement")
     out = run_settlement(spark, _orders(spark, data_dir), _accounts(spark, data_dir),
                          scan_bars(spark, data_dir), root)
     return spark.read.parquet(out["statement"])

@@ -1,7 +1,8 @@
 """Feed loading, store refresh, account opening and chart export jobs.
 
-Jobs with table outputs publish them as new versions under the shared
-folder (see :mod:`barflow.sources.store`) and return the published table.
+Jobs with table outputs publish them as new versions of lasting tables under
+the shared folder (see :mod:`barflow.sources.store`) and return what they
+published; the next run replaces it for all readers.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.session import new_run_dir
+from barflow.session import materialize, new_run_dir, table_dir
 from barflow.sources import accounts as acc
 from barflow.sources import chart
 from barflow.sources import feed
@@ -42,10 +43,8 @@ def run_feed_load(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, s
 
 
 def load_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed into a new bar table and return it."""
-    root = new_run_dir(spark, "load_bar_feed")
-    run_feed_load(spark, _raw(spark, data_dir), root)
-    return store.read_current(spark, f"{root}/bars")
+    """Load the feed into the loaded bar table, replacing it, and return it."""
+    return spark.read.parquet(run_feed_load(spark, _raw(spark, data_dir), table_dir(spark, "feed"))["bars"])
 
 
 def run_refresh(spark: SparkSession, bars: DataFrame, raw: DataFrame, root: str) -> str | None:
@@ -58,28 +57,29 @@ def run_refresh(spark: SparkSession, bars: DataFrame, raw: DataFrame, root: str)
 
 def refresh_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace fetched symbols' series with the cleaned fetch."""
-    root = new_run_dir(spark, "refresh_bars")
     bars = scan_bars(spark, data_dir)
-    if run_refresh(spark, bars, _raw(spark, data_dir), root) is None:
-        return bars
-    return store.read_current(spark, root)
+    path = run_refresh(spark, bars, _raw(spark, data_dir), table_dir(spark, "bars"))
+    return bars if path is None else spark.read.parquet(path)
 
 
 def merge_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the cleaned fetch into the stored bars."""
-    root = new_run_dir(spark, "merge_bar_revisions")
-    store.publish(feed.merge_bar_revisions(scan_bars(spark, data_dir), _raw(spark, data_dir)), root)
-    return store.read_current(spark, root)
+    merged = feed.merge_bar_revisions(scan_bars(spark, data_dir), _raw(spark, data_dir))
+    return spark.read.parquet(store.publish(merged, table_dir(spark, "bars")))
 
 
 def open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts granted to new sign-up names."""
-    return acc.open_accounts(read_table(spark, data_dir, "signups"), read_table(spark, data_dir, "accounts"))
+    """Accounts granted to new sign-up names, also added to the account table."""
+    return run_open_accounts(spark, read_table(spark, data_dir, "signups"), read_table(spark, data_dir, "accounts"),
+                             table_dir(spark, "accounts"))
 
 
 def run_open_accounts(spark: SparkSession, signups: DataFrame, accounts: DataFrame, root: str) -> DataFrame:
-    """Append granted accounts to the account table published under ``root``."""
-    granted = acc.open_accounts(signups, accounts)
+    """Publish ``accounts`` and those granted to ``signups`` under ``root``.
+
+    Repeating the same requests adds nothing: from the same accounts they get
+    the same ids again, and from the published table none is granted."""
+    granted = materialize(acc.open_accounts(signups, accounts), "granted-accounts")
     new_rows = granted.select("user_id", "username", "total_invest", F.current_timestamp().alias("opened_at"))
     store.publish(accounts.unionByName(new_rows), root)
     return granted

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import indicators as ind
 from barflow.plans import loading as plan
+from barflow.session import table_dir
 from barflow.sources import feed, store
 from barflow.sources.chart import chart_records
 from barflow.sources.tables import read_table, scan_bars
@@ -104,6 +105,23 @@ def test_open_accounts_rules(spark):
     assert len({r.user_id for r in out.values()}) == 3
 
 
+def test_repeated_signups_add_no_accounts(spark, odd_dir, tmp_path):
+    signups, accounts = (read_table(spark, odd_dir, t) for t in ("signups", "accounts"))
+    root = str(tmp_path / "accounts")
+    granted = plan.run_open_accounts(spark, signups, accounts, root)
+    table = store.read_current(spark, root)
+    assert granted.count() > 0 and table.count() == accounts.count() + granted.count()
+    assert plan.run_open_accounts(spark, signups, table, root).count() == 0
+    assert store.read_current(spark, root).count() == table.count()
+
+
+def test_second_load_replaces_the_first(spark, odd_dir, sf_small):
+    root = table_dir(spark, "feed") + "/bars"
+    for folder in (odd_dir, sf_small):
+        loaded = plan.load_bar_feed(spark, folder)
+        assert sorted(store.read_current(spark, root).collect(), key=str) == sorted(loaded.collect(), key=str)
+
+
 def test_chart_records(spark, odd_dir):
     bars = scan_bars(spark, odd_dir)
     recs = {(r.symbol, r.date): json.loads(r.record) for r in chart_records(bars).collect()}
