@@ -67,6 +67,11 @@ def _range(i: int | Column) -> Column:
     return F.when(width == 0, 1.0).otherwise(width)
 
 
+def _seen(x: Column) -> Column:
+    """A scaled value held to the range that the model learned from."""
+    return F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
+
+
 def predict(features: DataFrame, models: DataFrame, horizon: int = 1) -> DataFrame:
     """``features`` with ``yhat``, the next ``horizon`` closes in price units.
 
@@ -77,13 +82,13 @@ def predict(features: DataFrame, models: DataFrame, horizon: int = 1) -> DataFra
     df = features.join(models.drop("n_samples"), "symbol")
     scaled = F.transform(F.array(*FEATURES), lambda v, j: (v - F.get("feat_min", j)) / _range(j))
     df = df.withColumn("_x", scaled)
-    total = F.aggregate(F.zip_with("weights", "_x", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    total = F.aggregate(F.zip_with("weights", "_x", lambda a, b: a * _seen(b)), F.lit(0.0), lambda a, b: a + b)
     own = F.get("weights", F.lit(i))
     df = df.withColumns({"_own": own, "_close": F.get("_x", F.lit(i)), "_total": total})
-    df = df.withColumn("_rest", F.col("intercept") + F.col("_total") - F.col("_own") * F.col("_close"))
+    df = df.withColumn("_rest", F.col("intercept") + F.col("_total") - F.col("_own") * _seen(F.col("_close")))
     value, steps = F.col("_close"), []
     for _ in range(horizon):
-        value = value * (1 + F.col("_own")) + F.col("_rest")
+        value = value + F.col("_own") * _seen(value) + F.col("_rest")
         steps.append(value * _range(i) + F.get("feat_min", F.lit(i)))
     return df.select(*[features[c] for c in features.columns], F.array(*steps).alias("yhat"))
 
