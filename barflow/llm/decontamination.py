@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.llm.texts import keyed_rows
 from barflow.session import materialize
 
 #: Letters a-z, digits and non-ASCII characters; doubled backslashes for SQL.
@@ -119,7 +120,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns.
-    Documents without an id can't be told apart and stay."""
-    found = find_benchmark_text(docs, benchmark, window, gram)
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without any benchmark passage, with all their columns.  Each
+    row is judged by its own text, also where ids are missing or repeat."""
+    rows = keyed_rows(docs)
+    found = find_benchmark_text(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark, window, gram)
+    hit = found.where("contaminated").select(F.col("doc_id").alias("row"))
+    return rows.join(hit, "row", "left_anti").select("document.*")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
-from barflow.llm.texts import map_texts
+from barflow.llm.texts import keyed_rows, map_texts
 from barflow.session import materialize
 
 SEED = 42
@@ -178,11 +178,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without near copies: of each group the one with the
-    smallest doc_id stays, with all its columns, once even if its row repeats.
-    A group without any doc_id is kept whole."""
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle, distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nameless = docs.where("doc_id is null")
-    return named.unionByName(nameless)
+    """One document of each group of near copies, with all its columns: the one
+    with the smallest doc_id, once even if its row repeats.
+
+    Rows without a doc_id stay only where nobody in their group has one.
+    Different texts under one doc_id are documents of their own.
+    """
+    rows = keyed_rows(docs)
+    own = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document.doc_id", "row")
+    groups = near_duplicates(rows.select(own.alias("doc_id"), "document.text"), shingle, distance)
+    kept = groups.where("doc_id = component_id").select("doc_id.row").distinct()
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")

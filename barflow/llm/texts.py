@@ -45,6 +45,13 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs["text"])
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``row``, a hash of doc_id and text that stands for a row in joins also where
+    ids are missing or repeat, and all columns as the one column ``document``."""
+    return docs.select(F.xxhash64(docs["doc_id"], docs["text"]).alias("row"),
+                       F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+
+
 def map_texts(docs: DataFrame, function: Callable[[list[bytes]], dict], fields: str,
               keep: tuple[str, ...] = ("doc_id",), text: str = "text",
               limit: int = GROUP_BYTES) -> DataFrame:
