@@ -72,57 +72,72 @@ def _item_probes(items: DataFrame, gram: int, window: int) -> DataFrame:
     return found
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5,
-                        broadcast_rows: int = 200_000) -> DataFrame:
-    """One row per document: doc_id, n_words, n_hit (words inside any occurrence
-    of ``window`` consecutive words of an item, or of a whole shorter item),
-    n_items (items with such occurrences), items_sha256 (of their ids, sorted as
-    strings and comma-joined) and contaminated (n_hit > 0).
-
-    Null and empty texts have no words and hit nothing; items without words are
-    ignored, and items without an id mark words but are not counted.  Rows that
-    repeat id and text get equal results.
-
-    The hashes of the benchmark are sent to all tasks when they are at most
-    ``broadcast_rows``, which is counted first; otherwise both sides shuffle.
-    """
+def _shared_hashes(rows: DataFrame, benchmark: DataFrame, window: int, gram: int, broadcast_rows: int) -> DataFrame:
+    """``row`` and ``hits``, the places where a hash of the row's ``text`` is one
+    of the benchmark's, for the rows that have any."""
     items = benchmark.select("item_id", F.expr(WORDS).alias("words")).distinct()
     probes = materialize(_item_probes(items, gram, window), "benchmark-hashes")
     kinds = probes.groupBy("gram", "short").count().collect()  # one row for each size below a window at most
     small = sum(k["count"] for k in kinds) <= broadcast_rows
 
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     placed = _spread(rows, _minima(WORDS, gram, window), gram, "row").withColumn("short", F.lit(False))
     for size in sorted(k["gram"] for k in kinds if k["short"]):
         whole = _spread(rows, _grams(WORDS, size, "grams"), size, "row").withColumn("short", F.lit(True))
         placed = placed.unionByName(whole)
     hits = placed.join(F.broadcast(probes) if small else probes, ["hash", "gram", "short"])
     hits = hits.groupBy("row").agg(F.collect_set(F.struct("place", "item_id", "spans")).alias("hits"))
-    hits = materialize(hits, "benchmark-hits")
+    return materialize(hits, "benchmark-hits")
+
 
+def _passages(rows: DataFrame, keep: str) -> DataFrame:
+    """The column ``keep`` of each row and what its ``text`` really shares with the
+    benchmark around its ``hits`` (null: none)."""
     found = """if(hits is null, null, array_sort(flatten(transform(hits, h -> transform(
         filter(h.spans, s -> h.place + s.shift >= 0 and
             array_join(slice(words, greatest(h.place + s.shift, 0) + 1, s.size), ' ') = s.words),
         s -> named_struct('start', h.place + s.shift, 'size', s.size, 'item', cast(h.item_id as string)))))))"""
     both = _let("words", WORDS, f"named_struct('n_words', size(words), 'found', {found})")
-    spans = rows.join(hits, "row", "left").select("doc_id", F.expr(both).alias("both"))
-    spans = spans.select("doc_id", F.col("both.n_words").alias("n_words"), F.col("both.found").alias("found"))
-    counted = spans.select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.expr("""
+    spans = rows.select(keep, F.expr(both).alias("both"))
+    spans = spans.select(keep, F.col("both.n_words").alias("n_words"), F.col("both.found").alias("found"))
+    counted = spans.select(keep, F.col("n_words").cast("long").alias("n_words"), F.expr("""
         coalesce(aggregate(found, named_struct('n', 0L, 'end', 0L),
           (a, s) -> named_struct('n', a.n + greatest(0L, s.start + s.size - greatest(a.end, cast(s.start as bigint))),
                                  'end', greatest(a.end, cast(s.start + s.size as bigint))),
           a -> a.n), 0L)""").alias("n_hit"), F.expr("""
         coalesce(array_sort(array_distinct(filter(transform(found, s -> s.item), x -> x is not null))),
                  cast(array() as array<string>))""").alias("items"))
-    return counted.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    return counted.select(keep, "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                           F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                           (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5,
+                        broadcast_rows: int = 200_000) -> DataFrame:
+    """One row per document: doc_id, n_words, n_hit (words inside any occurrence
+    of ``window`` consecutive words of an item, or of a whole shorter item),
+    n_items (items with such occurrences), items_sha256 (of their ids, sorted as
+    strings and comma-joined) and contaminated (n_hit > 0).
+
+    Null and empty texts have no words and hit nothing; items without words are
+    ignored, and items without an id mark words but are not counted.  Rows that
+    repeat id and text get equal results.
+
+    The hashes of the benchmark are sent to all tasks when they are at most
+    ``broadcast_rows``, which is counted first; otherwise both sides shuffle.
+    """
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    hits = _shared_hashes(rows.select("row", "text"), benchmark, window, gram, broadcast_rows)
+    return _passages(rows.join(hits, "row", "left"), "doc_id")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5,
+                      broadcast_rows: int = 200_000) -> DataFrame:
     """The documents without any benchmark passage, with all their columns.  Each
-    row is judged by its own text, also where ids are missing or repeat."""
+    row is judged by its own text, also where ids are missing or repeat.
+
+    The verdict is computed beside the document, which is shuffled once at most.
+    """
     rows = keyed_rows(docs)
-    found = find_benchmark_text(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark, window, gram)
-    hit = found.where("contaminated").select(F.col("doc_id").alias("row"))
-    return rows.join(hit, "row", "left_anti").select("document.*")
+    hits = _shared_hashes(rows.select("row", "document.text"), benchmark, window, gram, broadcast_rows)
+    joined = rows.join(hits, "row", "left").select("document", "document.text", "hits")
+    return _passages(joined, "document").where("not contaminated").select("document.*")
