@@ -49,9 +49,20 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+_KEY_LABEL = r"(?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+_TO_KEY_END = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END " + _KEY_LABEL
+# Without an END line the body is what looks like one: header fields, then long
+# runs of base64 and lines of nothing else.  Where line breaks are lost, the run
+# after a long one is taken for the last line, at the risk of a word of prose.
+_GAP = r"(?:\\[nr]|[^\w+/=-])"
+_KEY_FIELD = _GAP + r"*+[A-Z][A-Za-z-]*+: (?>.*?(?=\n|\\n|-----| [A-Za-z0-9+/=]{40}))"
+_KEY_RUN = _GAP + r"*+(?:[A-Za-z0-9+/=]{20,}+|(?<=\n)[A-Za-z0-9+/=]++(?=\s*?(?:\n|\Z)))"
+_OPEN_KEY = (rf"(?:(?:{_KEY_FIELD})*+(?:{_KEY_RUN})++"
+             rf"(?:(?<=[A-Za-z0-9+/]{{20}}){_GAP}++[A-Za-z0-9+/=]++)?(?:{_GAP}*+=[A-Za-z0-9+/]{{4}})?)?")
+
 #: Formats with a fixed prefix, so that ordinary prose can't match them.
 PREFIX_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_TO_KEY_END}|{_OPEN_KEY})"),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
