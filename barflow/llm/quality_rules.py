@@ -135,21 +135,22 @@ def quality_measures(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), min_r
 
 
 def judge_quality(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), min_words: int = 50,
-                  max_repeat_percent: int = 50, min_repeat: int = 10, max_covered: float = 0.45,
-                  max_longest: float = 0.3) -> DataFrame:
+                  max_repeat_percent: int = 50, min_repeat: int = 10, max_covered: float = 0.3,
+                  max_longest: float = 0.12, line: int = 20) -> DataFrame:
     """The measures of each document and whether it is kept.
 
     ``base_failed``: fewer than ``min_words`` words, or over
     ``max_repeat_percent`` of its words in repeated three-word windows.  Of the
     others, those are kept whose repeated substrings cover at most
     ``max_covered`` of their words and whose longest repeat is at most
-    ``max_longest`` of them.
+    ``max_longest`` of them.  One line of up to ``line`` words said twice stays
+    within both limits, however short the document.
     """
     m = quality_measures(docs, keep, min_repeat)
     base = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    fine = (F.col("covered_words") <= max_covered * F.col("n_words")) & (
-        F.col("longest_repeat") <= max_longest * F.col("n_words"))
+    fine = (F.col("covered_words") <= F.greatest(F.lit(2.0 * line), max_covered * F.col("n_words"))) & (
+        F.col("longest_repeat") <= F.greatest(F.lit(1.0 * line), max_longest * F.col("n_words")))
     return m.withColumn("base_failed", base).withColumn("kept", ~F.col("base_failed") & fine)
 
 
