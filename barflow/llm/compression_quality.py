@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.texts import map_texts
@@ -83,18 +83,28 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_texts: int = 2000) ->
     return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "quality")
 
 
+def _sample(max_chars: int, piece: int = 1000) -> Column:
+    """``text``, or of a longer one than ``max_chars`` as many characters in equal
+    pieces, evenly spaced from its beginning to its end."""
+    n = max(2, max_chars // piece)
+    size = max_chars // n
+    spread = F.expr(f"transform(sequence(0, {n - 1}), i -> substring(text, "
+                    f"int(1 + i * (length(text) - {size}L) div {n - 1}), {size}))")
+    return F.when(F.length("text") <= max_chars, F.col("text")).otherwise(F.array_join(spread, ""))
+
+
 def fit_compression_model(labelled: DataFrame, max_texts: int = 2000, max_chars: int = 20_000,
                           dictionary_bytes: int = 1 << 18) -> CompressionModel | None:
     """Fit on rows with text and quality (1 good, 0 bad; others are ignored).
 
     The driver gets at most ``max_texts`` texts of each label, chosen by a hash
-    of the text, and of each text at most ``max_chars`` characters.  Half of
-    them fill the dictionaries, the others fit the curve.  None if a label has
-    fewer than two texts.
+    of the text, and of each text at most ``max_chars`` characters, taken from
+    all over it.  Half of them fill the dictionaries, the others fit the curve.
+    None if a label has fewer than two texts.
     """
     rows = []
     clean = labelled.where("text is not null and length(text) > 0").select(
-        "quality", F.substring("text", 1, max_chars).alias("text"), F.xxhash64("text").alias("by"))
+        "quality", _sample(max_chars).alias("text"), F.xxhash64("text").alias("by"))
     for label in (0, 1):
         rows.append([r.text.encode() for r in
                      clean.where(F.col("quality") == label).orderBy("by", "text").limit(max_texts).collect()])
