@@ -109,7 +109,8 @@ def repeated_windows(rows: DataFrame, parsed: DataFrame, windows: Windows, later
                        "repeated-keys")
     hits = materialize(parsed.join(keys, "key").drop("key"), "repeated-phrases")
     place = F.struct("doc_id", "first", "row")
-    entries = hits.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("lead"))
+    entries = materialize(hits.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("lead")),
+                          "repeated-entries")
     marked = hits.join(entries, "content").withColumn("leads", F.col("lead") == place)
     whole = F.expr("not leads") if later_only else F.expr("n > 1")
     asked = F.lit(True) if later_only else F.expr("n = 1")
