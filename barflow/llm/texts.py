@@ -14,7 +14,7 @@ GROUP_BYTES = 1 << 21
 
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
-    "string": pa.string(), "binary": pa.binary(),
+    "string": pa.string(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64()),
 }
 
 
