@@ -10,93 +10,87 @@ documents share.  Everything is expressed in Spark's own functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A paragraph ends at a line break or, so that a text of one line has parts too, after a sentence.
-BREAK = r"\s*\n\s*|(?<=[.!?])\s+"
-#: A long holds three components of 20 bits, each followed by a free bit that takes its carry.
-LANE, LANES = 21, 3
-ONES = sum(1 << LANE * i for i in range(LANES))
-FREE = ONES << LANE - 1
-FULL = FREE - ONES
-#: Each hash of a paragraph gives 63 components; the first long counts paragraphs.
-HASHES = 4
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once per row."""
-    return F.transform(F.array(value), body)[0]
+#: Components of 30 bits, two in a long; two free bits above each take its carry.
+BITS, LANE = 30, 32
+ONES = 1 | 1 << LANE
+MODULUS = ONES << BITS
+FULL = MODULUS - ONES
+#: Each hash of a paragraph gives 64 components.  The first long of a fingerprint counts paragraphs.
+HASHES = 2
 
 
 def paragraphs(text: Column) -> Column:
-    """The paragraphs of a text without the white space around them; none if it is null."""
-    parts = F.split(F.trim(F.coalesce(text, F.lit(""))), BREAK)
-    return F.filter(parts, lambda p: p != "")
-
-
-def fingerprint(parts: Column, hashes: int = HASHES) -> Column:
-    """Sum of the vectors of all ``parts`` (an array of strings): the number of parts,
-    then ``21 * hashes`` longs of three components each."""
-    def component(own: Column) -> Callable[[Column], Column]:
-        def bit(h: Column, i: Column) -> Column:
-            return F.call_function("shiftrightunsigned", h, i).bitwiseAND(ONES)
+    """Lines of a text, also parted after sentences, so that a text of one line has
+    parts too.  Some may be empty or begin or end with white space."""
+    for end in ".!?":
+        text = F.replace(text, F.lit(end + " "), F.lit(end + "\n"))
+    return F.split(text, "\n")
 
-        return lambda i: F.aggregate(own, F.lit(0).cast("long"), lambda a, h: (a + bit(h, i)).bitwiseAND(FULL))
 
-    def vector(all_parts: Column, seed: int) -> Column:
-        return _let(F.transform(all_parts, lambda p: F.xxhash64(p, F.lit(seed))),
-                    lambda own: F.transform(F.sequence(F.lit(0), F.lit(LANE - 1)), component(own)))
+def fingerprint_documents(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+    """The ``keep`` columns and ``fingerprint`` of each document: an array of longs.
 
-    def sums(all_parts: Column) -> Column:
-        return F.concat(F.array(F.size(all_parts).cast("long")), *[vector(all_parts, s) for s in range(hashes)])
-
-    return _let(parts, sums)
+    White space around paragraphs does not count, nor do empty ones; a null or empty
+    text has a fingerprint of zeros.  Rows that repeat the ``keep`` columns and the
+    text give one row.  Vectors are summed before they are shuffled.
+    """
+    names = [f"keep_{i}" for i in range(len(keep))]
+    # a null in front stands for the row itself
+    parts = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(paragraphs(docs[text]), F.array()))
+    rows = docs.select(*[docs[c].alias(n) for c, n in zip(keep, names)], F.xxhash64(docs[text]).alias("row"),
+                       parts.alias("parts"))
+    parts = rows.select(*names, "row", F.explode("parts").alias("part"))
+    parts = parts.withColumn("part", F.btrim("part", F.lit(" \t\r\x0b\x0c"))).where("part is null or part != ''")
+    hashes = [F.when(F.col("part").isNotNull(), F.xxhash64("part", F.lit(seed))).alias(f"hash_{seed}")
+              for seed in range(HASHES)]
+    parts = parts.select(*names, "row", "part", *hashes)
+    sums = [F.sum(F.shiftrightunsigned(f"hash_{seed}", i).bitwiseAND(ONES)).alias(f"sum_{seed}_{i}")
+            for seed in range(HASHES) for i in range(LANE)]
+    found = parts.groupBy(*names, "row").agg(
+        F.count("part").alias("n"), F.count_if(F.col("part").isNull()).alias("copies"), *sums)
+    # copies of a row were added up together
+    longs = [F.expr("n div copies")] + [F.expr(f"coalesce(sum_{seed}_{i}, 0L) div copies & {FULL}")
+                                         for seed in range(HASHES) for i in range(LANE)]
+    return found.select(*[F.col(n).alias(c) for c, n in zip(keep, names)], F.array(*longs).alias("fingerprint"))
 
 
 def combined(a: Column, b: Column) -> Column:
     """The fingerprint of the paragraphs of both."""
-    return F.zip_with(a, b, lambda x, y: F.when(x.isNull(), y).otherwise((x + y).bitwiseAND(FULL)))
+    return F.zip_with(a, b, lambda x, y: (x + y).bitwiseAND(FULL))
 
 
 def without(a: Column, b: Column) -> Column:
     """The fingerprint of what is left of ``a`` when the paragraphs of ``b`` are taken out."""
-    return F.zip_with(a, b, lambda x, y: (x + FREE - y).bitwiseAND(FULL))
+    return F.zip_with(a, b, lambda x, y: (x + MODULUS - y).bitwiseAND(FULL))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of paragraphs that two documents have in common: twice the
-    common ones over those of both, from 0 to 1.  Equal fingerprints give 1, a text
-    without paragraphs and one with some give 0.  With 252 components, the estimate
-    for documents that share nothing is off by 0.06 on average.
-    """
-    span = 1 << LANE
+def _signs(fingerprint: Column) -> Column:
+    """Ones less zeros in each component."""
+    longs = F.slice(fingerprint, 2, LANE * HASHES)
+    low = F.transform(longs, lambda x: (2 * x.bitwiseAND((1 << BITS) - 1) - fingerprint[0]).cast("double"))
+    return F.concat(low, F.transform(longs, lambda x: (2 * F.shiftright(x, LANE) - fingerprint[0]).cast("double")))
+
 
-    def signed(fingerprint: Column, i: Column) -> Column:
-        """Ones less zeros in component ``i``."""
-        packed = fingerprint[F.floor(i / LANES).cast("int") + 1]
-        ones = F.call_function("shiftrightunsigned", packed, (i % LANES) * LANE).bitwiseAND((1 << LANE - 1) - 1)
-        return F.pmod(2 * ones - fingerprint[0] + span // 2, F.lit(span)) - span // 2
+def _product(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
-    def add(total: Column, i: Column) -> Column:
-        return _let(F.struct(signed(a, i).cast("double").alias("x"), signed(b, i).cast("double").alias("y")),
-                    lambda s: F.struct((total["both"] + 2 * s["x"] * s["y"]).alias("both"),
-                                       (total["all"] + s["x"] * s["x"] + s["y"] * s["y"]).alias("all")))
 
-    places = F.sequence(F.lit(0), (F.size(a) - 1) * LANES - 1)
-    zero = F.struct(F.lit(0.0).alias("both"), F.lit(0.0).alias("all"))
-    share = F.aggregate(places, zero, add, lambda t: F.greatest(F.lit(0.0), t["both"] / F.greatest(t["all"], F.lit(1.0))))
-    return F.when(a == b, 1.0).otherwise(F.least(share, F.lit(1.0)))
+def likeness(a: Column, b: Column) -> Column:
+    """Estimated share of paragraphs that two documents have in common: twice the
+    common ones over those of both, from 0 to 1.
+
+    Equal fingerprints give 1; a text without paragraphs and one with some give 0.
+    The standard error is at most 0.09, and less the more is shared.
+    """
+    signs = F.array(F.struct(_signs(a).alias("a"), _signs(b).alias("b")))  # one element: computed once
+    share = F.transform(signs, lambda s: 2 * _product(s["a"], s["b"]) / F.greatest(
+        _product(s["a"], s["a"]) + _product(s["b"], s["b"]), F.lit(1.0)))[0]
+    return F.when(a == b, 1.0).otherwise(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
 
 
 def as_text(fingerprint: Column) -> Column:
     """The fingerprint in hexadecimal digits, 16 for each long."""
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
-
-
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with all their columns as ``document``, and ``fingerprint``."""
-    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"),
-                       fingerprint(paragraphs(docs["text"])).alias("fingerprint"))
