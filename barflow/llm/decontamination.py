@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.columns import spread
 from barflow.llm.texts import keyed_rows
 from barflow.session import materialize
 
@@ -135,9 +136,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
     """The documents without any benchmark passage, with all their columns.  Each
     row is judged by its own text, also where ids are missing or repeat.
 
-    The verdict is computed beside the document, which is shuffled once at most.
+    Only documents that share a hash with the benchmark are compared with it.  What
+    they and the others are joined with are short lists of row hashes, written first
+    so that Spark knows their size; it shuffles no document unless a list is long.
     """
     rows = keyed_rows(docs)
     hits = _shared_hashes(rows.select("row", "document.text"), benchmark, window, gram, broadcast_rows)
-    joined = rows.join(hits, "row", "left").select("document", "document.text", "hits")
-    return _passages(joined, "document").where("not contaminated").select("document.*")
+    suspects = rows.join(materialize(hits.select("row"), "benchmark-suspects"), "row", "left_semi")
+    suspects = materialize(suspects.select("row", "document.text").distinct(), "benchmark-suspect-texts")
+    # comparing takes long for few bytes, so adaptive execution must not merge its tasks
+    judged = _passages(spread(suspects.join(hits, "row"), "row"), "row").where("contaminated")
+    return rows.join(materialize(judged.select("row"), "contaminated"), "row", "left_anti").select("document.*")

@@ -187,5 +187,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     rows = keyed_rows(docs)
     own = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document.doc_id", "row")
     groups = near_duplicates(rows.select(own.alias("doc_id"), "document.text"), shingle, distance)
-    kept = groups.where("doc_id = component_id").select("doc_id.row").distinct()
-    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
+    fate = groups.select("doc_id.row", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    fate = fate.groupBy("row").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1")
+    # most documents stay as they are, so only the list of others is joined to them
+    others = materialize(fate, "near-duplicate-rows")
+    once = rows.join(others, "row", "left_anti")
+    repeated = others.where("kept").select("row")
+    if not repeated.isEmpty():
+        once = once.unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return once.select("document.*")

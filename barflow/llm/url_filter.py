@@ -47,7 +47,7 @@ RULES = (
 
 LEXICAL = ("url_length", "host_length", "path_length", "host_labels", "path_depth", "digit_ratio", "symbol_ratio",
            "entropy", "n_parameters", "longest_token")
-FEATURES = LEXICAL + ("suffix_share", "suffix_depth")
+FEATURES = LEXICAL + ("suffix_size", "suffix_depth")
 
 
 def host_of(url: Column) -> Column:
@@ -92,8 +92,8 @@ def lexical_features(url: str | None) -> tuple[float, ...]:
 def with_features(urls: DataFrame) -> DataFrame:
     """``urls`` (with columns url, host and path) and the feature columns.
 
-    Suffix statistics cover all rows: the share of URLs under the host's last
-    two labels and the mean depth of their paths.
+    Suffix statistics cover all rows: the number of URLs under the host's last two
+    labels, as a logarithm, and the mean depth of their paths.
     """
     schema = urls.withColumns({c: F.lit(0.0) for c in LEXICAL}).schema
 
@@ -105,10 +105,8 @@ def with_features(urls: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     found = urls.mapInArrow(run, schema).withColumn("suffix", F.substring_index("host", ".", -2))
-    total = urls.agg(F.count("*").alias("n_urls"))
-    suffixes = found.groupBy("suffix").agg(F.count("*").alias("n_suffix"), F.avg("path_depth").alias("suffix_depth"))
-    suffixes = suffixes.join(F.broadcast(total), F.lit(True)).select(  # one row
-        "suffix", "suffix_depth", F.log10(F.col("n_suffix") / F.col("n_urls")).alias("suffix_share"))
+    suffixes = found.groupBy("suffix").agg(F.log10(F.count("*")).alias("suffix_size"),
+                                           F.avg("path_depth").alias("suffix_depth"))
     return found.join(suffixes, "suffix").drop("suffix")
 
 
@@ -126,7 +124,11 @@ def fit_url_model(labelled: DataFrame, max_rows: int = 20_000, trees: int = 12,
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
     model = GBTClassifier(labelCol="blocked", featuresCol="features", maxIter=trees, maxDepth=depth, maxBins=32,
                           seed=seed, cacheNodeIds=False)
-    return model.fit(vectors.cache())
+    vectors = vectors.cache()
+    try:
+        return model.fit(vectors)
+    finally:
+        vectors.unpersist()
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, max_training_rows: int = 20_000) -> DataFrame:
