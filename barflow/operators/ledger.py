@@ -6,7 +6,9 @@ log is hash-partitioned by account and sorted by ``(effective_date,
 order_id)`` inside each partition; a ``mapInPandas`` task then streams its
 sorted Arrow batches through the fold, keeping only the current account's
 cash and holdings.  Memory per task is one account's state, never its whole
-history, and accounts run in parallel across tasks.
+history, and accounts run in parallel across tasks.  The history of a very
+busy account is cut into segments that run in parallel too (see
+``_admit_segments``).
 
 Once orders are admitted, everything else is windows and aggregates.  FIFO
 matching merges the cumulative-quantity end points of buys and sells of one
@@ -17,6 +19,7 @@ sell.
 from __future__ import annotations
 
 from collections import deque
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,12 +29,16 @@ from pyspark.sql import types as T
 
 from barflow.functions.columns import spread
 from barflow.operators.orders import price_orders, validate_orders
+from barflow.session import materialize
 
 FIFO = "fifo"
 OLDEST_LOT = "oldest_lot"
 
+#: Sides of the rows that bring a segment's cash and open quantities.
+CASH, HELD = "cash", "held"
+
 _FOLD_IN = ["order_id", "user_id", "symbol", "effective_date", "side", "order_type", "quantity",
-            "_fill_cents", "_cash0_cents"]
+            "_fill_cents", "_cash0_cents", "_segment"]
 _FOLD_OUT = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -48,14 +55,15 @@ _FOLD_OUT = T.StructType([
     T.StructField("_lot_quantity", T.LongType()),
     T.StructField("_lot_cents", T.LongType()),
     T.StructField("_lot_date", T.DateType()),
+    T.StructField("_segment", T.LongType()),
 ])
 
 
 def _admission_fold(rule: str):
-    """The per-partition fold over account-sorted orders."""
+    """The per-partition fold over orders sorted by account and segment."""
 
     def fold(batches):
-        user = None
+        current = None
         cash = 0
         held: dict = {}
         lots: dict = {}
@@ -77,10 +85,17 @@ def _admission_fold(rule: str):
             cash0 = pdf["_cash0_cents"].to_numpy()
             oid = pdf["order_id"].to_numpy()
             day = pdf["effective_date"].to_numpy()
+            segment = pdf["_segment"].to_numpy()
             for i in range(n):
-                if users[i] != user:
-                    user, cash, held, lots = users[i], int(cash0[i]), {}, {}
+                if (users[i], segment[i]) != current:
+                    current, cash, held, lots = (users[i], segment[i]), int(cash0[i]), {}, {}
                 q = int(qty[i])
+                if side[i] == CASH:
+                    cash = q
+                    continue
+                if side[i] == HELD:
+                    held[sym[i]] = q
+                    continue
                 cost = int(fill[i]) * q
                 s = sym[i]
                 if side[i] == "buy":
@@ -115,16 +130,102 @@ def _admission_fold(rule: str):
                         lot_id[i], lot_q[i], lot_c[i], lot_d[i] = b_id, b_q, b_c, b_d
                     else:
                         status[i], reason[i] = "rejected", "no_open_lot"
-            yield pd.DataFrame({
+            decided = pd.DataFrame({
                 "order_id": oid, "user_id": users, "symbol": sym, "effective_date": day, "side": side,
                 "order_type": otype, "quantity": qty, "_fill_cents": fill, "status": status, "reason": reason,
                 "_cash_after_cents": after,
                 "_lot_order_id": lot_id, "_lot_quantity": lot_q, "_lot_cents": lot_c, "_lot_date": lot_d,
+                "_segment": segment,
             })
+            yield decided[decided["status"].notna()]
 
     return fold
 
 
+def _fold(orders: DataFrame, rule: str) -> DataFrame:
+    sorted_orders = spread(orders.select(*_FOLD_IN), "user_id", "_segment").sortWithinPartitions(
+        "user_id", "_segment", F.col("side").isin(CASH, HELD).desc(), "effective_date", "order_id")
+    return sorted_orders.mapInPandas(_admission_fold(rule), _FOLD_OUT)
+
+
+def _with_segments(orders: DataFrame, rows: int) -> DataFrame:
+    """``orders`` with ``_segment``, which rises with date and order id within an
+    account and holds about ``rows`` orders.  Only counts per day pass through one
+    task; a day with more orders is cut by order id."""
+    days = orders.groupBy("user_id", "effective_date").agg(
+        F.count("*").alias("_n"), F.min("order_id").alias("_low"), F.max("order_id").alias("_high"))
+    before = Window.partitionBy("user_id").orderBy("effective_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    part = F.expr(f"cast((order_id - _low) * (_n div {rows} + 1.0D) / (_high - _low + 1) as bigint)")
+    cut = orders.drop("_segment").join(days, ["user_id", "effective_date"])
+    return cut.withColumn("_segment", F.expr(f"_before div {rows}") + part).select(*_FOLD_IN)
+
+
+def _flows(orders: DataFrame) -> DataFrame:
+    """Net cash and quantity that filled orders bring in each segment, by symbol."""
+    sign = F.when(F.col("side") == "buy", 1).otherwise(-1)
+    return orders.groupBy("user_id", "_segment", "symbol").agg(
+        F.sum(-sign * F.col("_fill_cents") * F.col("quantity")).alias("cents"),
+        F.sum(sign * F.col("quantity")).alias("quantity"))
+
+
+def _openings(flows: DataFrame, cash0: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rows that bring the cash and the open quantities that each segment starts from,
+    if the segments before it have these ``flows``."""
+    earlier = Window.orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+
+    def sums(rows: DataFrame, value: str, *keys: str) -> DataFrame:
+        total = F.sum(value).over(earlier.partitionBy("user_id", *keys))
+        return rows.withColumn("_start", F.coalesce(total, F.lit(0)))
+
+    # every segment needs a row for each symbol that it trades, also where nothing was filled
+    traded = orders.select("user_id", "_segment", "symbol").distinct()
+    flows = traded.join(flows, ["user_id", "_segment", "symbol"], "left").fillna(0, ["cents", "quantity"])
+    cash = sums(flows.groupBy("user_id", "_segment").agg(F.sum("cents").alias("cents")), "cents").join(cash0, "user_id")
+    cash = cash.select("user_id", "_segment", F.lit(None).cast("string").alias("symbol"), F.lit(CASH).alias("side"),
+                       (F.col("_cash0_cents") + F.col("_start")).alias("quantity"))
+    held = sums(flows, "quantity", "symbol").select("user_id", "_segment", "symbol", F.lit(HELD).alias("side"),
+                                                    F.greatest("_start", F.lit(0)).alias("quantity"))
+    return cash.unionByName(held)
+
+
+def _admit_segments(orders: DataFrame, rows: int) -> DataFrame:
+    """Admission of accounts with long histories, in parallel segments.
+
+    Each segment starts from the cash and holdings that the ones before it are
+    expected to leave: at first as if all their market orders were filled, then by
+    their last outcome.  The outcome of a segment is final once all before it turned
+    out as expected, so each pass settles one more segment of an account at least,
+    and only what follows the first surprise is repeated.
+    """
+    left = materialize(_with_segments(orders, rows), "order-segments")
+    cash0 = left.groupBy("user_id").agg(F.max("_cash0_cents").alias("_cash0_cents"))
+    expected = materialize(_flows(left.where("order_type = 'market'")), "expected-flows")
+    every = left
+    final = []
+    while True:
+        openings = _openings(expected, cash0, every).join(left.select("user_id", "_segment").distinct(),
+                                                          ["user_id", "_segment"], "left_semi")
+        rows_in = left.unionByName(openings.withColumn("_fill_cents", F.lit(0).cast("bigint"))
+                                   .withColumn("_cash0_cents", F.lit(0).cast("bigint")), allowMissingColumns=True)
+        decided = materialize(_fold(rows_in, FIFO), "segment-admission")
+        found = materialize(_flows(decided.where("status = 'filled'")), "segment-flows")
+        keys = ["user_id", "_segment", "symbol"]
+        settled = expected.join(left.select("user_id", "_segment").distinct(), keys[:2], "left_anti")
+        both = expected.join(left.select(*keys[:2]).distinct(), keys[:2], "left_semi").withColumnsRenamed(
+            {"cents": "old_cents", "quantity": "old_quantity"}).join(found, keys, "full").fillna(0)
+        surprise = both.where("cents != old_cents or quantity != old_quantity").groupBy("user_id").agg(
+            F.min("_segment").alias("_surprise"))
+        surprise = materialize(surprise, "segment-surprises")
+        late = F.col("_segment") > F.col("_surprise")
+        final.append(decided.join(surprise, "user_id", "left").where(F.coalesce(~late, F.lit(True))).drop("_surprise"))
+        if surprise.isEmpty():
+            break
+        expected = materialize(settled.unionByName(found), "expected-flows")
+        left = materialize(left.join(surprise, "user_id").where(late).drop("_surprise"), "order-segments")
+    return reduce(DataFrame.unionByName, final)
+
+
 def _cents(c) -> F.Column:
     return (F.col(c) * 100).cast("bigint") if isinstance(c, str) else (c * 100).cast("bigint")
 
@@ -133,7 +234,8 @@ def _money(cents: str) -> F.Column:
     return (F.col(cents).cast("decimal(20,0)") / 100).cast("decimal(18,2)")
 
 
-def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = FIFO) -> DataFrame:
+def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = FIFO,
+          segment_rows: int = 200_000) -> DataFrame:
     """Validate, price and admit every order of the log.
 
     Returns one row per ``order_id`` with ``user_id, symbol, effective_date,
@@ -141,6 +243,9 @@ def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = F
     orders, ``cash_after``; under the ``oldest_lot`` rule a filled sell also
     carries the lot it closed (``lot_order_id, lot_quantity, lot_price,
     lot_date``).
+
+    Accounts with more than ``segment_rows`` orders are admitted in segments of
+    about that size, except under ``oldest_lot``, whose state is all open lots.
     """
     checked = validate_orders(orders)
     valid = price_orders(checked.filter("ok"), bars)
@@ -150,9 +255,14 @@ def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = F
              .when(F.col("fill_price").isNull(), "no_bar"))
     v = v.withColumn("_early", early)
     runnable = v.filter(F.col("_early").isNull()).withColumn("_fill_cents", _cents("fill_price"))
-    folded_in = (spread(runnable.select(*_FOLD_IN), "user_id")
-                 .sortWithinPartitions("user_id", "effective_date", "order_id"))
-    folded = folded_in.mapInPandas(_admission_fold(rule), _FOLD_OUT)
+    runnable = runnable.withColumn("_segment", F.lit(0).cast("bigint")).select(*_FOLD_IN)
+    busy = orders.groupBy("user_id").count().where(F.col("count") > segment_rows).select("user_id")
+    if rule != FIFO or busy.isEmpty():
+        folded = _fold(runnable, rule)
+    else:
+        busy = materialize(busy, "busy-accounts")
+        folded = _fold(runnable.join(busy, "user_id", "left_anti"), rule).unionByName(
+            _admit_segments(runnable.join(busy, "user_id", "left_semi"), segment_rows))
     decided = folded.select(
         "order_id", "user_id", "symbol", "effective_date", "side", "order_type", "quantity",
         _money("_fill_cents").alias("fill_price"),

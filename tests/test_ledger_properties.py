@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict, deque
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from barflow.operators import ledger as lg
 
@@ -83,3 +85,36 @@ def test_admission_and_fifo_match_simulation(spark, raw):
     assert got_status == want_status
     got_pieces = {(r.buy_order_id, r.sell_order_id): r.quantity for r in lg.fifo_match(admitted).collect()}
     assert got_pieces == want_pieces
+
+
+def test_segments_of_a_busy_account_match_simulation(spark):
+    """Cash and holdings run short again and again, so segments start from wrong guesses."""
+    rng = random.Random(8)
+    ts = dt.datetime(2024, 1, 1)
+    rows = [(i + 1, rng.choice([1, 1, 1, 2]), rng.choice("ab"), rng.choice(DAYS[:2] + DAYS), rng.choice(["buy", "sell"]),
+             rng.choice(["market", "market", "market", "limit"]), 100 * rng.randint(1, 9), rng.randint(500, 1500))
+            for i in range(160)]
+    orders = spark.createDataFrame([(i, u, s, d, side, typ, q, Decimal(c) / 100, None, None, None, "sim", ts)
+                                    for i, u, s, d, side, typ, q, c in rows], ORD)
+    bars = spark.createDataFrame([(s, d, 1.0, 1.0, 1.0, 1.0, 1) for s in "ab" for d in DAYS], BARS)
+    cash0 = {1: 900000, 2: 150000}
+    accounts = spark.createDataFrame([(u, f"u{u}", Decimal(c) / 100, ts) for u, c in cash0.items()],
+                                     "user_id bigint, username string, total_invest decimal(18,2), opened_at timestamp")
+    want, _ = simulate(rows, cash0)
+    whole = lg.admit(orders, accounts, bars).select("order_id", "status", "reason", "cash_after").collect()
+    parts = lg.admit(orders, accounts, bars, segment_rows=45).select("order_id", "status", "reason", "cash_after").collect()
+    assert {r.order_id: r.status for r in parts} == want
+    assert sorted(map(str, parts)) == sorted(map(str, whole))
+
+
+def test_segments_are_ordered_and_bounded(spark):
+    rows = [(i, 1, dt.date(2024, 1, 2 + (i % 40) // 39)) for i in range(2000)]  # nearly all on one day
+    orders = spark.createDataFrame(rows, "order_id bigint, user_id bigint, effective_date date")
+    for c in lg._FOLD_IN:
+        if c not in orders.columns:
+            orders = orders.withColumn(c, F.lit(None).cast("bigint"))
+    found = lg._with_segments(orders, 100).collect()
+    assert len(found) == 2000
+    in_order = [r._segment for r in sorted(found, key=lambda r: (r.effective_date, r.order_id))]
+    assert in_order == sorted(in_order)
+    assert max(in_order.count(s) for s in set(in_order)) <= 300
