@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import ledger as lg
 from barflow.operators import orders as od
+from barflow.operators import portfolio
 from barflow.session import materialize, table_dir
 from barflow.sources import store
 from barflow.sources.tables import read_table, scan_bars
@@ -125,6 +126,17 @@ def holdings_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.holdings_statement(lg.fifo_match(admitted), admitted, _accounts(spark, data_dir))
 
 
+def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash, stock value and total value of every account by day."""
+    return portfolio.portfolio_history(_admitted_table(spark, data_dir), _accounts(spark, data_dir),
+                                       scan_bars(spark, data_dir))
+
+
+def account_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, worst drawdown, volatility and Sharpe ratio of every account."""
+    return portfolio.account_performance(portfolio_history(spark, data_dir), _accounts(spark, data_dir))
+
+
 def publish_admitted(orders: DataFrame, root: str) -> dict[str, str]:
     """Publish admission results and, apart, the rejected orders with their reason."""
     path = store.publish(orders, f"{root}/admitted")
