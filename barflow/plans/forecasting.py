@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.operators import backtest
 from barflow.operators import evaluation as ev
 from barflow.operators import forecasts as fc
+from barflow.operators import revisions
 from barflow.operators import series
 from barflow.operators import signals as sig
 from barflow.plans.indicators import FEATURES_CTE
 from barflow.session import materialize, table_dir
-from barflow.sources import store
+from barflow.sources import feed, store
 from barflow.sources.tables import read_table, scan_bars
 
 
@@ -36,6 +38,18 @@ def store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(store.publish(table, table_dir(spark, "forecasts")))
 
 
+def backtest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each strategy rule was right in each symbol's past."""
+    return backtest.backtest_signals(scan_bars(spark, data_dir), _fc(spark, data_dir))
+
+
+def stale_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast runs that rest on closes which the vendor has since revised or supplied."""
+    fetched = feed.ingest_bars(read_table(spark, data_dir, "raw_bars"))
+    revised = revisions.revised_closes(scan_bars(spark, data_dir), fetched)
+    return revisions.stale_forecast_runs(_fc(spark, data_dir), revised)
+
+
 def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five latest stored forecasts per symbol, oldest first."""
     return fc.latest_forecasts(fc.store_forecasts(_fc(spark, data_dir)))
