@@ -79,7 +79,8 @@ def forecast_signals(bars: DataFrame, forecasts: DataFrame) -> DataFrame:
     runs = runs.groupBy("symbol", "as_of").agg(F.max_by("steps", F.struct("written_at", "run_id")).alias("steps"))
     rows = asof_lookup(runs, _with_recent_closes(bars), ["symbol"], "as_of", "date", ["recent", "outcome"])
     rows = rows.where("recent is not null").withColumn("last", F.element_at("recent", -1))
-    change = F.transform("steps", lambda s: F.try_divide(F.coalesce(s["yhat"], F.col("last")) - F.col("last"), F.col("last")))
+    last = F.col("last")
+    change = F.transform("steps", lambda s: F.try_divide(F.coalesce(s["yhat"], last) - last, last))
     mean = F.aggregate(change, F.lit(0.0), lambda a, x: a + x) / F.size("steps")
     series = F.concat("recent", F.transform("steps", lambda s: s["yhat"]))
     rows = rows.withColumns({"expected": F.round(F.coalesce(100 * mean, F.lit(0.0)), 6), "series": series})
@@ -97,7 +98,8 @@ def backtest_signals(bars: DataFrame, forecasts: DataFrame) -> DataFrame:
     """
     rows = with_outcomes(spread(bars, "symbol"))
     signals = indicator_signals(rows).unionByName(forecast_signals(rows, forecasts)).where("outcome is not null")
-    right = (F.when(F.col("action") == "buy", F.col("outcome") > 0).when(F.col("action") == "sell", F.col("outcome") < 0)
+    right = (F.when(F.col("action") == "buy", F.col("outcome") > 0)
+             .when(F.col("action") == "sell", F.col("outcome") < 0)
              .otherwise(F.abs("outcome") <= RETURN_BAND))
     return signals.groupBy("symbol", "rule", "action").agg(
         F.count("*").alias("signals"), F.avg(right.cast("double")).alias("hit_rate"),

@@ -32,9 +32,11 @@ def _stretches(rows: DataFrame, last_day: Column, *keys: str) -> DataFrame:
 
 
 def _packed_closes(bars: DataFrame, calendar: DataFrame, last_day: Column) -> DataFrame:
-    """symbol, block, ``closes``: the latest close known on each day of the block."""
+    """symbol, block, ``closes``: the latest close known on each day of the block, in
+    ten-thousandths, so that values add up as integers."""
+    units = (F.col("close").cast("decimal(18,4)") * 10_000).cast("bigint")
     known = bars.where("close is not null and not isnan(close)").join(calendar, "date")
-    known = _stretches(known.select("symbol", "day", F.col("close").cast("decimal(18,4)").alias("close")), last_day, "symbol")
+    known = _stretches(known.select("symbol", "day", units.alias("close")), last_day, "symbol")
     daily = known.select("symbol", "close", F.explode(F.sequence("day", "until")).alias("day"))
     return daily.groupBy("symbol", F.expr(f"day div {BLOCK}").alias("block")).agg(
         F.collect_list(F.struct("day", "close")).alias("closes"))
@@ -62,13 +64,16 @@ def portfolio_history(admitted: DataFrame, accounts: DataFrame, bars: DataFrame)
     held = _stretches(held, last_day, "user_id", "symbol").where("quantity != 0")
     held = held.withColumn("block", F.explode(F.expr(f"sequence(day div {BLOCK}, until div {BLOCK})")))
     priced = held.join(_packed_closes(bars, calendar, last_day), ["symbol", "block"])
-    within = F.filter("closes", lambda c: (c["day"] >= F.col("day")) & (c["day"] <= F.col("until")))
-    priced = priced.select("user_id", "quantity", F.explode(within).alias("c"))
-    stock = priced.groupBy("user_id", F.col("c.day").alias("day")).agg(
-        F.round(F.sum(F.col("quantity") * F.col("c.close")), 2).cast("decimal(18,2)").alias("stock_value"))
+    priced = priced.select("user_id", "quantity", "day", "until", F.explode("closes").alias("at"))
+    priced = priced.where("at.day between day and until").select(
+        "user_id", "at.day", F.expr("quantity * at.close").alias("units"))
+    stock = priced.groupBy("user_id", "day").agg(F.sum("units").alias("units"))
+    stock = stock.select("user_id", "day", F.round(F.col("units").cast("decimal(20,0)") / 10_000, 2)
+                         .cast("decimal(18,2)").alias("stock_value"))
 
     cash = changes.groupBy("user_id", "day").agg(F.sum("flow").alias("flow"))
-    cash = cash.withColumn("flow", so_far("flow", "user_id")).join(accounts.select("user_id", "total_invest"), "user_id")
+    invested = accounts.select("user_id", "total_invest")
+    cash = cash.withColumn("flow", so_far("flow", "user_id")).join(invested, "user_id")
     cash = cash.withColumn("cash", (F.col("total_invest") + F.col("flow")).cast("decimal(18,2)"))
     cash = _stretches(cash, last_day, "user_id").withColumnRenamed("day", "ordered")
     days = cash.select("user_id", "cash", "ordered", F.explode(F.sequence("ordered", "until")).alias("day"))
@@ -86,7 +91,8 @@ def account_performance(history: DataFrame, accounts: DataFrame) -> DataFrame:
     ``trough_date`` is the first day of the worst.  Quotients by zero are 0.
     """
     invested = accounts.select("user_id", F.col("total_invest").cast("double").alias("invested"))
-    rows = history.select("user_id", "date", F.col("total_value").cast("double").alias("value")).join(invested, "user_id")
+    rows = history.select("user_id", "date", F.col("total_value").cast("double").alias("value"))
+    rows = rows.join(invested, "user_id")
     by_day = Window.partitionBy("user_id").orderBy("date")
     peak = F.greatest("invested", F.max("value").over(by_day))
     before = F.lag("value").over(by_day)

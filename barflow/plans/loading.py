@@ -7,6 +7,8 @@ published; the next run replaces it for all readers.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,34 +57,62 @@ def run_refresh(spark: SparkSession, bars: DataFrame, raw: DataFrame, root: str)
     return store.publish(feed.refresh_bars(bars, raw), root)
 
 
+def run_merge(spark: SparkSession, bars: DataFrame, raw: DataFrame, root: str) -> str:
+    """Publish ``bars`` with the revisions of a fetch under ``root``."""
+    return store.publish(feed.merge_bar_revisions(bars, raw), root)
+
+
+def stored_bars(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The bars last published under ``root``, or those of the data folder before
+    anything was: what the next refresh or merge of a lasting store starts from."""
+    if store.current_version(spark, root):
+        return store.read_current(spark, root)
+    return scan_bars(spark, data_dir)
+
+
 def refresh_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace fetched symbols' series with the cleaned fetch."""
+    """Replace fetched symbols' series with the cleaned fetch.  Starts from the data
+    folder and publishes a table of its own."""
     bars = scan_bars(spark, data_dir)
-    path = run_refresh(spark, bars, _raw(spark, data_dir), table_dir(spark, "bars"))
+    path = run_refresh(spark, bars, _raw(spark, data_dir), table_dir(spark, "refreshed-bars"))
     return bars if path is None else spark.read.parquet(path)
 
 
 def merge_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the cleaned fetch into the stored bars."""
-    merged = feed.merge_bar_revisions(scan_bars(spark, data_dir), _raw(spark, data_dir))
-    return spark.read.parquet(store.publish(merged, table_dir(spark, "bars")))
+    """Upsert the cleaned fetch into the stored bars.  Starts from the data folder and
+    publishes a table of its own."""
+    return spark.read.parquet(run_merge(spark, scan_bars(spark, data_dir), _raw(spark, data_dir),
+                                        table_dir(spark, "merged-bars")))
 
 
 def open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts granted to new sign-up names, also added to the account table."""
+    """Accounts granted to new sign-up names, also added to the account table that is
+    kept for this data folder."""
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return run_open_accounts(spark, read_table(spark, data_dir, "signups"), read_table(spark, data_dir, "accounts"),
-                             table_dir(spark, "accounts"))
+                             table_dir(spark, f"accounts-{folder}"))
 
 
 def run_open_accounts(spark: SparkSession, signups: DataFrame, accounts: DataFrame, root: str) -> DataFrame:
-    """Publish ``accounts`` and those granted to ``signups`` under ``root``.
-
-    Repeating the same requests adds nothing: from the same accounts they get
-    the same ids again, and from the published table none is granted."""
-    granted = materialize(acc.open_accounts(signups, accounts), "granted-accounts")
-    new_rows = granted.select("user_id", "username", "total_invest", F.current_timestamp().alias("opened_at"))
-    store.publish(accounts.unionByName(new_rows), root)
-    return granted
+    """Grant accounts to ``signups`` and add them to the account table at ``root``,
+    which starts as ``accounts`` and keeps all that were granted before.
+
+    Repeating the same requests returns the same accounts and adds nothing."""
+    live = accounts
+    if store.current_version(spark, root):
+        live = store.read_current(spark, root)
+        live = live.unionByName(accounts.join(live, "user_id", "left_anti"))
+    name = F.lower("username")
+    known = live.select(name.alias("_name"), F.col("user_id").alias("_known"))
+    top = live.agg(F.coalesce(F.max("user_id"), F.lit(0))).first()[0]
+    granted = acc.open_accounts(signups, accounts).withColumn("_name", name).join(known, "_name", "left")
+    granted = materialize(granted.withColumn("user_id", F.coalesce("_known", F.lit(top) + F.col("request_id"))),
+                          "granted-accounts")
+    added = granted.where("_known is null").select("user_id", "username", "total_invest",
+                                                   F.current_timestamp().alias("opened_at"))
+    if live is accounts or not added.isEmpty():
+        store.publish(live.unionByName(added), root)
+    return granted.select("request_id", "user_id", "username", "total_invest")
 
 
 def chart_export(spark: SparkSession, data_dir: str) -> DataFrame:

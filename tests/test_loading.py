@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 import os
 import tempfile
 
@@ -115,6 +116,34 @@ def test_repeated_signups_add_no_accounts(spark, odd_dir, tmp_path):
     assert store.read_current(spark, root).count() == table.count()
 
 
+def test_later_signups_keep_accounts_granted_before(spark, tmp_path):
+    ts = dt.datetime(2025, 1, 1)
+    accounts = spark.createDataFrame([(10, "carol", Decimal(1), ts)], "user_id bigint, username string, "
+                                     "total_invest decimal(18,2), opened_at timestamp")
+    # made-up sign-up names for the test
+    first, second = (spark.createDataFrame([(1, n, ts), (2, "Dan", ts)], "request_id bigint, username string, "
+                                           "requested_at timestamp") for n in ("alice", "bob"))
+    root = str(tmp_path / "accounts")
+    one = {r.username: r.user_id for r in plan.run_open_accounts(spark, first, accounts, root).collect()}
+    for _ in range(2):
+        two = {r.username: r.user_id for r in plan.run_open_accounts(spark, second, accounts, root).collect()}
+        table = {r.username: r.user_id for r in store.read_current(spark, root).collect()}
+        assert table == {"carol": 10} | one | two and len(set(table.values())) == 4
+        assert one["Dan"] == two["Dan"]
+
+
+def test_a_merge_after_a_refresh_keeps_both(spark, odd_dir, tmp_path):
+    root = str(tmp_path / "bars")
+    assert plan.stored_bars(spark, odd_dir, root).count() == scan_bars(spark, odd_dir).count()
+    fetches = [_raw(spark, [("new.1", "2025-01-02", "1", "1", "1", c, "1"), (s, "2025-01-03", "1", "1", "1", c, "1")])
+               for s, c in (("new.2", "5"), ("new.3", "7"))]
+    plan.run_refresh(spark, plan.stored_bars(spark, odd_dir, root), fetches[0], root)
+    plan.run_merge(spark, plan.stored_bars(spark, odd_dir, root), fetches[1], root)
+    found = plan.stored_bars(spark, odd_dir, root)
+    assert {r.symbol: r.close for r in found.where("symbol like 'new%'").collect()} == {"new.1": 7, "new.2": 5, "new.3": 7}
+    assert found.count() == scan_bars(spark, odd_dir).count() + 3
+
+
 def test_second_load_replaces_the_first(spark, odd_dir, sf_small):
     root = table_dir(spark, "feed") + "/bars"
     for folder in (odd_dir, sf_small):
