@@ -19,6 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.session import materialize
+
+#: Records in one archive file at most.
+FILE_RECORDS = 20_000
 VERSION = b"WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r\n")
@@ -73,14 +77,16 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 0) -> None:
     ``min_payload`` bytes the one with the largest page_id is written as
     response, the others as revisits of it; copies of that very row, and rows
     without a page_id, are responses too.  Files are gzip members end to end,
-    one file per partition.
+    one file or more per partition.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumns({"payload_key": F.sha2("html", 256), "size": F.octet_length("html")})
     last = (rows.where(F.col("size") >= min_payload).groupBy("payload_key")
             .agg(F.max("page_id").alias("last"), F.count("*").alias("n"))
             .where("n > 1").select("payload_key", "last"))
-    # adaptive execution splits the partition of a payload that very many pages share
+    # written first: adaptive execution can split the partition of a payload that very many
+    # pages share only if the other side is not grouped in the same stage
+    last = materialize(last, "repeated-payloads")
     joined = rows.join(last, "payload_key", "left").select("page_id", "url", "html", "last")
 
     def run(batches):
@@ -92,7 +98,8 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 0) -> None:
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
 
     records = joined.mapInArrow(run, "record binary")
-    records.select(F.col("record").cast("string")).write.text(path, lineSep="\x00")
+    records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", FILE_RECORDS).text(
+        path, lineSep="\x00")
 
 
 @dataclass
@@ -129,11 +136,16 @@ def _parse(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int] | None
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The content of the gzip member at ``at`` and where it ends, if it is whole."""
     unpacker = zlib.decompressobj(31)
-    try:
-        content = unpacker.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None
-    return (content, len(data) - len(unpacker.unused_data)) if unpacker.eof else None
+    view, content, size = memoryview(data), [], 1 << 12
+    # the unpacker copies what it is given beyond the member, so it gets a little at a time
+    while at < len(data) and not unpacker.eof:
+        try:
+            content.append(unpacker.decompress(view[at:at + size]))
+        except zlib.error:
+            return None
+        at = min(at + size, len(data))
+        size = min(2 * size, 1 << 20)
+    return (b"".join(content), at - len(unpacker.unused_data)) if unpacker.eof else None
 
 
 def _next_start(data: bytes, at: int) -> int:
@@ -207,7 +219,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     every byte range that had to be skipped (``gap``, with start, end and reason).
 
     A file is read whole by one task, so archives should stay well below the
-    memory of a task; the writer makes one file per partition.
+    memory of a task; the writer puts at most ``FILE_RECORDS`` records into one.
     """
     names = [part.split()[0] for part in READ_FIELDS.split(", ")]
 
