@@ -73,3 +73,9 @@ def test_trees_learn_lexical_differences(spark):
         table.where("hash(url) % 3 = 0"))
     right = model.transform(tested).where("prediction = blocked").count()
     assert right > 0.95 * tested.count()
+
+
+def test_no_pages(spark, tmp_path):
+    empty = spark.createDataFrame([], "page_id bigint, url string, html string, size int")
+    warc.write_archives(empty, str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).where("entry = 'record'").count() == 0
