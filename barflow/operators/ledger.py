@@ -19,6 +19,7 @@ sell.
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -235,8 +236,8 @@ def _money(cents: str) -> F.Column:
 
 
 def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = FIFO,
-          segment_rows: int = 200_000) -> DataFrame:
-    """Validate, price and admit every order of the log.
+          segment_rows: int = 200_000, check: Callable[[DataFrame], DataFrame] = validate_orders) -> DataFrame:
+    """Validate (with ``check``), price and admit every order of the log.
 
     Returns one row per ``order_id`` with ``user_id, symbol, effective_date,
     side, order_type, quantity, fill_price, status, reason`` and, for filled
@@ -247,7 +248,7 @@ def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = F
     Accounts with more than ``segment_rows`` orders are admitted in segments of
     about that size, except under ``oldest_lot``, whose state is all open lots.
     """
-    checked = validate_orders(orders)
+    checked = check(orders)
     valid = price_orders(checked.filter("ok"), bars)
     acct = accounts.select("user_id", _cents("total_invest").alias("_cash0_cents"))
     v = valid.join(acct, "user_id", "left")
@@ -334,6 +335,35 @@ def close_oldest_lot(admitted_oldest: DataFrame) -> DataFrame:
                        F.col("effective_date").alias("sell_date"))
 
 
+def simulator_lots(admitted_oldest: DataFrame) -> DataFrame:
+    """Every lot bought under the oldest-lot rule, with the sale that closed it whole,
+    its profit and profit rate in percent; these are null while the lot is open."""
+    filled = admitted_oldest.where("status = 'filled'")
+    bought = filled.where("side = 'buy'").select(
+        "user_id", "symbol", F.col("order_id").alias("buy_order_id"), "quantity",
+        F.col("effective_date").alias("buy_date"), F.col("fill_price").alias("buy_price"))
+    sold = filled.where("side = 'sell'").select(
+        F.col("lot_order_id").alias("buy_order_id"), F.col("order_id").alias("sell_order_id"),
+        F.col("effective_date").alias("sell_date"), F.col("fill_price").alias("sell_price"))
+    lots = bought.join(sold, "buy_order_id", "left")
+    profits = realized_pnl(lots).select("buy_order_id", "profit", "profit_rate")
+    return lots.join(profits, "buy_order_id", "left")
+
+
+def simulator_statement(admitted_oldest: DataFrame, lots: DataFrame, accounts: DataFrame,
+                        bars: DataFrame) -> DataFrame:
+    """Lots bought and closed, realised profit, cash and values of every account."""
+    moved = admitted_oldest.withColumn("quantity", F.coalesce("lot_quantity", "quantity"))
+    counts = lots.groupBy("user_id").agg(
+        F.count("*").alias("filled_buys"), F.count("sell_order_id").alias("closed_lots"),
+        F.sum("profit").alias("realized_profit"))
+    values = settle(moved, lots, accounts, bars).join(counts, "user_id", "left")
+    return values.select(
+        "user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("filled_buys", "closed_lots")],
+        F.coalesce("realized_profit", F.lit(0)).cast("decimal(18,2)").alias("realized_profit"),
+        "cash", "stock_value", "total_value", "profit")
+
+
 def realized_pnl(pieces: DataFrame) -> DataFrame:
     """Profit and profit rate of every sold piece."""
     sold = pieces.filter(F.col("sell_order_id").isNotNull())

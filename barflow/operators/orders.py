@@ -9,7 +9,7 @@ and the join key spreads one busy symbol over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.asof import asof_lookup
@@ -21,6 +21,10 @@ ORDER_TYPES = ["market", "limit"]
 LOT_SIZE = 100
 
 
+def _month(day: Column) -> Column:
+    return F.trunc(day, "month")
+
+
 def validate_orders(orders: DataFrame) -> DataFrame:
     """Normalise side and type (defaults buy, market) and give the first
     rejection reason, or null for a valid order.  Retried submissions (a
@@ -48,6 +52,27 @@ def check_orders(o: DataFrame) -> DataFrame:
     return o.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
 
 
+def check_simulator_orders(orders: DataFrame) -> DataFrame:
+    """Normalise and check the orders of the historical simulator (route ``sim``).
+
+    The simulator fills every order at once, so a limit order becomes a market order
+    at its price.  A sale closes a whole lot on its ``close_date``: that date takes the
+    place of ``date``, and its own quantity is neither needed nor checked (0 if null).
+    Everything else is checked as in :func:`validate_orders`.
+    """
+    sale = F.lower(strip("side")) == "sell"
+    sim = orders.where("route = 'sim'").withColumns({
+        "date": F.when(sale, F.col("close_date")).otherwise(F.col("date")),
+        "_asked": F.col("quantity"),
+        "quantity": F.when(sale, F.lit(LOT_SIZE)).otherwise(F.col("quantity"))})
+    sale = F.col("side") == "sell"
+    return validate_orders(sim).withColumns({
+        "quantity": F.when(sale, F.coalesce("_asked", F.lit(0))).otherwise(F.col("_asked")),
+        "reason": F.when(sale & (F.col("reason") == "no_date"), "no_close_date").otherwise(F.col("reason")),
+        "order_type": F.when(F.col("order_type") == "limit", "market").otherwise(F.col("order_type")),
+    }).drop("_asked")
+
+
 def price_orders(valid: DataFrame, bars: DataFrame) -> DataFrame:
     """Add ``effective_date``, ``fill_price`` and ``cost`` to valid orders.
 
@@ -72,7 +97,7 @@ def limit_fill_check(priced: DataFrame, bars: DataFrame) -> DataFrame:
     there is no such bar or its low or high is missing."""
     bar = bars.select("symbol", "date", "low", "high")
     j = asof_lookup(priced.select("order_id", "symbol", "effective_date", "price"), bar, ["symbol"],
-                    "effective_date", "date", ["low", "high"], "forward", prefix="bar_")
+                    "effective_date", "date", ["low", "high"], "forward", prefix="bar_", bucket=_month)
     has_price = F.col("price").isNotNull() & (F.col("price") > 0)
     p = F.col("price").cast("double")
     known = F.col("bar_low").isNotNull() & F.col("bar_high").isNotNull()
@@ -124,7 +149,7 @@ def bracket_exit(priced_buys: DataFrame, bars: DataFrame) -> DataFrame:
     hits = (pairs.filter(reaches(F.col("low"), F.col("high")))
             .groupBy("order_id").agg(F.min_by(info, "date").alias("t")))
     ends = asof_lookup(o.select("order_id", "symbol", "effective_date", "_end"), b.select("symbol", "date", "close"),
-                       ["symbol"], "_end", "date", ["close"], "backward", prefix="z_")
+                       ["symbol"], "_end", "date", ["close"], "backward", prefix="z_", bucket=_month)
     ends = ends.filter(F.col("z_date") >= F.col("effective_date")).select("order_id", "z_date", "z_close")
     out = orders.select("order_id").join(hits, "order_id", "left").join(ends, "order_id", "left")
 

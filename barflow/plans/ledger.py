@@ -169,17 +169,31 @@ def settle_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out["statement"])
 
 
+def settle_simulator_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement of every account in the historical simulator, where limit orders fill
+    at once and a sale closes the oldest lot whole.  Rejected orders are stored apart with
+    their reason, and every lot with its sale and profit."""
+    root = table_dir(spark, "simulator")
+    accounts, bars = _accounts(spark, data_dir), scan_bars(spark, data_dir)
+    decided = lg.admit(_orders(spark, data_dir), accounts, bars, lg.OLDEST_LOT, check=od.check_simulator_orders)
+    admitted = spark.read.parquet(publish_admitted(decided, root)["admitted"])
+    lots = spark.read.parquet(store.publish(lg.simulator_lots(admitted), f"{root}/lots"))
+    return lg.simulator_statement(admitted, lots, accounts, bars)
+
+
 # --- SQL statements of the same results -------------------------------------
 
 _STRIP = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
 
-CHECKED_CTE = f"""
+SUBMITTED_CTE = f"""
 o1 AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id) AS dup FROM trade_orders) WHERE dup = 1),
 o2 AS (
   SELECT order_id, user_id, symbol, date, COALESCE(lower({_STRIP.format(c='side')}), 'buy') AS side,
          COALESCE(lower({_STRIP.format(c='order_type')}), 'market') AS order_type, quantity, price,
          stop_loss, take_profit, close_date, route, created_at
-  FROM o1),
+  FROM o1)"""
+
+CHECKED_CTE = SUBMITTED_CTE + """,
 checked AS (
   SELECT *, CASE WHEN side NOT IN ('buy', 'sell') THEN 'unknown_side'
                  WHEN order_type NOT IN ('market', 'limit') THEN 'unknown_type'
@@ -441,3 +455,43 @@ SELECT a.user_id, COALESCE(buys, 0) AS buys, COALESCE(sells, 0) AS sells, COALES
        COALESCE(rejected, 0) AS rejected, CAST(COALESCE(bought, 0) AS DECIMAL(18, 2)) AS bought_value,
        CAST(COALESCE(sold, 0) AS DECIMAL(18, 2)) AS sold_value
 FROM accounts a LEFT JOIN ag ON ag.user_id = a.user_id"""
+
+SIMULATOR_CTE = "WITH RECURSIVE " + SUBMITTED_CTE + """,
+days AS (
+  SELECT * REPLACE (CASE WHEN side = 'sell' THEN close_date ELSE date END AS date) FROM o2 WHERE route = 'sim'),
+checked AS (
+  SELECT order_id, user_id, symbol, date AS effective_date, side, 'market' AS order_type, price,
+         CASE WHEN side = 'sell' THEN COALESCE(quantity, 0) ELSE quantity END AS quantity,
+         CASE WHEN side NOT IN ('buy', 'sell') THEN 'unknown_side'
+              WHEN order_type NOT IN ('market', 'limit') THEN 'unknown_type'
+              WHEN side = 'buy' AND (quantity IS NULL OR quantity <= 0 OR quantity % 100 <> 0) THEN 'bad_quantity'
+              WHEN date IS NULL THEN CASE WHEN side = 'sell' THEN 'no_close_date' ELSE 'no_date' END
+              WHEN order_type = 'limit' AND (price IS NULL OR price <= 0) THEN 'no_limit_price' END AS reason
+  FROM days),
+priced AS (
+  SELECT c.*, CAST(CASE WHEN c.price > 0 THEN c.price ELSE CAST(b.close AS DECIMAL(18, 2)) END AS DECIMAL(18, 2))
+           AS fill_price
+  FROM checked c LEFT JOIN bars b ON b.symbol = c.symbol AND b.date = c.effective_date
+  WHERE c.reason IS NULL),""" + _fold_cte("oldest")
+
+SETTLE_SIMULATOR_ORDERS_SQL = SIMULATOR_CTE + """,
+fl AS (SELECT * FROM admitted WHERE status = 'filled'),
+sold AS (SELECT *, (fill_price - CAST(lot.c AS DECIMAL(38, 0)) / 100) * lot.q AS gain FROM fl WHERE side = 'sell'),
+px AS (SELECT symbol, CAST(ARG_MAX(close, date) AS DECIMAL(18, 4)) AS px FROM bars WHERE close IS NOT NULL
+       GROUP BY symbol),
+bought AS (
+  SELECT b.user_id, COUNT(*) AS n, SUM(b.fill_price * b.quantity) AS paid,
+         SUM(CASE WHEN s.order_id IS NULL THEN COALESCE(b.quantity * px.px, 0) ELSE 0 END) AS sv
+  FROM fl b LEFT JOIN sold s ON s.lot.id = b.order_id LEFT JOIN px ON px.symbol = b.symbol
+  WHERE b.side = 'buy' GROUP BY b.user_id),
+closed AS (SELECT user_id, COUNT(*) AS n, SUM(gain) AS gain, SUM(fill_price * lot.q) AS got FROM sold GROUP BY user_id),
+st AS (
+  SELECT a.user_id, a.total_invest, COALESCE(b.n, 0) AS filled_buys, COALESCE(c.n, 0) AS closed_lots,
+         CAST(COALESCE(c.gain, 0) AS DECIMAL(18, 2)) AS realized_profit,
+         CAST(a.total_invest - COALESCE(b.paid, 0) + COALESCE(c.got, 0) AS DECIMAL(18, 2)) AS cash,
+         CAST(ROUND(COALESCE(b.sv, 0), 2) AS DECIMAL(18, 2)) AS stock_value
+  FROM accounts a LEFT JOIN bought b ON b.user_id = a.user_id LEFT JOIN closed c ON c.user_id = a.user_id)
+SELECT user_id, filled_buys, closed_lots, realized_profit, cash, stock_value,
+       CAST(cash + stock_value AS DECIMAL(18, 2)) AS total_value,
+       CAST(cash + stock_value - total_invest AS DECIMAL(18, 2)) AS profit
+FROM st"""

@@ -29,6 +29,7 @@ CASES = [
     ("order_history", plan.order_history, plan.ORDER_HISTORY_SQL, ["order_id"]),
     ("holdings_statement", plan.holdings_statement, plan.HOLDINGS_STATEMENT_SQL, ["buy_order_id", "sell_order_id"]),
     ("settle_order_log", plan.settle_order_log, plan.SETTLE_ORDER_LOG_SQL, ["user_id"]),
+    ("settle_simulator_orders", plan.settle_simulator_orders, plan.SETTLE_SIMULATOR_ORDERS_SQL, ["user_id"]),
 ]
 
 
@@ -100,6 +101,37 @@ def test_oldest_lot_rule_closes_whole_lot(spark):
     assert {r.order_id: r.reason for r in admitted.collect()}[5] == "no_open_lot"
 
 
+def test_simulator_fills_limits_and_sells_whole_lots(spark):
+    d1, d2, d3 = dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2024, 1, 4)
+    rows = [(d1, "buy", "limit", 300, "10.00", None, None, None),    # fills at once at its price
+            (d2, "buy", "market", 200, None, None, None, None),      # at the close of 12
+            (None, "sell", "limit", None, "15.00", None, None, d3),  # closes the lot of 300 whole
+            (d1, "sell", "market", 100, None, None, None, None),     # has no close date
+            (d3, "buy", "market", 150, "1.00", None, None, None),    # no round lot
+            (None, "sell", "market", 100, None, None, None, d1)]     # closes the first lot on the day it was bought
+    bars = _bars(spark, [(d1, 1.0, 20.0, 10.0), (d2, 1.0, 20.0, 12.0), (d3, 1.0, 20.0, 14.0)])
+    accounts = _accounts(spark, "10000.00")
+
+    def settle(orders):
+        admitted = lg.admit(orders, accounts, bars, lg.OLDEST_LOT, check=od.check_simulator_orders)
+        lots = lg.simulator_lots(admitted)
+        return admitted, lots, lg.simulator_statement(admitted, lots, accounts, bars).first()
+
+    admitted, lots, out = settle(_orders(spark, rows[:5]))
+    reasons = {r.order_id: r.reason for r in admitted.collect()}
+    assert reasons == {1: None, 2: None, 3: None, 4: "no_close_date", 5: "bad_quantity"}
+    by_lot = {r.buy_order_id: r for r in lots.collect()}
+    assert (by_lot[1].sell_order_id, by_lot[1].sell_date, by_lot[1].profit, by_lot[1].profit_rate) == (
+        3, d3, Decimal("1500.00"), 50.0)
+    assert by_lot[2].sell_order_id is None and by_lot[2].profit is None
+    assert (out.filled_buys, out.closed_lots, out.realized_profit) == (2, 1, Decimal("1500.00"))
+    assert (out.cash, out.stock_value, out.profit) == (Decimal("9100.00"), Decimal("2800.00"), Decimal("1900.00"))
+
+    # a limit order does what a market order with its price does
+    as_market = [(d, side, "market", q, p, sl, tp, cd) for d, side, _, q, p, sl, tp, cd in rows]
+    assert settle(_orders(spark, rows))[2] == settle(_orders(spark, as_market))[2]
+
+
 def test_bracket_exit_levels(spark):
     d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
     orders = _orders(spark, [(d1, "buy", "market", 100, "100.00", 90.0, 110.0, d2),
