@@ -9,13 +9,20 @@ repeat is, and a document may exceed neither limit.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import count
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.llm.periodic_runs import common_length
+from barflow.llm.rolling import RangeHash, mix
 from barflow.llm.texts import boxed, map_texts
 
+#: Neighbouring suffixes that are compared at once.
+BLOCK = 1 << 20
+
 SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\x0c"
 _NOT_WORD_CHARS = _SPACES + bytes(range(0x80, 0xC0))
@@ -28,9 +35,9 @@ def longest_repeats(ids: np.ndarray) -> np.ndarray:
     """For each position, how many items starting there also start, equal and in
     the same order, at another position (overlaps count).
 
-    Builds the suffix array by prefix doubling, keeping the ranks of every
-    doubling; the common prefix of neighbouring suffixes is then added up from
-    the largest power of two to the smallest.
+    Builds the suffix array by prefix doubling; the common prefix of neighbouring
+    suffixes is then found by hashes of ranges, a block of neighbours at a time, so
+    memory grows with the number of items alone.
     """
     n = len(ids)
     best = np.zeros(n, np.int64)
@@ -41,7 +48,6 @@ def longest_repeats(ids: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(new)
     rank = np.empty(n, np.int64)
     rank[order] = starts[np.cumsum(new) - 1]
-    levels = [rank]
     step = 1
     sizes = np.diff(np.r_[starts, n])
     live = order[np.repeat(sizes > 1, sizes)]
@@ -56,25 +62,22 @@ def longest_repeats(ids: np.ndarray) -> np.ndarray:
         part_start = np.flatnonzero(part)
         first_of_part = part_start[np.cumsum(part) - 1]
         first_of_group = np.flatnonzero(group)[np.cumsum(group) - 1]
-        rank = rank.copy()
         rank[live] = old + first_of_part - first_of_group
-        levels.append(rank)
         step *= 2
         sizes = np.diff(np.r_[part_start, len(at)])
         live = live[np.repeat(sizes > 1, sizes)]
     suffixes = np.empty(n, np.int64)
     suffixes[rank] = np.arange(n)
-    a, b = suffixes[:-1], suffixes[1:]
-    same = levels[0][a] == levels[0][b]
-    a, b = a[same], b[same]
-    common = np.zeros(len(a), np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        i, j = a + common, b + common
-        inside = (i < n) & (j < n)
-        equal = inside & (levels[k][np.minimum(i, n - 1)] == levels[k][np.minimum(j, n - 1)])
-        common += equal * (1 << k)
-    np.maximum.at(best, a, common)
-    np.maximum.at(best, b, common)
+    del rank
+    hashes = RangeHash(mix(ids.astype(np.uint64) + np.uint64(1)))
+    for at in range(0, n - 1, BLOCK):
+        near = suffixes[at:at + BLOCK + 1]
+        same = ids[near[:-1]] == ids[near[1:]]
+        a, b = near[:-1][same], near[1:][same]
+        common = common_length(hashes, a, b)
+        # a suffix stands in one pair as the first and in one as the second
+        best[a] = np.maximum(best[a], common)
+        best[b] = np.maximum(best[b], common)
     return best
 
 
@@ -87,19 +90,18 @@ def _covered(starts: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
 
 
 def measure(texts: list[bytes], min_repeat: int) -> dict:
-    words = [t.split() for t in texts]
+    numbers = defaultdict(count().__next__)  # of distinct words
+    words = [np.fromiter(map(numbers.__getitem__, t.split()), np.int64) for t in texts]
     counts = np.array([len(w) for w in words], np.int64)
     lines = [[x for x in t.split(b"\n") if x.strip()] for t in texts]
-    flat = np.empty(int(counts.sum()), object)
-    flat[:] = [x for w in words for x in w]
-    ids = pd.factorize(flat)[0].astype(np.int64) if len(flat) else np.zeros(0, np.int64)
+    ids = np.concatenate([np.zeros(0, np.int64), *words])
     # items of different documents never equal, nor do the separators between them
     ends = np.cumsum(counts + 1) - 1
-    total = len(flat) + len(texts)
+    total = len(ids) + len(texts)
     items = np.empty(total, np.int64)
     is_word = np.ones(total, bool)
     is_word[ends] = False
-    distinct = int(ids.max(initial=-1)) + 2
+    distinct = len(numbers) + 1
     document = np.arange(len(texts))
     items[is_word] = ids + np.repeat(document, counts) * distinct
     items[ends] = document * distinct + distinct - 1
