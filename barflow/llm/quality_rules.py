@@ -23,6 +23,9 @@ from barflow.llm.texts import boxed, map_texts
 #: Neighbouring suffixes that are compared at once.
 BLOCK = 1 << 20
 
+#: Common prefixes up to this length are found item by item.
+SHORT = 6
+
 SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\x0c"
 _NOT_WORD_CHARS = _SPACES + bytes(range(0x80, 0xC0))
@@ -70,11 +73,17 @@ def longest_repeats(ids: np.ndarray) -> np.ndarray:
     suffixes[rank] = np.arange(n)
     del rank
     hashes = RangeHash(mix(ids.astype(np.uint64) + np.uint64(1)))
+    ended = np.r_[ids, -1]
     for at in range(0, n - 1, BLOCK):
         near = suffixes[at:at + BLOCK + 1]
         same = ids[near[:-1]] == ids[near[1:]]
         a, b = near[:-1][same], near[1:][same]
-        common = common_length(hashes, a, b)
+        common = np.ones(len(a), np.int64)
+        more = np.arange(len(a))
+        for k in range(1, SHORT):  # most neighbours part soon
+            more = more[ended[a[more] + k] == ended[b[more] + k]]
+            common[more] += 1
+        common[more] = common_length(hashes, a[more], b[more])
         # a suffix stands in one pair as the first and in one as the second
         best[a] = np.maximum(best[a], common)
         best[b] = np.maximum(best[b], common)
