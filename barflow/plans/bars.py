@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.operators import market
 from barflow.operators import resample as rs
 from barflow.operators import series
 from barflow.sources.tables import read_table, scan_bars as _scan
@@ -63,12 +64,43 @@ def liquidity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.liquidity_profile(_scan(spark, data_dir))
 
 
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily index bars of the whole market, with its members, advancers and decliners."""
+    return market.market_index(_scan(spark, data_dir))
+
+
 LIQUIDITY_PROFILE_SQL = """
 SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month_start, COUNT(*) AS n_bars,
        COUNT(*) FILTER (WHERE volume = 0) AS suspended, AVG(volume) AS avg_volume,
        COUNT(*) FILTER (WHERE close IS NULL) AS null_closes
 FROM bars GROUP BY symbol, date_trunc('month', date)"""
 
+MARKET_INDEX_SQL = """
+WITH p AS (
+  SELECT symbol, date, volume, CASE WHEN isfinite(close) AND close > 0 THEN close END AS c,
+         CASE WHEN isfinite(open) AND open > 0 THEN open END AS o,
+         CASE WHEN isfinite(high) AND high > 0 THEN high END AS h,
+         CASE WHEN isfinite(low) AND low > 0 THEN low END AS l
+  FROM bars),
+closes AS (SELECT symbol, date, LAG(c) OVER (PARTITION BY symbol ORDER BY date) AS prev FROM p WHERE c IS NOT NULL),
+m AS (
+  SELECT date, c / prev AS c, COALESCE(o, c) / prev AS o, COALESCE(h, GREATEST(COALESCE(o, c), c)) / prev AS h,
+         COALESCE(l, LEAST(COALESCE(o, c), c)) / prev AS l, SIGN(c - prev) AS way
+  FROM p JOIN closes USING (symbol, date) WHERE prev IS NOT NULL),
+moves AS (
+  SELECT date, AVG(o) AS o, AVG(h) AS h, AVG(l) AS l, AVG(c) AS c, COUNT(*) AS members,
+         COUNT(*) FILTER (WHERE way > 0) AS advancers, COUNT(*) FILTER (WHERE way < 0) AS decliners
+  FROM m GROUP BY date),
+days AS (SELECT date, CAST(COALESCE(SUM(volume), 0) AS BIGINT) AS volume FROM bars GROUP BY date),
+based AS (
+  SELECT *, 1000 * COALESCE(PRODUCT(COALESCE(c, 1)) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1)
+           AS base
+  FROM days LEFT JOIN moves USING (date))
+SELECT date, base * COALESCE(o, 1) AS open, base * COALESCE(h, 1) AS high, base * COALESCE(l, 1) AS low,
+       base * COALESCE(c, 1) AS close, volume, COALESCE(members, 0) AS members, COALESCE(advancers, 0) AS advancers,
+       COALESCE(decliners, 0) AS decliners
+FROM based"""
+
 SCAN_BARS_SQL = "SELECT symbol, date, open, high, low, close, volume FROM bars"
 
 DATE_RANGE_SQL = """

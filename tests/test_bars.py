@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from barflow.operators import market
 from barflow.operators import resample as rs
 from barflow.operators import series
 from barflow.plans import bars as plan
@@ -48,6 +49,35 @@ def test_weeks_do_not_merge_across_months(spark):
     assert weeks == [dt.date(2024, 1, 1), dt.date(2024, 1, 29)]
 
 
+@pytest.mark.parametrize("where", ["odd", "sf0.01"])
+def test_market_index_matches_sql(spark, odd_dir, sf_mid, where):
+    d = odd_dir if where == "odd" else sf_mid
+    assert_same(plan.market_index(spark, d), duck(d), plan.MARKET_INDEX_SQL, ["date"], tol=1e-9)
+
+
+def test_market_index_follows_mean_moves(spark):
+    nan = float("nan")
+    days = [dt.date(2024, 1, i) for i in range(1, 6)]
+
+    def index(scale):
+        a = [(10.0, 12.0, 9.0, 10.0), (11.0, nan, None, 12.0), (None,) * 4, (0.0, 20.0, 5.0, 6.0)]
+        b = [(100.0, 100.0, 100.0, 100.0), (100.0, 110.0, 90.0, 100.0), (nan, nan, nan, nan), (100.0, 100.0, 100.0, 50.0)]
+        rows = [("a", d, *(v and v * scale for v in p), 5) for d, p in zip(days, a)]
+        rows += [("b", d, *p, None) for d, p in zip(days, b)] + [("new", days[4], 1.0, 1.0, 1.0, 1.0, 7)]
+        df = spark.createDataFrame(rows, "symbol string, date date, open double, high double, low double, "
+                                         "close double, volume bigint")
+        return [tuple(r)[1:] for r in market.market_index(df).orderBy("date").collect()]
+
+    want = [(1000.0, 1000.0, 1000.0, 1000.0, 5, 0, 0, 0),
+            (1050.0, 1150.0, 1000.0, 1100.0, 5, 2, 1, 0),        # a rises by 20%, b stays
+            (1100.0, 1100.0, 1100.0, 1100.0, 5, 0, 0, 0),        # no readable close
+            (825.0, 1466.666667, 779.166667, 550.0, 5, 2, 0, 2),  # both halve; the open of a counts as its close
+            (550.0, 550.0, 550.0, 550.0, 7, 0, 0, 0)]            # a first close moves nothing
+    for scale in (1.0, 7.0):
+        for got, day in zip(index(scale), want, strict=True):
+            assert got == pytest.approx(day)
+
+
 def test_liquidity_profile_matches_sql(spark, odd_dir):
     assert_same(plan.liquidity_profile(spark, odd_dir), duck(odd_dir), plan.LIQUIDITY_PROFILE_SQL,
                 ["symbol", "month_start"], tol=1e-12)
