@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.functions.columns import spread
+from barflow.operators.indicators import simple_returns
+from barflow.operators.series import latest_close
 from barflow.session import materialize
 
 #: Days whose closes are packed into one row.
@@ -110,3 +113,42 @@ def account_performance(history: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(F.col("max_drawdown") > 0, F.col("worst.date")).alias("trough_date"),
         F.coalesce(100 * F.col("spread"), F.lit(0.0)).alias("volatility"),
         F.when(F.col("deviation") > 0, F.col("mean") / F.col("deviation")).otherwise(0.0).alias("sharpe"))
+
+
+def portfolio_risk(lots: DataFrame, bars: DataFrame) -> DataFrame:
+    """What each account would lose in a day if its open ``lots`` went through the
+    returns of every past trading day again.
+
+    ``var_95`` is the loss that one day in twenty reaches, ``expected_shortfall`` the
+    mean of those days' losses; gains are negative losses, and ``volatility`` is in
+    percent of the stock value.  Symbols without a close count for nothing, a symbol
+    without a return on a day as unchanged.  Accounts that hold nothing of value, or
+    nothing with a past return, are absent.
+
+    Returns travel packed by symbol and quarter, and are unpacked only where all
+    symbols of an account and quarter have met.
+    """
+    held = lots.groupBy("user_id", "symbol").agg(F.sum("open_quantity").alias("quantity"))
+    held = held.join(latest_close(bars).select("symbol", "close"), "symbol")
+    exact = F.col("quantity") * F.col("close").try_cast("decimal(18,4)")
+    worth = held.groupBy("user_id").agg(F.round(F.sum(exact), 2).cast("decimal(18,2)").alias("stock_value"))
+    returns = simple_returns(bars.select("symbol", "date", "close")).where("returns is not null")
+    packed = returns.groupBy("symbol", F.trunc("date", "quarter").alias("quarter")).agg(
+        F.collect_list(F.struct("date", "returns")).alias("past"))
+    met = held.select("user_id", "symbol", (F.col("quantity") * F.col("close")).alias("value")).join(packed, "symbol")
+    days = spread(met, "user_id", "quarter").select("user_id", "quarter", "value", F.explode("past").alias("day"))
+    losses = days.groupBy("user_id", "quarter", "day.date").agg(
+        F.sum(-F.col("value") * F.col("day.returns")).alias("loss"))
+    account = Window.partitionBy("user_id")
+    ranked = losses.withColumns({
+        "rank": F.row_number().over(account.orderBy(F.col("loss").desc(), "date")),
+        "worst_days": F.ceil(F.count("*").over(account) / 20)})
+    found = ranked.groupBy("user_id").agg(
+        F.count("*").alias("days"), F.stddev_samp("loss").alias("deviation"),
+        F.max(F.when(F.col("rank") == F.col("worst_days"), F.col("loss"))).alias("var_95"),
+        F.avg(F.when(F.col("rank") <= F.col("worst_days"), F.col("loss"))).alias("expected_shortfall"),
+        F.max("loss").alias("worst_loss"), F.max(F.when(F.col("rank") == 1, F.col("date"))).alias("worst_date"))
+    volatility = F.coalesce(100 * F.col("deviation") / F.col("stock_value").cast("double"), F.lit(0.0))
+    return found.join(worth.where("stock_value > 0"), "user_id").select(
+        "user_id", "stock_value", "days", volatility.alias("volatility"), "var_95", "expected_shortfall",
+        "worst_loss", "worst_date")

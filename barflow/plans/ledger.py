@@ -137,6 +137,12 @@ def account_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.account_performance(portfolio_history(spark, data_dir), _accounts(spark, data_dir))
 
 
+def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account's open lots would lose in a day, by all past days' returns."""
+    lots = materialize(lg.open_lots(lg.fifo_match(_admitted(spark, data_dir))), "open-lots")
+    return portfolio.portfolio_risk(lots, scan_bars(spark, data_dir))
+
+
 def publish_admitted(orders: DataFrame, root: str) -> dict[str, str]:
     """Publish admission results and, apart, the rejected orders with their reason."""
     path = store.publish(orders, f"{root}/admitted")
@@ -495,3 +501,26 @@ SELECT user_id, filled_buys, closed_lots, realized_profit, cash, stock_value,
        CAST(cash + stock_value AS DECIMAL(18, 2)) AS total_value,
        CAST(cash + stock_value - total_invest AS DECIMAL(18, 2)) AS profit
 FROM st"""
+
+PORTFOLIO_RISK_SQL = ADMIT_CTE + FIFO_CTE + """,
+px AS (SELECT symbol, ARG_MAX(close, date) AS px FROM bars WHERE close IS NOT NULL GROUP BY symbol),
+held AS (
+  SELECT user_id, symbol, SUM(open_quantity) AS q, ANY_VALUE(px) AS px FROM lots JOIN px USING (symbol)
+  GROUP BY user_id, symbol),
+worth AS (
+  SELECT user_id, CAST(ROUND(SUM(CAST(q AS BIGINT) * CAST(px AS DECIMAL(18, 4))), 2) AS DOUBLE) AS stock_value
+  FROM held GROUP BY user_id),
+ret AS (
+  SELECT symbol, date, close / NULLIF(LAG(close) OVER (PARTITION BY symbol ORDER BY date), 0) - 1 AS r FROM bars),
+losses AS (
+  SELECT user_id, date, -SUM(q * px * r) AS loss FROM held JOIN ret USING (symbol) WHERE r IS NOT NULL
+  GROUP BY user_id, date),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY loss DESC, date) AS place,
+         CEIL(COUNT(*) OVER (PARTITION BY user_id) / 20) AS k
+  FROM losses)
+SELECT user_id, ANY_VALUE(stock_value) AS stock_value, COUNT(*) AS days,
+       COALESCE(100 * STDDEV_SAMP(loss) / ANY_VALUE(stock_value), 0) AS volatility,
+       MAX(loss) FILTER (WHERE place = k) AS var_95, AVG(loss) FILTER (WHERE place <= k) AS expected_shortfall,
+       MAX(loss) AS worst_loss, MAX(date) FILTER (WHERE place = 1) AS worst_date
+FROM ranked JOIN worth USING (user_id) WHERE stock_value > 0 GROUP BY user_id"""

@@ -12,6 +12,7 @@ import pytest
 from barflow.operators import portfolio
 from barflow.plans import ledger
 from barflow.sources.tables import read_table, scan_bars
+from tests.conftest import assert_same, duck
 
 DAYS = [dt.date(2024, 1, d) for d in range(1, 9)]
 BARS = "symbol string, date date, close double"
@@ -83,3 +84,20 @@ def test_history_of_odd_orders(spark, odd_dir):
     settled = {r.user_id: (r.cash, r.stock_value, r.total_value) for r in ledger.settle_order_log(spark, odd_dir).collect()}
     last = {user: max(d for u, d in got if u == user) for user in orders}
     assert all(got[user, day] == settled[user] for user, day in last.items())
+
+
+@pytest.mark.parametrize("where", ["odd", "sf0.01"])
+def test_portfolio_risk_matches_sql(spark, odd_dir, sf_mid, where):
+    d = odd_dir if where == "odd" else sf_mid
+    assert_same(ledger.portfolio_risk(spark, d), duck(d), ledger.PORTFOLIO_RISK_SQL, ["user_id"], tol=1e-9)
+
+
+def test_hand_worked_risk(spark):
+    closes = {"a": [10.0, 9.0, 9.45], "b": [4.0, None, 5.0], "c": [None, None, None], "d": [7.0, None, None]}
+    bars = spark.createDataFrame([(s, DAYS[i], v) for s, vs in closes.items() for i, v in enumerate(vs)], BARS)
+    lots = spark.createDataFrame([(1, "a", 50), (1, "a", 50), (1, "b", 100), (2, "c", 10), (3, "d", 10)],
+                                 "user_id bigint, symbol string, open_quantity bigint")
+    (got,) = portfolio.portfolio_risk(lots, bars).collect()  # nothing of the others has a past return
+    assert (got.user_id, got.stock_value, got.days, got.worst_date) == (1, 1445.0, 2, DAYS[1])
+    assert (got.var_95, got.expected_shortfall, got.worst_loss) == pytest.approx((94.5,) * 3)
+    assert got.volatility == pytest.approx(100 * statistics.stdev([94.5, -47.25]) / 1445)
