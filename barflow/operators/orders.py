@@ -2,9 +2,8 @@
 exits and holding paths.
 
 Bar lookups are equi-joins on ``(symbol, date)`` or as-of lookups (see
-:mod:`barflow.functions.asof`); holding periods meet bars through
-``(symbol, month)`` keys, so a long period never pairs with bars outside it
-and the join key spreads one busy symbol over many tasks.
+:mod:`barflow.functions.asof`); holding periods are cut from one packed row of
+bars per symbol.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.asof import asof_lookup
+from barflow.functions.columns import spread
 from barflow.functions.parse import strip
 from barflow.operators.series import latest_close
 
@@ -20,6 +20,9 @@ SIDES = ["buy", "sell"]
 ORDER_TYPES = ["market", "limit"]
 LOT_SIZE = 100
 
+#: Tasks that the holding periods of one symbol are dealt out to.
+DEALS = 4
+
 
 def _month(day: Column) -> Column:
     return F.trunc(day, "month")
@@ -105,6 +108,39 @@ def limit_fill_check(priced: DataFrame, bars: DataFrame) -> DataFrame:
     return j.select("order_id", "bar_date", F.when(~has_price, F.lit(True)).otherwise(inside).alias("fills"))
 
 
+def _packed_bars(bars: DataFrame, *columns: str) -> DataFrame:
+    """One row per symbol: ``_bars``, its bars in date order as structs of ``date`` and
+    ``columns``; ``_first`` and ``_last``, their dates; and ``_before``, for each calendar
+    day from the first bar to the day after the last, how many bars lie before it."""
+    known = bars.where("date is not null")
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    known = known.withColumns({
+        "_count": F.row_number().over(by_date),
+        "_days": F.coalesce(F.datediff(F.lead("date").over(by_date), "date"), F.lit(1))})
+    packed = known.groupBy("symbol").agg(
+        F.min("date").alias("_first"), F.max("date").alias("_last"),
+        F.sort_array(F.collect_list(F.struct("date", *columns))).alias("_bars"),
+        F.sort_array(F.collect_list(F.struct("_count", "_days"))).alias("_counts"))
+    before = F.flatten(F.transform("_counts", lambda c: F.array_repeat(c["_count"], c["_days"])))
+    return packed.withColumn("_before", F.concat(F.array(F.lit(0)), before)).drop("_counts")
+
+
+def _with_periods(orders: DataFrame, packed: DataFrame) -> DataFrame:
+    """Each order beside its symbol's packed bars, with its period: ``_n`` bars (0 if
+    there are none) after the first ``_from``.
+
+    Orders travel to the bars, so a long period costs no more to move than a short one.
+    The orders of one symbol are dealt out to ``DEALS`` tasks.
+    """
+    dealt = spread(orders.withColumn("_deal", F.pmod(F.hash("order_id"), F.lit(DEALS))), "symbol", "_deal")
+    packed = packed.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    end = F.least(F.coalesce("close_date", "_last"), "_last")
+    start = F.get("_before", F.greatest(F.datediff("effective_date", "_first"), F.lit(0)))
+    found = dealt.join(packed, ["symbol", "_deal"], "left").withColumns({
+        "_from": start, "_to": F.get("_before", F.datediff(end, "_first") + 1)})
+    return found.withColumn("_n", F.greatest(F.coalesce(F.col("_to") - F.col("_from"), F.lit(0)), F.lit(0)))
+
+
 def bracket_exit(priced_buys: DataFrame, bars: DataFrame) -> DataFrame:
     """Exit of each buy: the first bar in its period whose low reaches the
     stop or whose high reaches the take-profit level (stop first when both),
@@ -168,26 +204,11 @@ def bracket_exit(priced_buys: DataFrame, bars: DataFrame) -> DataFrame:
 def holding_path(priced_buys: DataFrame, bars: DataFrame) -> DataFrame:
     """Dates and closes of each buy's whole holding period, in date order.
 
-    Bars are first packed into one sorted array per symbol and month; an
-    order then meets one row per month of its period instead of one per bar,
-    trims its first and last months to the period, and concatenates the
-    months in order, so no per-order sort of all its bars is needed.
+    Each path is cut from its symbol's packed bars where the result is written, and is
+    never shuffled: all paths together are far larger than orders and bars.
     """
     orders = priced_buys.select("order_id", "symbol", "effective_date", "close_date")
-    b = bars.select("symbol", "date", "close")
-    last_bar = b.groupBy("symbol").agg(F.max("date").alias("_last_bar"))
-    o = (orders.join(last_bar, "symbol", "left")
-         .withColumn("_end", F.coalesce(F.col("close_date"), F.col("_last_bar")))
-         .filter(F.col("_end") >= F.col("effective_date")))
-    packed = (b.withColumn("_month", F.trunc("date", "month")).groupBy("symbol", "_month")
-              .agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("_days")))
-    span = F.sequence(F.trunc("effective_date", "month"), F.trunc("_end", "month"), F.expr("INTERVAL 1 MONTH"))
-    om = o.withColumn("_month", F.explode(span)).join(packed, ["symbol", "_month"])
-    full = (F.col("_month") >= F.col("effective_date")) & (F.last_day("_month") <= F.col("_end"))
-    inside = F.filter("_days", lambda d: (d["date"] >= F.col("effective_date")) & (d["date"] <= F.col("_end")))
-    om = om.withColumn("_days", F.when(full, F.col("_days")).otherwise(inside))
-    months = om.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("_month", "_days"))).alias("_ms"))
-    out = orders.select("order_id").join(months, "order_id", "left")
-    flat = F.flatten(F.transform("_ms", lambda m: m["_days"]))
-    path = F.coalesce(flat, F.array().cast("array<struct<date:date,close:double>>"))
-    return out.select("order_id", path.alias("path"), F.size(path).cast("int").alias("n_bars"))
+    o = _with_periods(orders, _packed_bars(bars, "close"))
+    path = F.when(F.col("_n") > 0, F.slice("_bars", F.col("_from") + 1, F.col("_n")))
+    none = F.array().cast("array<struct<date:date,close:double>>")
+    return o.select("order_id", F.coalesce(path, none).alias("path"), F.col("_n").cast("int").alias("n_bars"))

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.operators import ledger as lg
 from barflow.operators import orders as od
@@ -143,10 +144,19 @@ def test_bracket_exit_levels(spark):
     assert (out[2].exit_reason, out[2].exit_price, out[2].exit_date) == ("stop", 85.0, d2)
 
 
+@pytest.mark.parametrize("job", [od.holding_path])
+def test_periods_are_not_shuffled(spark, job):
+    """Orders and bars meet by symbol; what an order finds in its period stays where it is."""
+    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 3, 4)
+    priced = _orders(spark, [(d1, "buy", "market", 100, "100.00", 90.0, 110.0, d2)]).withColumn("effective_date", F.col("date"))
+    plan_text = job(priced, _bars(spark, [(d1, 104.0, 112.0, 105.0)]))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(symbol" in plan_text
+    assert "hashpartitioning(order_id" not in plan_text
+
+
 def test_quantity_and_cash_conserved(spark, sf_mid):
     admitted = plan.admit_orders(spark, sf_mid)
     pieces = plan.fifo_match(spark, sf_mid)
-    from pyspark.sql import functions as F
     bought = admitted.filter("status = 'filled' AND side = 'buy'").agg(F.sum("quantity")).first()[0]
     assert pieces.agg(F.sum("quantity")).first()[0] == bought
     assert plan.cash_balance(spark, sf_mid).filter("cash_after < 0").count() == 0
