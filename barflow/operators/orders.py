@@ -22,6 +22,8 @@ LOT_SIZE = 100
 
 #: Tasks that the holding periods of one symbol are dealt out to.
 DEALS = 4
+#: Bars whose lowest low and highest high are known together.
+STRETCH = 32
 
 
 def _month(day: Column) -> Column:
@@ -147,58 +149,44 @@ def bracket_exit(priced_buys: DataFrame, bars: DataFrame) -> DataFrame:
     priced at that level clamped into the bar's range; otherwise the last
     period bar's close; ``no_bar`` for an empty period.
 
-    The search runs in two passes so that a long holding period never meets
-    all of its bars.  First each order meets one summary row per month of its
-    period (lowest low, highest high): a month lying wholly inside the period
-    whose summary reaches a level surely holds the first trigger if no earlier
-    month does, while the partial first and last months only may.  Then the
-    order meets the bars of at most those candidate months.  The no-trigger
-    exit is an as-of lookup of the last bar on or before the period end.
+    Each symbol's bars carry the lowest low and highest high of every ``STRETCH``
+    bars, so that an order looks at the bars of two stretches at most: of those that
+    reach a level, only the first and the last may do so outside the period.
     """
     orders = priced_buys.select("order_id", "symbol", "effective_date", "close_date", "stop_loss", "take_profit")
-    b = bars.select("symbol", "date", "low", "high", "close")
-    last_bar = b.groupBy("symbol").agg(F.max("date").alias("_last_bar"))
-    o = (orders.join(last_bar, "symbol", "left")
-         .withColumn("_end", F.coalesce(F.col("close_date"), F.col("_last_bar"))).drop("_last_bar"))
-    o = o.filter(F.col("_end") >= F.col("effective_date"))
-
-    def reaches(low, high):
-        return (F.coalesce(low <= F.col("stop_loss"), F.lit(False))
-                | F.coalesce(high >= F.col("take_profit"), F.lit(False)))
-
-    months = (b.withColumn("_month", F.trunc("date", "month")).groupBy("symbol", "_month")
-              .agg(F.min("low").alias("_mlow"), F.max("high").alias("_mhigh")))
-    span = F.sequence(F.trunc("effective_date", "month"), F.trunc("_end", "month"), F.expr("INTERVAL 1 MONTH"))
-    om = o.withColumn("_month", F.explode(span)).join(months, ["symbol", "_month"])
-    full = (F.col("_month") >= F.col("effective_date")) & (F.last_day("_month") <= F.col("_end"))
-    om = om.withColumn("_full", full).filter(reaches(F.col("_mlow"), F.col("_mhigh")))
-    first_full = F.min(F.when(F.col("_full"), F.col("_month"))).over(Window.partitionBy("order_id"))
-    om = om.withColumn("_ff", first_full)
-    cand = om.filter(((~F.col("_full")) & (F.col("_ff").isNull() | (F.col("_month") < F.col("_ff"))))
-                     | (F.col("_month") == F.col("_ff")))
-    bm = b.withColumn("_month", F.trunc("date", "month"))
-    pairs = (cand.select("order_id", "symbol", "_month", "effective_date", "_end", "stop_loss", "take_profit")
-             .join(bm, ["symbol", "_month"])
-             .filter((F.col("date") >= F.col("effective_date")) & (F.col("date") <= F.col("_end"))))
-    stop_hit = F.coalesce(F.col("low") <= F.col("stop_loss"), F.lit(False))
-    info = F.struct(F.col("date").alias("d"), stop_hit.alias("s"), "low", "high", "stop_loss", "take_profit")
-    hits = (pairs.filter(reaches(F.col("low"), F.col("high")))
-            .groupBy("order_id").agg(F.min_by(info, "date").alias("t")))
-    ends = asof_lookup(o.select("order_id", "symbol", "effective_date", "_end"), b.select("symbol", "date", "close"),
-                       ["symbol"], "_end", "date", ["close"], "backward", prefix="z_", bucket=_month)
-    ends = ends.filter(F.col("z_date") >= F.col("effective_date")).select("order_id", "z_date", "z_close")
-    out = orders.select("order_id").join(hits, "order_id", "left").join(ends, "order_id", "left")
+
+    def stretch(k):
+        return F.slice("_bars", k * STRETCH + 1, F.lit(STRETCH))
+
+    def reaches(bar):
+        return (F.coalesce(bar["low"] <= F.col("stop_loss"), F.lit(False))
+                | F.coalesce(bar["high"] >= F.col("take_profit"), F.lit(False)))
+
+    packed = _packed_bars(bars, "low", "high", "close")
+    packed = packed.withColumn("_ranges", F.transform(
+        F.sequence(F.lit(0), F.floor((F.size("_bars") - 1) / STRETCH).cast("int")),
+        lambda k: F.struct(F.array_min(stretch(k)["low"]).alias("low"), F.array_max(stretch(k)["high"]).alias("high"))))
+    o = _with_periods(orders, packed)
+    touched = F.sequence(F.expr(f"_from div {STRETCH}").cast("int"), F.expr(f"(_from + _n - 1) div {STRETCH}").cast("int"))
+    near = F.slice(F.filter(touched, lambda k: reaches(F.get("_ranges", k))), 1, 2)
+    inside = F.flatten(F.transform(near, stretch))
+    hits = F.filter(inside, lambda b: (b["date"] >= F.col("effective_date"))
+                    & (b["date"] <= F.coalesce("close_date", "_last")) & reaches(b))
+    o = o.select("order_id", "stop_loss", "take_profit",
+                 F.when(F.col("_n") > 0, F.get(hits, F.lit(0))).alias("t"),
+                 F.when(F.col("_n") > 0, F.get("_bars", F.col("_from") + F.col("_n") - 1)).alias("z"))
 
     def clamp(level):
         return F.least(F.greatest(level, F.col("t.low")), F.col("t.high"))
 
-    hit = F.col("t.d").isNotNull()
-    reason = (F.when(hit & F.col("t.s"), "stop").when(hit, "take")
-              .when(F.col("z_date").isNotNull(), "close").otherwise("no_bar"))
-    price = (F.when(hit & F.col("t.s"), clamp(F.col("t.stop_loss"))).when(hit, clamp(F.col("t.take_profit")))
-             .otherwise(F.col("z_close")))
-    return out.select("order_id", F.when(hit, F.col("t.d")).otherwise(F.col("z_date")).alias("exit_date"),
-                      price.alias("exit_price"), reason.alias("exit_reason"))
+    hit = F.col("t").isNotNull()
+    stopped = hit & F.coalesce(F.col("t.low") <= F.col("stop_loss"), F.lit(False))
+    reason = (F.when(stopped, "stop").when(hit, "take")
+              .when(F.col("z").isNotNull(), "close").otherwise("no_bar"))
+    price = (F.when(stopped, clamp(F.col("stop_loss"))).when(hit, clamp(F.col("take_profit")))
+             .otherwise(F.col("z.close")))
+    return o.select("order_id", F.when(hit, F.col("t.date")).otherwise(F.col("z.date")).alias("exit_date"),
+                    price.alias("exit_price"), reason.alias("exit_reason"))
 
 
 def holding_path(priced_buys: DataFrame, bars: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def test_bracket_exit_levels(spark):
     assert (out[2].exit_reason, out[2].exit_price, out[2].exit_date) == ("stop", 85.0, d2)
 
 
-@pytest.mark.parametrize("job", [od.holding_path])
+@pytest.mark.parametrize("job", [od.holding_path, od.bracket_exit])
 def test_periods_are_not_shuffled(spark, job):
     """Orders and bars meet by symbol; what an order finds in its period stays where it is."""
     d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 3, 4)
