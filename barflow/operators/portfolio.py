@@ -1,9 +1,9 @@
 """Account value by day, and what it says about an account's performance.
 
 Holdings change on few days but are worth something else every day.  So changes are
-turned into stretches of days with one quantity, and these are joined with closes
-packed by symbol and block of days: what is shuffled grows with the trades, not with
-accounts times symbols times days.
+turned into stretches of days with one quantity or one cash balance, and these meet the
+closes of all symbols in a block of days.  Values are added up where they arise: what is
+shuffled are the stretches, not accounts times symbols times days.
 """
 
 from __future__ import annotations
@@ -18,14 +18,16 @@ from barflow.session import materialize
 
 #: Days whose closes are packed into one row.
 BLOCK = 32
+#: Tasks that the accounts of one block of days are dealt out to.
+DEALS = 16
 
 
 def _calendar(filled: DataFrame, bars: DataFrame) -> DataFrame:
-    """Every day with a bar or a filled order, numbered; at most one row a day."""
+    """Every day with a bar or a filled order, numbered from 0; at most one row a day."""
     days = bars.select("date", F.lit(True).alias("traded")).unionByName(
         filled.select(F.col("effective_date").alias("date"), F.lit(False).alias("traded")))
     days = days.groupBy("date").agg(F.max("traded").alias("traded"))
-    return materialize(days.withColumn("day", F.row_number().over(Window.orderBy("date"))), "trading-days")
+    return materialize(days.withColumn("day", F.row_number().over(Window.orderBy("date")) - 1), "trading-days")
 
 
 def _stretches(rows: DataFrame, last_day: Column, *keys: str) -> DataFrame:
@@ -34,15 +36,26 @@ def _stretches(rows: DataFrame, last_day: Column, *keys: str) -> DataFrame:
     return rows.withColumn("until", F.coalesce(following - 1, last_day))
 
 
-def _packed_closes(bars: DataFrame, calendar: DataFrame, last_day: Column) -> DataFrame:
-    """symbol, block, ``closes``: the latest close known on each day of the block, in
-    ten-thousandths, so that values add up as integers."""
+def _in_order(place: str, value: str) -> Column:
+    """The collected ``value`` column, sorted by ``place``."""
+    return F.transform(F.sort_array(F.collect_list(F.struct(place, value))), lambda row: row[value])
+
+
+def _market(bars: DataFrame, symbols: DataFrame, calendar: DataFrame, last_day: Column) -> DataFrame:
+    """One row per block: ``dates``, its days, and ``closes``, a list for each of the
+    numbered ``symbols`` of the latest close known on each day, 0 before the first.
+    Closes are in ten-thousandths, so that values add up as integers."""
     units = (F.col("close").cast("decimal(18,4)") * 10_000).cast("bigint")
-    known = bars.where("close is not null and not isnan(close)").join(calendar, "date")
-    known = _stretches(known.select("symbol", "day", units.alias("close")), last_day, "symbol")
-    daily = known.select("symbol", "close", F.explode(F.sequence("day", "until")).alias("day"))
-    return daily.groupBy("symbol", F.expr(f"day div {BLOCK}").alias("block")).agg(
-        F.collect_list(F.struct("day", "close")).alias("closes"))
+    known = bars.where("close is not null and not isnan(close)").join(calendar, "date").join(symbols, "symbol")
+    known = known.groupBy("number", "day").agg(F.max(units).alias("close"))
+    unlisted = symbols.select("number", F.lit(-1).alias("day"), F.lit(0).cast("bigint").alias("close"))
+    known = _stretches(known.unionByName(unlisted), last_day, "number")
+    daily = known.select("number", "close", F.explode(F.sequence("day", "until")).alias("day")).where("day >= 0")
+    block = F.expr(f"day div {BLOCK}").alias("block")
+    closes = daily.groupBy("number", block).agg(_in_order("day", "close").alias("closes"))
+    closes = closes.groupBy("block").agg(_in_order("number", "closes").alias("closes"))
+    dated = calendar.withColumn("at", F.struct("date", "traded"))
+    return closes.join(dated.groupBy(block).agg(_in_order("day", "at").alias("dates")), "block")
 
 
 def portfolio_history(admitted: DataFrame, accounts: DataFrame, bars: DataFrame) -> DataFrame:
@@ -63,25 +76,36 @@ def portfolio_history(admitted: DataFrame, accounts: DataFrame, bars: DataFrame)
     def so_far(value: str, *keys: str) -> Column:
         return F.sum(value).over(Window.partitionBy(*keys).orderBy("day"))
 
+    known = bars.where("close is not null and not isnan(close)").select("symbol").distinct()
+    symbols = materialize(known.withColumn("number", F.row_number().over(Window.orderBy("symbol")) - 1), "listed-symbols")
     held = changes.withColumn("quantity", so_far("quantity", "user_id", "symbol"))
-    held = _stretches(held, last_day, "user_id", "symbol").where("quantity != 0")
-    held = held.withColumn("block", F.explode(F.expr(f"sequence(day div {BLOCK}, until div {BLOCK})")))
-    priced = held.join(_packed_closes(bars, calendar, last_day), ["symbol", "block"])
-    priced = priced.select("user_id", "quantity", "day", "until", F.explode("closes").alias("at"))
-    priced = priced.where("at.day between day and until").select(
-        "user_id", "at.day", F.expr("quantity * at.close").alias("units"))
-    stock = priced.groupBy("user_id", "day").agg(F.sum("units").alias("units"))
-    stock = stock.select("user_id", "day", F.round(F.col("units").cast("decimal(20,0)") / 10_000, 2)
-                         .cast("decimal(18,2)").alias("stock_value"))
+    held = _stretches(held, last_day, "user_id", "symbol").where("quantity != 0").join(symbols, "symbol")
+    held = held.select("user_id", "day", "until", "number", "quantity")
 
     cash = changes.groupBy("user_id", "day").agg(F.sum("flow").alias("flow"))
     invested = accounts.select("user_id", "total_invest")
     cash = cash.withColumn("flow", so_far("flow", "user_id")).join(invested, "user_id")
-    cash = cash.withColumn("cash", (F.col("total_invest") + F.col("flow")).cast("decimal(18,2)"))
-    cash = _stretches(cash, last_day, "user_id").withColumnRenamed("day", "ordered")
-    days = cash.select("user_id", "cash", "ordered", F.explode(F.sequence("ordered", "until")).alias("day"))
-    days = days.join(calendar, "day").where("traded or day = ordered").join(stock, ["user_id", "day"], "left")
-    value = F.coalesce("stock_value", F.lit(0)).cast("decimal(18,2)")
+    cash = _stretches(cash, last_day, "user_id").select(
+        "user_id", "day", "until", (F.col("total_invest") + F.col("flow")).cast("decimal(18,2)").alias("cash"))
+
+    stretches = held.unionByName(cash, allowMissingColumns=True).withColumns({
+        "block": F.explode(F.expr(f"sequence(day div {BLOCK}, until div {BLOCK})")),
+        "deal": F.pmod(F.hash("user_id"), F.lit(DEALS))})
+    market = _market(bars, symbols, calendar, last_day).withColumn(
+        "deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    met = spread(stretches, "block", "deal").join(market, ["block", "deal"]).select(
+        "block", "deal", "user_id", "quantity", "cash", F.col("day").alias("since"), "dates",
+        F.get("closes", F.col("number")).alias("closes"),
+        F.explode(F.sequence(F.greatest("day", F.col("block") * BLOCK),
+                             F.least("until", F.col("block") * BLOCK + BLOCK - 1))).alias("day"))
+    place = F.expr(f"cast(day % {BLOCK} as int)")
+    daily = met.select(
+        "block", "deal", "user_id", "cash", F.get("dates", place).alias("at"),
+        (F.col("quantity") * F.get("closes", place)).alias("units"), (F.col("day") == F.col("since")).alias("ordered"))
+    shown = F.col("cash").isNotNull() & (F.col("at.traded") | F.col("ordered"))
+    days = daily.groupBy("block", "deal", "user_id", F.col("at.date").alias("date")).agg(
+        F.max("cash").alias("cash"), F.sum("units").alias("units"), F.max(shown).alias("shown")).where("shown")
+    value = F.round(F.coalesce("units", F.lit(0)).cast("decimal(20,0)") / 10_000, 2).cast("decimal(18,2)")
     return days.select("user_id", "date", "cash", value.alias("stock_value"),
                        (F.col("cash") + value).cast("decimal(18,2)").alias("total_value"))
 
