@@ -3,12 +3,11 @@
 Admission is a sequential fold: a rejected order changes nothing, so whether
 an order is accepted depends on every earlier decision of its account.  The
 log is hash-partitioned by account and sorted by ``(effective_date,
-order_id)`` inside each partition; a ``mapInPandas`` task then streams its
-sorted Arrow batches through the fold, keeping only the current account's
-cash and holdings.  Memory per task is one account's state, never its whole
-history, and accounts run in parallel across tasks.  The history of a very
-busy account is cut into segments that run in parallel too (see
-``_admit_segments``).
+order_id)`` inside each partition; a ``mapInArrow`` task then streams its
+sorted batches through the fold, keeping only the current account's cash and
+holdings.  Memory per task is one account's state, never its whole history,
+and accounts run in parallel across tasks.  The history of a very busy account
+is cut into segments that follow each other (see ``_admit_segments``).
 
 Once orders are admitted, everything else is windows and aggregates.  FIFO
 matching merges the cumulative-quantity end points of buys and sells of one
@@ -20,211 +19,162 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
-from functools import reduce
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions.columns import spread
 from barflow.operators.orders import price_orders, validate_orders
-from barflow.session import materialize
+from barflow.session import new_run_dir
 
 FIFO = "fifo"
 OLDEST_LOT = "oldest_lot"
 
-#: Sides of the rows that bring a segment's cash and open quantities.
+#: Kinds of the rows that bring an account's cash and open quantities.
 CASH, HELD = "cash", "held"
 
 _FOLD_IN = ["order_id", "user_id", "symbol", "effective_date", "side", "order_type", "quantity",
-            "_fill_cents", "_cash0_cents", "_segment"]
-_FOLD_OUT = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("effective_date", T.DateType()),
-    T.StructField("side", T.StringType()),
-    T.StructField("order_type", T.StringType()),
-    T.StructField("quantity", T.LongType()),
-    T.StructField("_fill_cents", T.LongType()),
+            "_fill_cents", "reason", "_opening"]
+_DECISION = T.StructType([
     T.StructField("status", T.StringType()),
-    T.StructField("reason", T.StringType()),
+    T.StructField("_refusal", T.StringType()),
     T.StructField("_cash_after_cents", T.LongType()),
     T.StructField("_lot_order_id", T.LongType()),
     T.StructField("_lot_quantity", T.LongType()),
     T.StructField("_lot_cents", T.LongType()),
     T.StructField("_lot_date", T.DateType()),
-    T.StructField("_segment", T.LongType()),
 ])
 
 
-def _admission_fold(rule: str):
-    """The per-partition fold over orders sorted by account and segment."""
+def _admission_fold(rule: str, carry: bool):
+    """The per-partition fold over orders sorted by account.  With ``carry``, each account's
+    cash and open quantities at the end follow as further opening rows."""
+    read = ["_opening", "user_id", "symbol", "side", "order_type", "quantity", "_fill_cents", "reason", "order_id"]
+    if rule != FIFO:
+        read.append("effective_date")
+    decision = pa.schema([("status", pa.string()), ("_refusal", pa.string()), ("_cash_after_cents", pa.int64()),
+                          ("_lot_order_id", pa.int64()), ("_lot_quantity", pa.int64()), ("_lot_cents", pa.int64()),
+                          ("_lot_date", pa.date32())])
 
     def fold(batches):
-        current = None
-        cash = 0
+        account = cash = schema = None
         held: dict = {}
         lots: dict = {}
-        for pdf in batches:
-            n = len(pdf)
-            status = np.empty(n, dtype=object)
-            reason = np.empty(n, dtype=object)
-            after = pd.array([None] * n, dtype="Int64")
-            lot_id = pd.array([None] * n, dtype="Int64")
-            lot_q = pd.array([None] * n, dtype="Int64")
-            lot_c = pd.array([None] * n, dtype="Int64")
-            lot_d = np.empty(n, dtype=object)
-            users = pdf["user_id"].to_numpy()
-            sym = pdf["symbol"].to_numpy()
-            side = pdf["side"].to_numpy()
-            otype = pdf["order_type"].to_numpy()
-            qty = pdf["quantity"].to_numpy()
-            fill = pdf["_fill_cents"].to_numpy()
-            cash0 = pdf["_cash0_cents"].to_numpy()
-            oid = pdf["order_id"].to_numpy()
-            day = pdf["effective_date"].to_numpy()
-            segment = pdf["_segment"].to_numpy()
-            for i in range(n):
-                if (users[i], segment[i]) != current:
-                    current, cash, held, lots = (users[i], segment[i]), int(cash0[i]), {}, {}
-                q = int(qty[i])
-                if side[i] == CASH:
-                    cash = q
-                    continue
-                if side[i] == HELD:
-                    held[sym[i]] = q
+
+        def closing():
+            rows = [{"user_id": account, "_opening": HELD, "symbol": s, "quantity": q} for s, q in held.items() if q]
+            if cash is not None:
+                rows.append({"user_id": account, "_opening": CASH, "quantity": cash})
+            return rows
+
+        for batch in batches:
+            schema = schema or pa.schema([*batch.schema, *decision])
+            decided, closed = [], []
+            for opening, user, s, side, kind, q, fill, refusal, oid, *day in zip(
+                    *(batch.column(c).to_pylist() for c in read), strict=True):
+                if user != account:
+                    if carry:
+                        closed += closing()
+                    account, cash, held, lots = user, None, {}, {}
+                if opening is not None:
+                    if opening == CASH:
+                        cash = q
+                    else:
+                        held[s] = q
+                    decided.append((None, None, None, None))
                     continue
-                cost = int(fill[i]) * q
-                s = sym[i]
-                if side[i] == "buy":
-                    if cash < cost:
-                        status[i], reason[i] = "rejected", "insufficient_cash"
-                    elif otype[i] == "limit":
-                        status[i] = "pending"
+                status, after, lot = "rejected", None, None
+                if refusal is not None:
+                    pass
+                elif cash is None:
+                    refusal = "unknown_account"
+                elif fill is None:
+                    refusal = "no_bar"
+                elif side == "buy":
+                    if cash < fill * q:
+                        refusal = "insufficient_cash"
+                    elif kind == "limit":
+                        status = "pending"
                     else:
-                        status[i] = "filled"
-                        cash -= cost
-                        held[s] = held.get(s, 0) + q
-                        lots.setdefault(s, deque()).append((int(oid[i]), q, int(fill[i]), day[i]))
-                        after[i] = cash
-                elif otype[i] == "limit":
-                    status[i], reason[i] = "rejected", "limit_sell"
+                        status = "filled"
+                        cash = after = cash - fill * q
+                        if rule == FIFO:
+                            held[s] = held.get(s, 0) + q
+                        else:
+                            lots.setdefault(s, deque()).append((oid, q, fill, *day))
+                elif kind == "limit":
+                    refusal = "limit_sell"
                 elif rule == FIFO:
                     if held.get(s, 0) >= q:
-                        status[i] = "filled"
-                        cash += cost
+                        status = "filled"
+                        cash = after = cash + fill * q
                         held[s] -= q
-                        after[i] = cash
                     else:
-                        status[i], reason[i] = "rejected", "insufficient_position"
+                        refusal = "insufficient_position"
+                elif lots.get(s):
+                    lot = lots[s].popleft()
+                    status = "filled"
+                    cash = after = cash + fill * lot[1]
                 else:
-                    queue = lots.get(s)
-                    if queue:
-                        b_id, b_q, b_c, b_d = queue.popleft()
-                        status[i] = "filled"
-                        cash += int(fill[i]) * b_q
-                        held[s] = held.get(s, 0) - b_q
-                        after[i] = cash
-                        lot_id[i], lot_q[i], lot_c[i], lot_d[i] = b_id, b_q, b_c, b_d
-                    else:
-                        status[i], reason[i] = "rejected", "no_open_lot"
-            decided = pd.DataFrame({
-                "order_id": oid, "user_id": users, "symbol": sym, "effective_date": day, "side": side,
-                "order_type": otype, "quantity": qty, "_fill_cents": fill, "status": status, "reason": reason,
-                "_cash_after_cents": after,
-                "_lot_order_id": lot_id, "_lot_quantity": lot_q, "_lot_cents": lot_c, "_lot_date": lot_d,
-                "_segment": segment,
-            })
-            yield decided[decided["status"].notna()]
+                    refusal = "no_open_lot"
+                decided.append((status, refusal, after, lot))
+            if decided:
+                status, refusal, after, closed_lots = zip(*decided, strict=True)
+                lot_columns = zip(*(lot or (None,) * 4 for lot in closed_lots), strict=True)
+                columns = [pa.array(c, f.type) for c, f in zip([status, refusal, after, *lot_columns], decision, strict=True)]
+                rows = pa.RecordBatch.from_arrays([*batch.columns, *columns], schema=schema)
+                yield rows.filter(columns[0].is_valid())
+            if closed:
+                yield pa.RecordBatch.from_pylist(closed, schema=schema)
+        if carry and schema is not None:
+            yield pa.RecordBatch.from_pylist(closing(), schema=schema)
 
     return fold
 
 
-def _fold(orders: DataFrame, rule: str) -> DataFrame:
-    sorted_orders = spread(orders.select(*_FOLD_IN), "user_id", "_segment").sortWithinPartitions(
-        "user_id", "_segment", F.col("side").isin(CASH, HELD).desc(), "effective_date", "order_id")
-    return sorted_orders.mapInPandas(_admission_fold(rule), _FOLD_OUT)
+def _fold(orders: DataFrame, rule: str, carry: bool = False) -> DataFrame:
+    sorted_orders = spread(orders, "user_id").sortWithinPartitions(
+        "user_id", F.col("_opening").isNull(), "effective_date", "order_id")
+    return sorted_orders.mapInArrow(_admission_fold(rule, carry), T.StructType([*orders.schema, *_DECISION]))
 
 
 def _with_segments(orders: DataFrame, rows: int) -> DataFrame:
     """``orders`` with ``_segment``, which rises with date and order id within an
     account and holds about ``rows`` orders.  Only counts per day pass through one
-    task; a day with more orders is cut by order id."""
-    days = orders.groupBy("user_id", "effective_date").agg(
+    task; a day with more orders is cut by order id.  Undated orders come first."""
+    orders = orders.drop("_segment").withColumn("_day", F.coalesce("effective_date", F.lit("0001-01-01").cast("date")))
+    days = orders.groupBy("user_id", "_day").agg(
         F.count("*").alias("_n"), F.min("order_id").alias("_low"), F.max("order_id").alias("_high"))
-    before = Window.partitionBy("user_id").orderBy("effective_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     part = F.expr(f"cast((order_id - _low) * (_n div {rows} + 1.0D) / (_high - _low + 1) as bigint)")
-    cut = orders.drop("_segment").join(days, ["user_id", "effective_date"])
-    return cut.withColumn("_segment", F.expr(f"_before div {rows}") + part).select(*_FOLD_IN)
-
-
-def _flows(orders: DataFrame) -> DataFrame:
-    """Net cash and quantity that filled orders bring in each segment, by symbol."""
-    sign = F.when(F.col("side") == "buy", 1).otherwise(-1)
-    return orders.groupBy("user_id", "_segment", "symbol").agg(
-        F.sum(-sign * F.col("_fill_cents") * F.col("quantity")).alias("cents"),
-        F.sum(sign * F.col("quantity")).alias("quantity"))
-
-
-def _openings(flows: DataFrame, cash0: DataFrame, orders: DataFrame) -> DataFrame:
-    """Rows that bring the cash and the open quantities that each segment starts from,
-    if the segments before it have these ``flows``."""
-    earlier = Window.orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
-
-    def sums(rows: DataFrame, value: str, *keys: str) -> DataFrame:
-        total = F.sum(value).over(earlier.partitionBy("user_id", *keys))
-        return rows.withColumn("_start", F.coalesce(total, F.lit(0)))
-
-    # every segment needs a row for each symbol that it trades, also where nothing was filled
-    traded = orders.select("user_id", "_segment", "symbol").distinct()
-    flows = traded.join(flows, ["user_id", "_segment", "symbol"], "left").fillna(0, ["cents", "quantity"])
-    cash = sums(flows.groupBy("user_id", "_segment").agg(F.sum("cents").alias("cents")), "cents").join(cash0, "user_id")
-    cash = cash.select("user_id", "_segment", F.lit(None).cast("string").alias("symbol"), F.lit(CASH).alias("side"),
-                       (F.col("_cash0_cents") + F.col("_start")).alias("quantity"))
-    held = sums(flows, "quantity", "symbol").select("user_id", "_segment", "symbol", F.lit(HELD).alias("side"),
-                                                    F.greatest("_start", F.lit(0)).alias("quantity"))
-    return cash.unionByName(held)
-
-
-def _admit_segments(orders: DataFrame, rows: int) -> DataFrame:
-    """Admission of accounts with long histories, in parallel segments.
-
-    Each segment starts from the cash and holdings that the ones before it are
-    expected to leave: at first as if all their market orders were filled, then by
-    their last outcome.  The outcome of a segment is final once all before it turned
-    out as expected, so each pass settles one more segment of an account at least,
-    and only what follows the first surprise is repeated.
+    cut = orders.join(days, ["user_id", "_day"]).withColumn("_segment", F.expr(f"_before div {rows}") + part)
+    return cut.select(*[c for c in orders.columns if c != "_day"], "_segment")
+
+
+def _admit_segments(orders: DataFrame, openings: DataFrame, rows: int) -> DataFrame:
+    """Admission of accounts with long histories, one segment of each account after another.
+
+    Whether an order is filled depends on all before it, so a segment starts from the cash
+    and open quantities that the one before it left.  Each order is decided once, and no
+    task holds more than a segment of an account.
     """
-    left = materialize(_with_segments(orders, rows), "order-segments")
-    cash0 = left.groupBy("user_id").agg(F.max("_cash0_cents").alias("_cash0_cents"))
-    expected = materialize(_flows(left.where("order_type = 'market'")), "expected-flows")
-    every = left
-    final = []
-    while True:
-        openings = _openings(expected, cash0, every).join(left.select("user_id", "_segment").distinct(),
-                                                          ["user_id", "_segment"], "left_semi")
-        rows_in = left.unionByName(openings.withColumn("_fill_cents", F.lit(0).cast("bigint"))
-                                   .withColumn("_cash0_cents", F.lit(0).cast("bigint")), allowMissingColumns=True)
-        decided = materialize(_fold(rows_in, FIFO), "segment-admission")
-        found = materialize(_flows(decided.where("status = 'filled'")), "segment-flows")
-        keys = ["user_id", "_segment", "symbol"]
-        settled = expected.join(left.select("user_id", "_segment").distinct(), keys[:2], "left_anti")
-        both = expected.join(left.select(*keys[:2]).distinct(), keys[:2], "left_semi").withColumnsRenamed(
-            {"cents": "old_cents", "quantity": "old_quantity"}).join(found, keys, "full").fillna(0)
-        surprise = both.where("cents != old_cents or quantity != old_quantity").groupBy("user_id").agg(
-            F.min("_segment").alias("_surprise"))
-        surprise = materialize(surprise, "segment-surprises")
-        late = F.col("_segment") > F.col("_surprise")
-        final.append(decided.join(surprise, "user_id", "left").where(F.coalesce(~late, F.lit(True))).drop("_surprise"))
-        if surprise.isEmpty():
-            break
-        expected = materialize(settled.unionByName(found), "expected-flows")
-        left = materialize(left.join(surprise, "user_id").where(late).drop("_surprise"), "order-segments")
-    return reduce(DataFrame.unionByName, final)
+    spark = orders.sparkSession
+    cut, done = new_run_dir(spark, "order-segments"), new_run_dir(spark, "segment-admission")
+    segments = _with_segments(orders, rows)
+    spread(segments, "user_id", "_segment").write.partitionBy("_segment").parquet(cut)
+    segments = spark.read.schema(segments.schema).parquet(cut)
+    last = segments.agg(F.max("_segment")).first()[0]
+    for k in range(-1 if last is None else last + 1):
+        now = segments.where(F.col("_segment") == k).drop("_segment")
+        decided = _fold(now.unionByName(openings, allowMissingColumns=True), FIFO, carry=True)
+        decided.write.parquet(f"{done}/_k={k}")
+        openings = spark.read.schema(decided.schema).parquet(f"{done}/_k={k}").where("_opening is not null").select(
+            *openings.columns)
+    return spark.read.schema(decided.schema).parquet(*[f"{done}/_k={k}" for k in range(last + 1)]).where(
+        "_opening is null")
 
 
 def _cents(c) -> F.Column:
@@ -236,48 +186,45 @@ def _money(cents: str) -> F.Column:
 
 
 def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = FIFO,
-          segment_rows: int = 200_000, check: Callable[[DataFrame], DataFrame] = validate_orders) -> DataFrame:
+          segment_rows: int = 1_000_000, check: Callable[[DataFrame], DataFrame] = validate_orders,
+          keep: tuple[str, ...] = ()) -> DataFrame:
     """Validate (with ``check``), price and admit every order of the log.
 
     Returns one row per ``order_id`` with ``user_id, symbol, effective_date,
     side, order_type, quantity, fill_price, status, reason`` and, for filled
     orders, ``cash_after``; under the ``oldest_lot`` rule a filled sell also
     carries the lot it closed (``lot_order_id, lot_quantity, lot_price,
-    lot_date``).
+    lot_date``).  The columns named in ``keep`` are taken over from ``orders``.
 
     Accounts with more than ``segment_rows`` orders are admitted in segments of
     about that size, except under ``oldest_lot``, whose state is all open lots.
     """
-    checked = check(orders)
-    valid = price_orders(checked.filter("ok"), bars)
-    acct = accounts.select("user_id", _cents("total_invest").alias("_cash0_cents"))
-    v = valid.join(acct, "user_id", "left")
-    early = (F.when(F.col("_cash0_cents").isNull(), "unknown_account")
-             .when(F.col("fill_price").isNull(), "no_bar"))
-    v = v.withColumn("_early", early)
-    runnable = v.filter(F.col("_early").isNull()).withColumn("_fill_cents", _cents("fill_price"))
-    runnable = runnable.withColumn("_segment", F.lit(0).cast("bigint")).select(*_FOLD_IN)
-    busy = orders.groupBy("user_id").count().where(F.col("count") > segment_rows).select("user_id")
-    if rule != FIFO or busy.isEmpty():
-        folded = _fold(runnable, rule)
+    def prepared(orders: DataFrame) -> DataFrame:
+        ok = F.col("ok")
+        return price_orders(check(orders), bars).select(
+            "order_id", "user_id", "symbol", F.when(ok, F.col("effective_date")).alias("effective_date"),
+            "side", "order_type", "quantity", F.when(ok, _cents("fill_price")).alias("_fill_cents"), "reason",
+            F.lit(None).cast("string").alias("_opening"), *keep)
+
+    openings = accounts.where("total_invest is not null").select(
+        "user_id", F.lit(None).cast("string").alias("symbol"), _cents("total_invest").alias("quantity"),
+        F.lit(CASH).alias("_opening"))
+    busy = []
+    if rule == FIFO:
+        counts = orders.groupBy("user_id").count().where(F.col("count") > segment_rows)
+        busy = [row.user_id for row in counts.where("user_id is not null").collect()]
+    if busy:
+        long = F.coalesce(F.col("user_id").isin(busy), F.lit(False))
+        folded = _fold(prepared(orders.where(~long)).unionByName(openings.where(~long), allowMissingColumns=True), rule)
+        folded = folded.unionByName(_admit_segments(prepared(orders.where(long)), openings.where(long), segment_rows))
     else:
-        busy = materialize(busy, "busy-accounts")
-        folded = _fold(runnable.join(busy, "user_id", "left_anti"), rule).unionByName(
-            _admit_segments(runnable.join(busy, "user_id", "left_semi"), segment_rows))
-    decided = folded.select(
+        folded = _fold(prepared(orders).unionByName(openings, allowMissingColumns=True), rule)
+    return folded.select(
         "order_id", "user_id", "symbol", "effective_date", "side", "order_type", "quantity",
         _money("_fill_cents").alias("fill_price"),
-        "status", "reason", _money("_cash_after_cents").alias("cash_after"),
+        "status", F.col("_refusal").alias("reason"), _money("_cash_after_cents").alias("cash_after"),
         F.col("_lot_order_id").alias("lot_order_id"), F.col("_lot_quantity").alias("lot_quantity"),
-        _money("_lot_cents").alias("lot_price"), F.col("_lot_date").alias("lot_date"))
-    refused_early = v.filter(F.col("_early").isNotNull()).select(
-        "order_id", "user_id", "symbol", "effective_date", "side", "order_type", "quantity", "fill_price",
-        F.lit("rejected").alias("status"), F.col("_early").alias("reason"))
-    invalid = checked.filter(~F.col("ok")).select(
-        "order_id", "user_id", "symbol", F.lit(None).cast("date").alias("effective_date"), "side", "order_type",
-        "quantity", F.lit(None).cast("decimal(18,2)").alias("fill_price"),
-        F.lit("rejected").alias("status"), "reason")
-    return decided.unionByName(refused_early.unionByName(invalid), allowMissingColumns=True)
+        _money("_lot_cents").alias("lot_price"), F.col("_lot_date").alias("lot_date"), *keep)
 
 
 ADMITTED_COLUMNS = ["order_id", "user_id", "symbol", "effective_date", "side", "order_type", "quantity",
@@ -401,13 +348,12 @@ def average_cost(lots: DataFrame) -> DataFrame:
                       (F.col("_amount").cast("double") / F.col("open_quantity")).alias("avg_cost"))
 
 
-def order_history(admitted: DataFrame, orders: DataFrame) -> DataFrame:
-    """Admission status of each order, ``rank`` 1 the account's newest submission."""
-    created = orders.dropDuplicates(["order_id"]).select("order_id", "created_at")
-    j = admitted.join(created, "order_id")
+def order_history(admitted: DataFrame) -> DataFrame:
+    """Admission status of each order, ``rank`` 1 the account's newest submission.
+    Needs the orders' ``created_at`` (see ``keep`` in :func:`admit`)."""
     w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc(), F.col("order_id").desc())
-    return j.select("user_id", "order_id", "created_at", "symbol", "side", "status",
-                    F.row_number().over(w).cast("int").alias("rank"))
+    return admitted.select("user_id", "order_id", "created_at", "symbol", "side", "status",
+                           F.row_number().over(w).cast("int").alias("rank"))
 
 
 def holdings_statement(pieces: DataFrame, admitted: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     Keeps every input column, with ``side`` and ``order_type`` normalised,
     and adds ``ok`` and ``reason``.
     """
-    return check_orders(orders.dropDuplicates(["order_id"]))
+    return check_orders(spread(orders, "order_id").dropDuplicates(["order_id"]))
 
 
 def check_orders(o: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ def _priced(spark, d):
     return od.price_orders(checked.filter("ok"), scan_bars(spark, d))
 
 
-def _admitted(spark, d, rule=lg.FIFO):
-    return lg.admit(_orders(spark, d), _accounts(spark, d), scan_bars(spark, d), rule)
+def _admitted(spark, d, rule=lg.FIFO, keep=()):
+    return lg.admit(_orders(spark, d), _accounts(spark, d), scan_bars(spark, d), rule, keep=keep)
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their status, newest submission first per account."""
-    return lg.order_history(_admitted(spark, data_dir), _orders(spark, data_dir))
+    return lg.order_history(_admitted(spark, data_dir, keep=("created_at",)))
 
 
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def test_admission_and_fifo_match_simulation(spark, raw):
 
 
 def test_segments_of_a_busy_account_match_simulation(spark):
-    """Cash and holdings run short again and again, so segments start from wrong guesses."""
+    """Cash and holdings run short again and again, so segments depend on those before them."""
     rng = random.Random(8)
     ts = dt.datetime(2024, 1, 1)
     rows = [(i + 1, rng.choice([1, 1, 1, 2]), rng.choice("ab"), rng.choice(DAYS[:2] + DAYS), rng.choice(["buy", "sell"]),
@@ -107,6 +107,25 @@ def test_segments_of_a_busy_account_match_simulation(spark):
     assert sorted(map(str, parts)) == sorted(map(str, whole))
 
 
+def test_each_order_of_a_busy_account_is_decided_once(spark, monkeypatch):
+    """An account that keeps running out of cash costs no more work than any other."""
+    ts = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame([(i, 1, "a", DAYS[i // 10], "buy", "market", 100, Decimal(i % 3 + 1), None, None, None, "sim", ts)
+                                    for i in range(60)], ORD)
+    bars = spark.createDataFrame([("a", d, 1.0, 1.0, 1.0, 1.0, 1) for d in DAYS], BARS)
+    accounts = spark.createDataFrame([(1, "u1", Decimal("700.00"), ts)],
+                                     "user_id bigint, username string, total_invest decimal(18,2), opened_at timestamp")
+    decided, fold = [], lg._fold
+
+    def counted(rows, *args, **kwargs):
+        decided.append(rows.where("order_id is not null").count())
+        return fold(rows, *args, **kwargs)
+
+    monkeypatch.setattr(lg, "_fold", counted)
+    assert lg.admit(orders, accounts, bars, segment_rows=10, keep=("created_at",)).where("created_at is not null").count() == 60
+    assert sum(decided) == 60 and max(decided) <= 20
+
+
 def test_segments_are_ordered_and_bounded(spark):
     rows = [(i, 1, dt.date(2024, 1, 2 + (i % 40) // 39)) for i in range(2000)]  # nearly all on one day
     orders = spark.createDataFrame(rows, "order_id bigint, user_id bigint, effective_date date")
