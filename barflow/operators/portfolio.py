@@ -20,6 +20,8 @@ from barflow.session import materialize
 BLOCK = 32
 #: Tasks that the accounts of one block of days are dealt out to.
 DEALS = 16
+#: Where an account's days are valued: a block of days, and one of the tasks for it.
+PLACES = ["block", "deal"]
 
 
 def _calendar(filled: DataFrame, bars: DataFrame) -> DataFrame:
@@ -58,12 +60,13 @@ def _market(bars: DataFrame, symbols: DataFrame, calendar: DataFrame, last_day:
     return closes.join(dated.groupBy(block).agg(_in_order("day", "at").alias("dates")), "block")
 
 
-def portfolio_history(admitted: DataFrame, accounts: DataFrame, bars: DataFrame) -> DataFrame:
+def portfolio_history(admitted: DataFrame, accounts: DataFrame, bars: DataFrame, places: bool = False) -> DataFrame:
     """user_id, date, cash, stock_value and total_value of each account for every
     trading day from its first filled order on, and for the days of its orders.
 
     Open quantities count at the latest close up to the day, or nothing if there is
-    none.  Accounts without a filled order are absent.
+    none.  Accounts without a filled order are absent.  ``places`` adds the columns
+    ``PLACES``, by which the rows lie in tasks.
     """
     calendar = _calendar(admitted.where("status = 'filled'"), bars)
     last_day = F.lit(calendar.agg(F.max("day")).first()[0])
@@ -107,7 +110,7 @@ def portfolio_history(admitted: DataFrame, accounts: DataFrame, bars: DataFrame)
         F.max("cash").alias("cash"), F.sum("units").alias("units"), F.max(shown).alias("shown")).where("shown")
     value = F.round(F.coalesce("units", F.lit(0)).cast("decimal(20,0)") / 10_000, 2).cast("decimal(18,2)")
     return days.select("user_id", "date", "cash", value.alias("stock_value"),
-                       (F.col("cash") + value).cast("decimal(18,2)").alias("total_value"))
+                       (F.col("cash") + value).cast("decimal(18,2)").alias("total_value"), *(PLACES if places else []))
 
 
 def account_performance(history: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -116,27 +119,53 @@ def account_performance(history: DataFrame, accounts: DataFrame) -> DataFrame:
 
     The drawdown counts from the largest value so far, opening capital included, and
     ``trough_date`` is the first day of the worst.  Quotients by zero are 0.
+
+    If ``history`` has the columns ``PLACES``, each account's block of days is summed up
+    where it lies, and only one row a block is shuffled.  Values must not be below 0: then
+    a higher earlier peak only deepens a fall, and the lowest day tells how far.
     """
+    block = [*(c for c in PLACES if c in history.columns), "user_id"]
+    rows = history.select(*block, "date", F.col("total_value").cast("double").alias("value"))
+    by_day = Window.partitionBy(*block).orderBy("date")
+
+    def gain(value: str, before: Column) -> Column:
+        return F.when(before != 0, F.col(value) / before - 1)
+
+    def fallen(peak: str | Column, value: str, date: str) -> Column:
+        peak = F.col(peak) if isinstance(peak, str) else peak
+        fall = F.when(peak > 0, 100 * (peak - F.col(value)) / peak).otherwise(0.0)
+        return F.struct((-fall).alias("rise"), F.col(date).alias("date"))
+
+    rows = rows.withColumns({"peak": F.max("value").over(by_day), "gain": gain("value", F.lag("value").over(by_day))})
+    blocks = rows.groupBy(*block).agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.min_by("value", "date").alias("first"),
+        F.max_by("value", "date").alias("last"), F.max("value").alias("high"), F.min(F.struct("value", "date")).alias("low"),
+        F.min(fallen("peak", "value", "date")).alias("worst"), F.count("gain").alias("gains"),
+        F.coalesce(F.avg("gain"), F.lit(0.0)).alias("mean"), F.coalesce(F.var_pop("gain"), F.lit(0.0)).alias("variance"))
+
     invested = accounts.select("user_id", F.col("total_invest").cast("double").alias("invested"))
-    rows = history.select("user_id", "date", F.col("total_value").cast("double").alias("value"))
-    rows = rows.join(invested, "user_id")
-    by_day = Window.partitionBy("user_id").orderBy("date")
-    peak = F.greatest("invested", F.max("value").over(by_day))
-    before = F.lag("value").over(by_day)
-    rows = rows.withColumns({"peak": peak, "gain": F.when(before != 0, F.col("value") / before - 1)})
-    fall = F.when(F.col("peak") != 0, 100 * (F.col("peak") - F.col("value")) / F.col("peak")).otherwise(0.0)
-    rows = rows.withColumn("fall", fall)
-    found = rows.groupBy("user_id").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.max_by("value", "date").alias("last"),
-        F.max("invested").alias("invested"), F.max("fall").alias("max_drawdown"),
-        F.min(F.struct(-F.col("fall"), "date")).alias("worst"), F.stddev_samp("gain").alias("spread"),
-        F.avg("gain").alias("mean"), F.stddev_pop("gain").alias("deviation"))
+    account = Window.partitionBy("user_id")
+    in_order = account.orderBy("first_date")
+    earlier = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = spread(blocks, "user_id").join(invested, "user_id").withColumns({
+        "step": gain("first", F.lag("last").over(in_order)),
+        "worst": F.least("worst", fallen(F.greatest("invested", earlier), "low.value", "low.date"))})
+    count = F.sum(F.col("gains") + F.col("step").isNotNull().cast("int")).over(account)
+    total = F.sum(F.col("gains") * F.col("mean") + F.coalesce("step", F.lit(0.0))).over(account)
+    blocks = blocks.withColumns({"count": count, "average": F.when(count > 0, total / count)})
+    squares = F.sum(F.col("gains") * (F.col("variance") + (F.col("mean") - F.col("average")) ** 2)
+                    + F.coalesce((F.col("step") - F.col("average")) ** 2, F.lit(0.0)))
+    found = blocks.groupBy("user_id").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.max_by("last", "last_date").alias("last"), F.max("invested").alias("invested"), F.min("worst").alias("worst"),
+        F.max("count").alias("count"), F.max("average").alias("mean"), squares.alias("squares"))
     share = F.when(F.col("invested") != 0, 100 * (F.col("last") - F.col("invested")) / F.col("invested")).otherwise(0.0)
+    fall = F.greatest(-F.col("worst.rise"), F.lit(0.0))
     return found.select(
-        "user_id", "first_date", "last_date", share.alias("total_return"), "max_drawdown",
-        F.when(F.col("max_drawdown") > 0, F.col("worst.date")).alias("trough_date"),
-        F.coalesce(100 * F.col("spread"), F.lit(0.0)).alias("volatility"),
-        F.when(F.col("deviation") > 0, F.col("mean") / F.col("deviation")).otherwise(0.0).alias("sharpe"))
+        "user_id", "first_date", "last_date", share.alias("total_return"), fall.alias("max_drawdown"),
+        F.when(fall > 0, F.col("worst.date")).alias("trough_date"),
+        F.when(F.col("count") > 1, 100 * F.sqrt(F.col("squares") / (F.col("count") - 1))).otherwise(0.0).alias("volatility"),
+        F.when(F.col("squares") > 0, F.col("mean") / F.sqrt(F.col("squares") / F.col("count"))).otherwise(0.0).alias("sharpe"))
 
 
 def portfolio_risk(lots: DataFrame, bars: DataFrame) -> DataFrame:

@@ -126,15 +126,18 @@ def holdings_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.holdings_statement(lg.fifo_match(admitted), admitted, _accounts(spark, data_dir))
 
 
+def _history(spark, d, places=False):
+    return portfolio.portfolio_history(_admitted_table(spark, d), _accounts(spark, d), scan_bars(spark, d), places)
+
+
 def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash, stock value and total value of every account by day."""
-    return portfolio.portfolio_history(_admitted_table(spark, data_dir), _accounts(spark, data_dir),
-                                       scan_bars(spark, data_dir))
+    return _history(spark, data_dir)
 
 
 def account_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, worst drawdown, volatility and Sharpe ratio of every account."""
-    return portfolio.account_performance(portfolio_history(spark, data_dir), _accounts(spark, data_dir))
+    return portfolio.account_performance(_history(spark, data_dir, places=True), _accounts(spark, data_dir))
 
 
 def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,19 @@ def test_hand_worked_performance(spark):
     assert tuple(got[3])[3:] == (-50, 50, DAYS[0], 0, 0)
 
 
+def test_performance_is_the_same_summed_up_by_block(spark):
+    """Falls, ties and gains across the edges of blocks count as within them."""
+    values = {1: [100, 120, 90, 110, 60, 60, 130, 65], 2: [50, 40, 40, 0, 0, 10, 20, 10], 3: [7, 7, 7, 7, 7, 7, 7, 7]}
+    rows = [(u, DAYS[i], Decimal(v), i // 3, 0) for u, vs in values.items() for i, v in enumerate(vs)]
+    history = spark.createDataFrame(rows, HISTORY + ", block int, deal int")
+    accounts = spark.createDataFrame([(1, Decimal(100)), (2, Decimal(80)), (3, Decimal(7))], ACCOUNTS)
+    got, want = (sorted(map(tuple, portfolio.account_performance(h, accounts).collect()))
+                 for h in (history, history.drop(*portfolio.PLACES)))
+    for a, b in zip(got, want, strict=True):
+        assert a[:3] + a[5:6] == b[:3] + b[5:6] and a[3:5] + a[6:] == pytest.approx(b[3:5] + b[6:])
+    assert [r[4:6] for r in got] == [(50, DAYS[4]), (100, DAYS[3]), (0, None)]
+
+
 def test_history_of_odd_orders(spark, odd_dir):
     history = ledger.portfolio_history(spark, odd_dir)
     got = {(r.user_id, r.date): tuple(r)[2:] for r in history.collect()}
