@@ -178,8 +178,8 @@ def portfolio_risk(lots: DataFrame, bars: DataFrame) -> DataFrame:
     without a return on a day as unchanged.  Accounts that hold nothing of value, or
     nothing with a past return, are absent.
 
-    Returns travel packed by symbol and quarter, and are unpacked only where all
-    symbols of an account and quarter have met.
+    Holdings travel to the returns of all symbols in a quarter, which are unpacked and
+    added up there; an account's losses are packed again to be ranked together.
     """
     held = lots.groupBy("user_id", "symbol").agg(F.sum("open_quantity").alias("quantity"))
     held = held.join(latest_close(bars).select("symbol", "close"), "symbol")
@@ -188,10 +188,20 @@ def portfolio_risk(lots: DataFrame, bars: DataFrame) -> DataFrame:
     returns = simple_returns(bars.select("symbol", "date", "close")).where("returns is not null")
     packed = returns.groupBy("symbol", F.trunc("date", "quarter").alias("quarter")).agg(
         F.collect_list(F.struct("date", "returns")).alias("past"))
-    met = held.select("user_id", "symbol", (F.col("quantity") * F.col("close")).alias("value")).join(packed, "symbol")
-    days = spread(met, "user_id", "quarter").select("user_id", "quarter", "value", F.explode("past").alias("day"))
-    losses = days.groupBy("user_id", "quarter", "day.date").agg(
+    packed = materialize(packed.withColumn("place", F.row_number().over(
+        Window.partitionBy("quarter").orderBy("symbol")) - 1), "past-returns")
+    market = packed.groupBy("quarter").agg(_in_order("place", "past").alias("pasts")).withColumn(
+        "deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    met = held.join(packed.select("symbol", "quarter", "place"), "symbol").select(
+        "user_id", "quarter", "place", (F.col("quantity") * F.col("close")).alias("value"),
+        F.pmod(F.hash("user_id"), F.lit(DEALS)).alias("deal"))
+    met = spread(met, "quarter", "deal").join(market, ["quarter", "deal"])
+    days = met.select("quarter", "deal", "user_id", "value", F.explode(F.get("pasts", F.col("place"))).alias("day"))
+    losses = days.groupBy("quarter", "deal", "user_id", F.col("day.date").alias("date")).agg(
         F.sum(-F.col("value") * F.col("day.returns")).alias("loss"))
+    losses = losses.groupBy("quarter", "deal", "user_id").agg(F.collect_list(F.struct("date", "loss")).alias("days"))
+    losses = losses.select("user_id", F.col("days.date").alias("date"), F.col("days.loss").alias("loss"))
+    losses = spread(losses, "user_id").select("user_id", F.inline(F.arrays_zip("date", "loss")))
     account = Window.partitionBy("user_id")
     ranked = losses.withColumns({
         "rank": F.row_number().over(account.orderBy(F.col("loss").desc(), "date")),
