@@ -5,7 +5,8 @@ an order is accepted depends on every earlier decision of its account.  The
 log is hash-partitioned by account and sorted by ``(effective_date,
 order_id)`` inside each partition; a ``mapInArrow`` task then streams its
 sorted batches through the fold, keeping only the current account's cash and
-holdings.  Memory per task is one account's state, never its whole history,
+holdings.  Copies of a retried submission follow each other in that order, so
+the fold drops them in passing.  Memory per task is one account's state, never its whole history,
 and accounts run in parallel across tasks.  The history of a very busy account
 is cut into segments that follow each other (see ``_admit_segments``).
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions.columns import spread
-from barflow.operators.orders import price_orders, validate_orders
+from barflow.operators.orders import check_orders, price_orders
 from barflow.session import new_run_dir
 
 FIFO = "fifo"
@@ -48,9 +49,15 @@ _DECISION = T.StructType([
 ])
 
 
+def _values(column: pa.Array) -> list:
+    """The column as Python values, several times faster than ``to_pylist``."""
+    return column.to_pandas(integer_object_nulls=True).tolist()
+
+
 def _admission_fold(rule: str, carry: bool):
-    """The per-partition fold over orders sorted by account.  With ``carry``, each account's
-    cash and open quantities at the end follow as further opening rows."""
+    """The per-partition fold over orders sorted by account; copies of an order are dropped.
+    With ``carry``, each account's cash and open quantities at the end follow as further
+    opening rows."""
     read = ["_opening", "user_id", "symbol", "side", "order_type", "quantity", "_fill_cents", "reason", "order_id"]
     if rule != FIFO:
         read.append("effective_date")
@@ -60,6 +67,7 @@ def _admission_fold(rule: str, carry: bool):
 
     def fold(batches):
         account = cash = schema = None
+        last = object()
         held: dict = {}
         lots: dict = {}
 
@@ -71,22 +79,23 @@ def _admission_fold(rule: str, carry: bool):
 
         for batch in batches:
             schema = schema or pa.schema([*batch.schema, *decision])
-            decided, closed = [], []
+            statuses, refusals, balances, closed_lots, closed = [], [], [], [], []
             for opening, user, s, side, kind, q, fill, refusal, oid, *day in zip(
-                    *(batch.column(c).to_pylist() for c in read), strict=True):
+                    *(_values(batch.column(c)) for c in read), strict=True):
                 if user != account:
                     if carry:
                         closed += closing()
-                    account, cash, held, lots = user, None, {}, {}
+                    account, cash, held, lots, last = user, None, {}, {}, object()
+                status, after, lot = "rejected", None, None
                 if opening is not None:
+                    status = None
                     if opening == CASH:
                         cash = q
                     else:
                         held[s] = q
-                    decided.append((None, None, None, None))
-                    continue
-                status, after, lot = "rejected", None, None
-                if refusal is not None:
+                elif oid == last:
+                    status = refusal = None
+                elif refusal is not None:
                     pass
                 elif cash is None:
                     refusal = "unknown_account"
@@ -119,11 +128,17 @@ def _admission_fold(rule: str, carry: bool):
                     cash = after = cash + fill * lot[1]
                 else:
                     refusal = "no_open_lot"
-                decided.append((status, refusal, after, lot))
-            if decided:
-                status, refusal, after, closed_lots = zip(*decided, strict=True)
-                lot_columns = zip(*(lot or (None,) * 4 for lot in closed_lots), strict=True)
-                columns = [pa.array(c, f.type) for c, f in zip([status, refusal, after, *lot_columns], decision, strict=True)]
+                if opening is None:
+                    last = oid
+                statuses.append(status)
+                refusals.append(refusal)
+                balances.append(after)
+                if rule != FIFO:
+                    closed_lots.append(lot or (None,) * 4)
+            if statuses:
+                lot_columns = zip(*closed_lots, strict=True) if closed_lots else [[None] * len(statuses)] * 4
+                columns = [pa.array(c, f.type)
+                           for c, f in zip([statuses, refusals, balances, *lot_columns], decision, strict=True)]
                 rows = pa.RecordBatch.from_arrays([*batch.columns, *columns], schema=schema)
                 yield rows.filter(columns[0].is_valid())
             if closed:
@@ -186,7 +201,7 @@ def _money(cents: str) -> F.Column:
 
 
 def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = FIFO,
-          segment_rows: int = 1_000_000, check: Callable[[DataFrame], DataFrame] = validate_orders,
+          segment_rows: int = 1_000_000, check: Callable[[DataFrame], DataFrame] = check_orders,
           keep: tuple[str, ...] = ()) -> DataFrame:
     """Validate (with ``check``), price and admit every order of the log.
 

@@ -43,7 +43,7 @@ def validate_orders(orders: DataFrame) -> DataFrame:
 
 def check_orders(o: DataFrame) -> DataFrame:
     """Row-level part of :func:`validate_orders` (no de-duplication), usable
-    on a stream."""
+    on a stream and where copies are dropped later."""
     side = F.coalesce(F.lower(strip("side")), F.lit("buy"))
     otype = F.coalesce(F.lower(strip("order_type")), F.lit("market"))
     o = o.withColumns({"side": side, "order_type": otype})
@@ -63,7 +63,7 @@ def check_simulator_orders(orders: DataFrame) -> DataFrame:
     The simulator fills every order at once, so a limit order becomes a market order
     at its price.  A sale closes a whole lot on its ``close_date``: that date takes the
     place of ``date``, and its own quantity is neither needed nor checked (0 if null).
-    Everything else is checked as in :func:`validate_orders`.
+    Everything else is checked as in :func:`check_orders`, and copies stay as well.
     """
     sale = F.lower(strip("side")) == "sell"
     sim = orders.where("route = 'sim'").withColumns({
@@ -71,7 +71,7 @@ def check_simulator_orders(orders: DataFrame) -> DataFrame:
         "_asked": F.col("quantity"),
         "quantity": F.when(sale, F.lit(LOT_SIZE)).otherwise(F.col("quantity"))})
     sale = F.col("side") == "sell"
-    return validate_orders(sim).withColumns({
+    return check_orders(sim).withColumns({
         "quantity": F.when(sale, F.coalesce("_asked", F.lit(0))).otherwise(F.col("_asked")),
         "reason": F.when(sale & (F.col("reason") == "no_date"), "no_close_date").otherwise(F.col("reason")),
         "order_type": F.when(F.col("order_type") == "limit", "market").otherwise(F.col("order_type")),
@@ -84,12 +84,16 @@ def price_orders(valid: DataFrame, bars: DataFrame) -> DataFrame:
     An undated order takes the date of its symbol's latest close.  The fill
     price is the order's own positive price, else the close on exactly the
     effective date rounded to cents; with no such close it is null.
+
+    Each symbol's latest close stands among the closes as that of no date, so that
+    the orders are shuffled for one join only.
     """
-    latest = latest_close(bars).select("symbol", F.col("date").alias("_latest_date"))
-    o = valid.join(latest, "symbol", "left")
-    o = o.withColumn("effective_date", F.coalesce(F.col("date"), F.col("_latest_date"))).drop("_latest_date")
-    closes = bars.select("symbol", F.col("date").alias("effective_date"), F.col("close").alias("_close"))
-    o = o.join(closes, ["symbol", "effective_date"], "left")
+    dated = bars.where("date is not null").withColumn("_asked", F.col("date"))
+    latest = latest_close(bars).withColumn("_asked", F.lit(None).cast("date"))
+    closes = dated.unionByName(latest, allowMissingColumns=True).select(
+        F.col("symbol").alias("_symbol"), "_asked", F.col("date").alias("_day"), F.col("close").alias("_close"))
+    o = valid.join(closes, F.col("date").eqNullSafe(F.col("_asked")) & (F.col("symbol") == F.col("_symbol")), "left")
+    o = o.withColumn("effective_date", F.coalesce("date", "_day")).drop("_symbol", "_asked", "_day")
     own = F.when(F.col("price") > 0, F.col("price"))
     fill = F.coalesce(own, F.col("_close").try_cast("decimal(18,2)")).cast("decimal(18,2)")
     o = o.withColumn("fill_price", fill).drop("_close")

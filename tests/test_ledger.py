@@ -165,3 +165,19 @@ def test_quantity_and_cash_conserved(spark, sf_mid):
 def test_account_activity_matches_sql(spark, odd_dir):
     assert_same(plan.account_activity(spark, odd_dir), duck(odd_dir), plan.ACCOUNT_ACTIVITY_SQL, ["user_id"],
                 tol=1e-12)
+
+
+@pytest.mark.parametrize("rule", [lg.FIFO, lg.OLDEST_LOT])
+def test_retried_orders_count_once_without_a_shuffle_of_their_own(spark, capsys, rule):
+    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    orders = _orders(spark, [(d1, "buy", "market", 300, "10.00", None, None, None),
+                             (None, "buy", "market", 100, None, None, None, None),  # at the latest close
+                             (d1, "buy", "market", 150, "10.00", None, None, None),  # no round lot
+                             (d2, "sell", "market", 300, None, None, None, None)]).withColumn("route", F.lit("web"))
+    bars = _bars(spark, [(d1, 1.0, 20.0, 10.0), (d2, 1.0, 20.0, 15.0)])
+    once = lg.admit(orders, _accounts(spark, "5000.00"), bars, rule)
+    retried = lg.admit(orders.union(orders).union(orders), _accounts(spark, "5000.00"), bars, rule)
+    assert [r.status for r in once.orderBy("order_id").collect()] == ["filled", "filled", "rejected", "filled"]
+    assert sorted(map(str, retried.collect())) == sorted(map(str, once.collect()))
+    retried.explain()
+    assert "hashpartitioning(order_id" not in capsys.readouterr().out
