@@ -109,20 +109,24 @@ def forecast_rolled(bars: DataFrame, models: DataFrame, horizon: int = HORIZON,
 def forecast_recursive(bars: DataFrame, models: DataFrame, horizon: int = HORIZON, buffer: int = BUFFER) -> DataFrame:
     """Like :func:`forecast_rolled`, but each forecast is appended as a stand-in
     bar (open and close the forecast, high and low 1% off, volume the mean of
-    the last ``buffer`` bars) and all features are computed anew."""
+    the last ``buffer`` bars) and all features are computed anew.
+
+    Each step cuts the bars known so far anew.  That shuffle lets adaptive execution choose
+    as few tasks as the short series need: each task compiles the features' many windows."""
     columns = ["symbol", "date", "open", "high", "low", "close", "volume"]
     recent = tail_bars(bars.select(*columns).withColumn("volume", F.col("volume").cast("double")), buffer).drop("rank")
     recent = materialize(recent.join(models.select("symbol"), "symbol", "left_semi"), "recent-bars")
     as_of = recent.groupBy("symbol").agg(F.max("date").alias("as_of"))
-    steps = None
+    steps, known = None, recent
     for step in range(1, horizon + 1):
+        series = tail_bars(known, buffer).drop("rank")
         price = F.get("yhat", F.lit(0))
-        nxt = fc.next_business_days(predict(_newest_features(recent), models).select("symbol", "date", price.alias("p")), 1)
-        volume = recent.groupBy("symbol").agg(F.avg("volume").alias("volume"))
+        nxt = fc.next_business_days(predict(_newest_features(series), models).select("symbol", "date", price.alias("p")), 1)
+        volume = series.groupBy("symbol").agg(F.avg("volume").alias("volume"))
         bar = nxt.join(volume, "symbol").select("symbol", "date", F.col("p").alias("open"), (F.col("p") * 1.01).alias("high"),
                                                 (F.col("p") * 0.99).alias("low"), F.col("p").alias("close"), "volume")
         bar = materialize(bar, "forecast-step")
         done = bar.select("symbol", F.lit(step).alias("step"), "date", F.col("close").alias("yhat"))
         steps = done if steps is None else steps.unionByName(done)
-        recent = tail_bars(recent.unionByName(bar), buffer).drop("rank")
+        known = known.unionByName(bar)
     return steps.join(as_of, "symbol").select("symbol", "as_of", "step", "date", "yhat")

@@ -58,6 +58,20 @@ def test_stored_models_give_forecasts_only_to_their_symbols(spark, sf_small, fea
     assert [r.date for r in rolled] == [r.date for r in recursive]
 
 
+def test_forecast_steps_do_not_repeat_the_ones_before(spark, sf_small, features, monkeypatch, capsys):
+    cuts, newest = [], linear._newest_features
+
+    def seen(bars):
+        capsys.readouterr()
+        bars.explain()
+        cuts.append(capsys.readouterr().out.count("WindowGroupLimit"))
+        return newest(bars)
+
+    monkeypatch.setattr(linear, "_newest_features", seen)
+    linear.forecast_recursive(scan_bars(spark, sf_small), linear.fit(features))
+    assert len(cuts) == linear.HORIZON and cuts[0] > 0 and len(set(cuts)) == 1
+
+
 def test_holdout_forecasts_are_near_the_last_close(spark, sf_mid):
     df = plan.holdout_forecasts(spark, sf_mid).toPandas()
     assert df.notna().all().all() and np.isfinite(df.yhat).all()
