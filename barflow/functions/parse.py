@@ -25,7 +25,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 def strip(c: str | Column) -> Column:
     """Text without leading and trailing white space."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def norm_symbol(c: str | Column) -> Column:

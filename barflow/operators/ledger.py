@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from barflow.functions.columns import spread
 from barflow.operators.orders import check_orders, price_orders
-from barflow.session import new_run_dir
+from barflow.session import materialize, new_run_dir
 
 FIFO = "fifo"
 OLDEST_LOT = "oldest_lot"
@@ -231,7 +231,8 @@ def admit(orders: DataFrame, accounts: DataFrame, bars: DataFrame, rule: str = F
     if busy:
         long = F.coalesce(F.col("user_id").isin(busy), F.lit(False))
         folded = _fold(prepared(orders.where(~long)).unionByName(openings.where(~long), allowMissingColumns=True), rule)
-        folded = folded.unionByName(_admit_segments(prepared(orders.where(long)), openings.where(long), segment_rows))
+        priced = materialize(prepared(orders.where(long)), "busy-orders")  # read twice to be cut into segments
+        folded = folded.unionByName(_admit_segments(priced, openings.where(long), segment_rows))
     else:
         folded = _fold(prepared(orders).unionByName(openings, allowMissingColumns=True), rule)
     return folded.select(

@@ -24,6 +24,8 @@ LOT_SIZE = 100
 DEALS = 4
 #: Bars whose lowest low and highest high are known together.
 STRETCH = 32
+#: From so many bars on, orders look up their closes in hash tables.
+HASHED_BARS = 1_000_000
 
 
 def _month(day: Column) -> Column:
@@ -86,12 +88,16 @@ def price_orders(valid: DataFrame, bars: DataFrame) -> DataFrame:
     effective date rounded to cents; with no such close it is null.
 
     Each symbol's latest close stands among the closes as that of no date, so that
-    the orders are shuffled for one join only.
+    the orders are shuffled for one join only.  With many bars, each task keeps its share of
+    the closes in a hash table instead of sorting its orders; with few, Spark may send the
+    closes to the orders.
     """
     dated = bars.where("date is not null").withColumn("_asked", F.col("date"))
     latest = latest_close(bars).withColumn("_asked", F.lit(None).cast("date"))
     closes = dated.unionByName(latest, allowMissingColumns=True).select(
         F.col("symbol").alias("_symbol"), "_asked", F.col("date").alias("_day"), F.col("close").alias("_close"))
+    if bars.count() >= HASHED_BARS:
+        closes = closes.hint("shuffle_hash")
     o = valid.join(closes, F.col("date").eqNullSafe(F.col("_asked")) & (F.col("symbol") == F.col("_symbol")), "left")
     o = o.withColumn("effective_date", F.coalesce("date", "_day")).drop("_symbol", "_asked", "_day")
     own = F.when(F.col("price") > 0, F.col("price"))

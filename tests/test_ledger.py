@@ -181,3 +181,20 @@ def test_retried_orders_count_once_without_a_shuffle_of_their_own(spark, capsys,
     assert sorted(map(str, retried.collect())) == sorted(map(str, once.collect()))
     retried.explain()
     assert "hashpartitioning(order_id" not in capsys.readouterr().out
+
+
+def test_many_closes_are_looked_up_without_sorting_orders(spark, capsys, monkeypatch):
+    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    orders = od.check_orders(_orders(spark, [(d1, "\tBuy \n", "market", 100, None, None, None, None),
+                                             (d2, "buy", "market", 100, None, None, None, None),
+                                             (d2, "buy", "limit", 100, "7.00", None, None, None)]).union(
+        _orders(spark, [(None, "buy", "market", 100, None, None, None, None)]).withColumn("order_id", F.lit(4))))
+    bars = _bars(spark, [(d1, 1.0, 20.0, 10.0), (dt.date(2024, 1, 4), 1.0, 20.0, 15.0)])
+    few = od.price_orders(orders, bars).orderBy("order_id").collect()
+    monkeypatch.setattr(od, "HASHED_BARS", 2)
+    many = od.price_orders(orders, bars)
+    assert many.orderBy("order_id").collect() == few
+    assert [r.fill_price for r in few] == [Decimal("10.00"), None, Decimal("7.00"), Decimal("15.00")]
+    assert few[0].side == "buy"
+    many.explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out

@@ -137,3 +137,23 @@ def test_segments_are_ordered_and_bounded(spark):
     in_order = [r._segment for r in sorted(found, key=lambda r: (r.effective_date, r.order_id))]
     assert in_order == sorted(in_order)
     assert max(in_order.count(s) for s in set(in_order)) <= 300
+
+
+def test_orders_of_a_busy_account_are_priced_once(spark, monkeypatch, capsys):
+    """They are read more than once to be cut into segments, but not checked and priced again."""
+    ts = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame([(i, 1, "a", DAYS[0], "buy", "market", 100, None, None, None, None, "sim", ts)
+                                    for i in range(9)], ORD)
+    bars = spark.createDataFrame([("a", DAYS[0], 1.0, 1.0, 1.0, 1.0, 1)], BARS)
+    accounts = spark.createDataFrame([(1, "u1", Decimal("700.00"), ts)],
+                                     "user_id bigint, username string, total_invest decimal(18,2), opened_at timestamp")
+    cut = lg._admit_segments
+
+    def seen(priced, *args):
+        priced.explain()
+        return cut(priced, *args)
+
+    monkeypatch.setattr(lg, "_admit_segments", seen)
+    assert lg.admit(orders, accounts, bars, segment_rows=4).where("status = 'filled'").count() == 7
+    shown = capsys.readouterr().out
+    assert "Scan parquet" in shown and "Join" not in shown
