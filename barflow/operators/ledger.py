@@ -273,17 +273,14 @@ def fifo_match(admitted: DataFrame) -> DataFrame:
         .otherwise(F.sum(F.when(is_buy, 0).otherwise(F.col("quantity"))).over(w)).alias("pos"),
         F.when(is_buy, lot).otherwise(none).alias("b"),
         F.when(is_buy, none).otherwise(lot).alias("s"))
-    pts = ends.groupBy(*key, "pos").agg(F.max("b").alias("b"), F.max("s").alias("s"))
-    down = Window.partitionBy(*key).orderBy(F.col("pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    up = Window.partitionBy(*key).orderBy("pos")
-    seg = pts.select(*key, "pos",
-                     (F.col("pos") - F.coalesce(F.lag("pos").over(up), F.lit(0))).alias("q"),
-                     F.last("b", ignorenulls=True).over(down).alias("b"),
-                     F.last("s", ignorenulls=True).over(down).alias("s"))
-    pieces = (seg.filter(F.col("b").isNotNull())
-              .groupBy(*key, F.col("b.id").alias("buy_order_id"), F.col("s.id").alias("sell_order_id"))
-              .agg(F.sum("q").alias("quantity"), F.first("b").alias("b"), F.first("s").alias("s")))
-    return pieces.select(*key, "buy_order_id", "sell_order_id", F.col("quantity").cast("bigint"),
+    # where a buy and a sell end together, the second of the two rows knows both and takes the quantity
+    down = Window.partitionBy(*key).orderBy(F.col("pos").desc(), F.col("b").isNull())
+    so_far = down.rowsBetween(Window.unboundedPreceding, 0)
+    pieces = ends.select(
+        *key, (F.col("pos") - F.coalesce(F.lead("pos").over(down), F.lit(0))).cast("bigint").alias("quantity"),
+        F.last("b", ignorenulls=True).over(so_far).alias("b"),
+        F.last("s", ignorenulls=True).over(so_far).alias("s")).filter("quantity > 0 and b is not null")
+    return pieces.select(*key, F.col("b.id").alias("buy_order_id"), F.col("s.id").alias("sell_order_id"), "quantity",
                          F.col("b.d").alias("buy_date"), F.col("b.p").alias("buy_price"),
                          F.col("s.d").alias("sell_date"), F.col("s.p").alias("sell_price"))
 

@@ -198,3 +198,17 @@ def test_many_closes_are_looked_up_without_sorting_orders(spark, capsys, monkeyp
     assert few[0].side == "buy"
     many.explain()
     assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
+def test_fifo_match_needs_no_grouping(spark, capsys):
+    """Each stretch between end points is one piece, also where a buy and a sell end together."""
+    day = dt.date(2024, 1, 2)
+    rows = [(i + 1, 7, "s", day, side, q, Decimal("2.00"), "filled")
+            for i, (side, q) in enumerate([("buy", 100), ("buy", 300), ("sell", 100), ("sell", 200), ("buy", 100), ("sell", 100)])]
+    admitted = spark.createDataFrame(rows, "order_id bigint, user_id bigint, symbol string, effective_date date, "
+                                           "side string, quantity bigint, fill_price decimal(18,2), status string")
+    pieces = lg.fifo_match(admitted)
+    found = {(r.buy_order_id, r.sell_order_id): r.quantity for r in pieces.collect()}
+    assert found == {(1, 3): 100, (2, 4): 200, (2, 6): 100, (5, None): 100}
+    pieces.explain()
+    assert "Aggregate" not in capsys.readouterr().out
